@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synopflow.operators import coverage, enrich, temperature
+from synopflow.operators import coverage, enrich, lateness, temperature
 from synopflow.sources import landing_files, observation_records, station_registry
 
 PARIS = "Europe/Paris"
@@ -139,9 +139,9 @@ GROUP BY 1
 """
 
 FILE_ARRIVAL_LAG_SQL = TIMED_RECORDS_SQL + """
-SELECT f.source_file, CAST(f.modified_at AS TIMESTAMP) AS modified_at, r.n_rows,
+SELECT f.source_file, timezone('UTC', f.modified_at) AS modified_at, r.n_rows,
        r.min_observed_at, r.max_observed_at,
-       CAST(floor((epoch_us(CAST(f.modified_at AS TIMESTAMP)) - epoch_us(r.max_observed_at)) / 1000000) AS BIGINT)
+       CAST(floor((epoch_us(timezone('UTC', f.modified_at)) - epoch_us(r.max_observed_at)) / 1000000) AS BIGINT)
          AS lag_seconds
 FROM landing_files AS f
 JOIN (SELECT source_file, count(*) AS n_rows, min(observed_at) AS min_observed_at,
@@ -149,6 +149,44 @@ JOIN (SELECT source_file, count(*) AS n_rows, min(observed_at) AS min_observed_a
       FROM timed GROUP BY 1) AS r USING (source_file)
 """
 
+# Per landed file: the newest observation time of all files that arrived before it.
+ARRIVALS_SQL = TIMED_RECORDS_SQL + """
+, per_file AS (
+  SELECT source_file, max(observed_at) AS file_max FROM timed
+  WHERE observed_at IS NOT NULL GROUP BY 1
+), arrivals AS (
+  SELECT f.source_file, timezone('UTC', f.modified_at) AS modified_at,
+         max(p.file_max) OVER (ORDER BY f.modified_at, f.source_file
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM landing_files AS f JOIN per_file AS p USING (source_file)
+)
+"""
+
+LATE_OBSERVATION_DROPS_SQL = ARRIVALS_SQL + """
+SELECT a.source_file, a.modified_at, a.latest_before - INTERVAL 3 HOUR AS watermark,
+       count(*) AS n_late_rows, min(t.observed_at) AS earliest_late_observed_at
+FROM timed AS t JOIN arrivals AS a USING (source_file)
+WHERE t.observed_at IS NOT NULL
+  AND CAST(t.observed_at AS DATE) + INTERVAL 1 DAY <= a.latest_before - INTERVAL 3 HOUR
+GROUP BY 1, 2, 3
+"""
+
+LATE_ROWS_BY_DELAY_SQL = ARRIVALS_SQL + """
+, delays AS (SELECT CAST(unnest([1, 3, 6, 12, 24, 72, 168]) AS INTEGER) AS delay_hours)
+SELECT d.delay_hours,
+       CAST(count(*) FILTER (WHERE CAST(t.observed_at AS DATE) + INTERVAL 1 DAY
+                                   <= a.latest_before - to_hours(CAST(d.delay_hours AS BIGINT))) AS BIGINT)
+         AS n_late_rows,
+       CAST(count(t.observed_at) AS BIGINT) AS n_timed_rows,
+       CASE WHEN count(t.observed_at) > 0
+            THEN count(*) FILTER (WHERE CAST(t.observed_at AS DATE) + INTERVAL 1 DAY
+                                        <= a.latest_before - to_hours(CAST(d.delay_hours AS BIGINT)))
+                 / count(t.observed_at) END AS late_fraction
+FROM delays AS d
+LEFT JOIN (timed AS t LEFT JOIN arrivals AS a USING (source_file)) ON t.observed_at IS NOT NULL
+GROUP BY 1
+"""
+
 
 # --- Jobs ---------------------------------------------------------------------
 
@@ -236,3 +274,13 @@ def file_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file with records: rows, time span and arrival lag after its newest observation."""
     return coverage.file_arrival_lag(observation_records(spark, base_dir), landing_files(spark, base_dir))
 
+
+
+def late_observation_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: rows a 3-hour watermark on UTC days would drop as late, given arrival order."""
+    return lateness.late_observation_drops(observation_records(spark, base_dir), landing_files(spark, base_dir), 3)
+
+
+def late_rows_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows each candidate watermark delay would drop as late, to choose the delay of daily streams."""
+    return lateness.late_rows_by_delay(observation_records(spark, base_dir), landing_files(spark, base_dir))

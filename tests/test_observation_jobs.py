@@ -24,6 +24,8 @@ JOBS = [
     ("split_month_and_index", False),
     ("unknown_station_rows", False),
     ("file_arrival_lag", False),
+    ("late_observation_drops", False),
+    ("late_rows_by_delay", False),
 ]
 
 
