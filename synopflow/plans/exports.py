@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from synopflow.operators import chunks, ordering, quarantine
 from synopflow.operators.enrich import with_observed_at
-from synopflow.plans.observations import TIMED_RECORDS_SQL
+from synopflow.plans.observations import OBSERVED_AT_SQL, TIMED_RECORDS_SQL
 from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SOURCE_NAMES
 from synopflow.session import new_run_dir
 from synopflow.sources import data_lines, observation_lines, observation_records, scan_text
+from synopflow.streaming import jobs
 
 FILE_ORDER = ["source_file", "line_number"]
 # Slices wider than this many rows are joined back with a shuffle instead of a broadcast.
@@ -91,6 +92,20 @@ SELECT CAST(row_index // 1000 AS BIGINT) AS chunk_id,
 FROM numbered GROUP BY 1
 """
 
+# Monthly mean over the data lines as the typed reader sees them: field 2 is the
+# time text, field 8 the kelvin temperature (texts that are not numbers are NULL).
+EXPORT_AND_STREAM_MONTHLY_MEAN_SQL = DATA_LINES_SQL + f"""
+, fields AS (
+  SELECT string_split(regexp_replace(text, '"([^"]|"")*"', 'Q', 'g'), ';') AS parts FROM data_lines
+), typed AS (
+  SELECT parts[2] AS observed_at_raw, TRY_CAST(parts[8] AS FLOAT) AS temperature_k FROM fields
+), timed AS (
+  SELECT *, {OBSERVED_AT_SQL} AS observed_at FROM typed
+)
+SELECT CAST(month(observed_at) AS INTEGER) AS month, avg(temperature_k) - 273.15 AS avg_temperature_c
+FROM timed GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
 
 # --- Building blocks ----------------------------------------------------------
 
@@ -178,3 +193,16 @@ def chunked_export(spark: SparkSession, base_dir: str, output_dir: str | None =
     target = output_dir or os.path.join(new_run_dir(spark, "chunked_export"), "export")
     chunks.write_chunks(numbered_export_rows(spark, base_dir), target)
     return chunks.written_chunks(spark, target).withColumn("export_dir", F.lit(target))
+
+
+def export_and_stream_monthly_mean(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Whole path: chunked export of the raw rows, then a stream over the export folder keeping the monthly mean.
+
+    The stream reads every chunk file (nested ``chunk_id=`` folders included)
+    with the typed 82-field schema plus the index, with the same separator the
+    export wrote, and keeps the complete-mode monthly mean under a checkpoint.
+    """
+    root = output_root or new_run_dir(spark, "export_and_stream_monthly_mean")
+    export_dir = os.path.join(root, "export")
+    chunks.write_chunks(numbered_export_rows(spark, base_dir), export_dir)
+    return jobs.monthly_mean_stream(spark, export_dir, os.path.join(root, "stream"), with_row_index=True)
