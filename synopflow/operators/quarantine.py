@@ -9,9 +9,7 @@ aggregates only see lines that fit while nothing is silently lost.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synopflow.schema import COLUMN_NAMES
@@ -42,8 +40,33 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_typed_and_quarantine(lines: DataFrame, output_dir: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Write lines that fit to ``typed/`` and malformed lines to ``quarantine/`` (Parquet)."""
-    paths = {"typed": os.path.join(output_dir, "typed"), "quarantine": os.path.join(output_dir, "quarantine")}
-    malformed_lines(lines).write.mode(mode).parquet(paths["quarantine"])
-    typed_lines(lines).write.mode(mode).parquet(paths["typed"])
-    return paths
+    """Write lines that fit (typed) and malformed lines (text and reason) apart, in one pass.
+
+    One Parquet table partitioned by ``quarantined``: ``quarantined=false``
+    holds the typed records, ``quarantined=true`` the malformed lines as
+    stored with their reason. Each line is read and parsed once.
+    """
+    judged = judged_lines(lines)
+    bad = F.col("reason").isNotNull()
+    laid_out = judged.select(
+        "source_file",
+        "line_number",
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        *[F.when(~bad, F.col("r")[c]).alias(c) for c in COLUMN_NAMES],
+        bad.alias("quarantined"),
+    )
+    laid_out.write.mode(mode).partitionBy("quarantined").parquet(output_dir)
+    return {"table": output_dir, "typed": f"{output_dir}/quarantined=false", "quarantine": f"{output_dir}/quarantined=true"}
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The malformed lines of a table written by ``write_typed_and_quarantine``."""
+    stored = spark.read.parquet(table).where(F.col("quarantined").cast("boolean"))
+    return stored.select("source_file", "line_number", "line", "reason")
+
+
+def read_typed(spark: SparkSession, table: str) -> DataFrame:
+    """The typed records of a table written by ``write_typed_and_quarantine``."""
+    stored = spark.read.parquet(table).where(~F.col("quarantined").cast("boolean"))
+    return stored.select("source_file", "line_number", *COLUMN_NAMES)

@@ -174,13 +174,14 @@ def index_slice(spark: SparkSession, base_dir: str, first_index: int = 500, last
 def malformed_line_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Data lines that do not fit the typed record, with the reason, written apart from the typed table.
 
-    Writes ``typed/`` (lines that fit, typed) and ``quarantine/`` under
-    ``output_dir`` (a fresh folder in the work folder by default) and returns
+    Writes one table partitioned by ``quarantined`` at ``output_dir`` (a fresh
+    folder in the work folder by default): typed records under
+    ``quarantined=false``, malformed lines under ``quarantined=true``. Returns
     the quarantine as read back from storage.
     """
-    target = output_dir or new_run_dir(spark, "malformed_line_quarantine")
+    target = output_dir or os.path.join(new_run_dir(spark, "malformed_line_quarantine"), "lines")
     paths = quarantine.write_typed_and_quarantine(observation_lines(spark, base_dir), target)
-    return spark.read.parquet(paths["quarantine"])
+    return quarantine.read_quarantine(spark, paths["table"])
 
 
 def chunked_export(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -95,25 +95,37 @@ def scan_typed(lines: DataFrame) -> DataFrame:
     return parsed.select("source_file", "line_number", *[F.col("r")[c].alias(c) for c in COLUMN_NAMES])
 
 
-def malformed_reason(text: Column) -> Column:
-    """'field_count', 'bad_number' or NULL for a data line's text.
+# Separator used to join the float fields of one line for a single pattern check.
+_JOIN = "\u001f"
+_NUMBER_OR_EMPTY = r"(?:|NaN|[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
+ALL_FLOATS_WELL_FORMED = f"^{_NUMBER_OR_EMPTY}(?:{_JOIN}{_NUMBER_OR_EMPTY})*$"
+
+
+def reason_from_fields(fields: Column) -> Column:
+    """'field_count', 'bad_number' or NULL, given the text-field struct of ``parse_text_fields``.
 
     'field_count' when the line does not split into exactly 82 fields (a
     quoted separator does not split); otherwise 'bad_number' when a float field
-    holds non-empty text that is neither a decimal number nor NaN.
+    holds non-empty text that is neither a decimal number nor NaN. The float
+    fields are checked with one pattern over their joined texts.
     """
-    fields = parse_text_fields(text)
-    float_texts = F.array(*[fields[c] for c in FLOAT_COLUMNS])
-    has_bad_number = F.exists(
-        float_texts,
-        lambda v: v.isNotNull() & (v != "") & (v != NAN_TEXT) & ~v.rlike(DECIMAL_PATTERN),
-    )
+    floats = F.concat_ws(_JOIN, *[fields[c] for c in FLOAT_COLUMNS])
     return (
         F.when(fields[CORRUPT].isNotNull(), F.lit("field_count"))
-        .when(has_bad_number, F.lit("bad_number"))
+        .when(~floats.rlike(ALL_FLOATS_WELL_FORMED), F.lit("bad_number"))
     )
 
 
+def malformed_reason(text: Column) -> Column:
+    """'field_count', 'bad_number' or NULL for a data line's text (see ``reason_from_fields``).
+
+    The parsed struct is bound once as a lambda variable, so every field check
+    reads the same parse even where the optimizer copies this expression into
+    a pushed-down filter.
+    """
+    return F.transform(F.array(parse_text_fields(text)), reason_from_fields)[0]
+
+
 __all__ = [
     "FIELD_COUNT",
     "clean_line",
@@ -123,6 +135,7 @@ __all__ = [
     "malformed_reason",
     "parse_text_fields",
     "parse_typed_fields",
+    "reason_from_fields",
     "scan_text",
     "scan_typed",
 ]
