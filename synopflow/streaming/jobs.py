@@ -76,6 +76,18 @@ class RunningAggregate:
                 raise TimeoutError(f"stream did not reach {expected_batches} file batches")
             time.sleep(0.05)
 
+    def wait_for_rows(self, expected_rows: int, timeout_s: float = 600) -> RunningAggregate:
+        """Wait until committed micro-batches have read ``expected_rows`` input rows, without idling a trigger."""
+        deadline = time.monotonic() + timeout_s
+        while sum(int(p["numInputRows"]) for p in self.query.recentProgress) < expected_rows:
+            error = self.query.exception()
+            if error is not None:
+                raise error
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"stream did not read {expected_rows} rows")
+            time.sleep(0.05)
+        return self
+
     def finish(self) -> DataFrame:
         """Process what has landed, stop the query and return the stored result."""
         if self.finite:
