@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synopflow.schema import COLUMN_NAMES
-from synopflow.sources.lines import data_lines, malformed_reason, parse_typed_fields
+from synopflow.sources.lines import data_lines, judge_line
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with ``reason`` (NULL when the line fits) and the typed record ``r``."""
-    return data_lines(lines).select(
+    """Data lines with ``reason`` (NULL when the line fits) and the typed record ``r``, from one parse per line."""
+    judged = data_lines(lines).select(
         "source_file",
         "line_number",
         F.regexp_replace("line", "\r\\z", "").alias("line"),
-        malformed_reason(F.col("text")).alias("reason"),
-        parse_typed_fields(F.col("text")).alias("r"),
+        judge_line(F.col("text")).alias("j"),
     )
+    return judged.select("source_file", "line_number", "line", F.col("j.reason").alias("reason"), F.col("j.r").alias("r"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from synopflow.schema import (
     COLUMN_NAMES,
+    OBSERVATION_FIELDS,
     FIELD_COUNT,
     FLOAT_COLUMNS,
     SEPARATOR,
@@ -116,6 +117,23 @@ def reason_from_fields(fields: Column) -> Column:
     )
 
 
+def typed_from_fields(fields: Column) -> Column:
+    """The typed 82-field record from the text-field struct, for lines whose numbers are well formed.
+
+    On such lines a cast reads every float exactly as the CSV reader does, so
+    a line needs to be split only once.
+    """
+    return F.struct(*[fields[name].try_cast(dtype).alias(name) for _, name, dtype in OBSERVATION_FIELDS])
+
+
+def judge_line(text: Column) -> Column:
+    """Struct of ``reason`` (see ``reason_from_fields``) and the typed record ``r``, from one parse of the line."""
+    return F.transform(
+        F.array(parse_text_fields(text)),
+        lambda f: F.struct(reason_from_fields(f).alias("reason"), typed_from_fields(f).alias("r")),
+    )[0]
+
+
 def malformed_reason(text: Column) -> Column:
     """'field_count', 'bad_number' or NULL for a data line's text (see ``reason_from_fields``).
 
@@ -132,6 +150,7 @@ __all__ = [
     "data_lines",
     "is_blank",
     "is_header",
+    "judge_line",
     "malformed_reason",
     "parse_text_fields",
     "parse_typed_fields",
