@@ -100,6 +100,25 @@ def write_chunks(
     laid_out.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(CHUNK_ID).csv(output_dir)
 
 
+def append_slice(
+    indexed: DataFrame,
+    output_dir: str,
+    first_index: int,
+    last_index: int,
+    index: str = ROW_INDEX,
+) -> None:
+    """Append the rows with index in ``[first_index, last_index]`` to ``output_dir`` as one headed CSV file.
+
+    For feeding a landing folder one bounded slice at a time. The slice has at
+    most ``last_index - first_index + 1`` rows, so gathering it into a single
+    task is bounded by the caller's range, not by the data.
+    """
+    if last_index < first_index:
+        raise ValueError("last_index must not be below first_index")
+    piece = indexed.where(F.col(index).between(first_index, last_index))
+    piece.coalesce(1).sortWithinPartitions(index).write.mode("append").options(**WRITE_OPTIONS).csv(output_dir)
+
+
 def written_chunks(spark: SparkSession, output_dir: str) -> DataFrame:
     """What an export folder holds: one row per chunk with ``n_files``, ``n_rows`` and index bounds.
 

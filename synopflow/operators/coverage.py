@@ -67,3 +67,34 @@ def file_arrival_lag(records: DataFrame, files: DataFrame) -> DataFrame:
         "max_observed_at",
         F.floor(lag_micros / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("lag_seconds"),
     )
+
+
+def registry_coverage(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per registered station: rows, distinct UTC days reported, first and last observation instants.
+
+    Records are aggregated per station id first; the registry is then joined
+    on the small result, so stations that never reported appear with
+    ``n_rows`` 0 and NULL times, and unregistered ids are left out.
+    """
+    per_station = (
+        with_observed_at(records.select("station_id", "observed_at_raw"))
+        .groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("day").alias("n_days_reported"),
+            F.min("observed_at").alias("first_observed_at"),
+            F.max("observed_at").alias("last_observed_at"),
+        )
+    )
+    stations = registry.select("station_id", "station_name", "department_name", "opened_on")
+    joined = stations.join(per_station, on="station_id", how="left")
+    return joined.select(
+        "station_id",
+        "station_name",
+        "department_name",
+        "opened_on",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.col("n_days_reported"), F.lit(0)).cast("bigint").alias("n_days_reported"),
+        "first_observed_at",
+        "last_observed_at",
+    )

@@ -19,7 +19,7 @@ from synopflow.operators.enrich import with_observed_at
 from synopflow.plans.observations import OBSERVED_AT_SQL, TIMED_RECORDS_SQL
 from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SOURCE_NAMES
 from synopflow.session import new_run_dir
-from synopflow.sources import data_lines, observation_lines, observation_records, scan_text
+from synopflow.sources import data_lines, observation_lines, observation_records, scan_text, scan_typed
 from synopflow.streaming import jobs
 
 FILE_ORDER = ["source_file", "line_number"]
@@ -155,6 +155,15 @@ def chunk_manifest_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def observation_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data line of the raw exports typed as the 82-field observation record.
+
+    Values that do not parse (decimal commas, "mq") become NULL field by
+    field, NaN stays NaN; ``source_file`` and ``line_number`` identify the line.
+    """
+    return scan_typed(observation_lines(spark, base_dir))
+
+
 def index_slice(spark: SparkSession, base_dir: str, first_index: int = 500, last_index: int = 1499) -> DataFrame:
     """Raw export rows whose dense file-order index lies in ``[first_index, last_index]``.
 

@@ -187,6 +187,18 @@ LEFT JOIN (timed AS t LEFT JOIN arrivals AS a USING (source_file)) ON t.observed
 GROUP BY 1
 """
 
+STATION_REGISTRY_COVERAGE_SQL = TIMED_RECORDS_SQL + """
+, per_station AS (
+  SELECT station_id, count(*) AS n_rows, count(DISTINCT CAST(observed_at AS DATE)) AS n_days_reported,
+         min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at
+  FROM timed GROUP BY 1
+)
+SELECT s.station_id, s.station_name, s.department_name, s.opened_on,
+       coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_days_reported, 0) AS n_days_reported,
+       p.first_observed_at, p.last_observed_at
+FROM station_registry AS s LEFT JOIN per_station AS p USING (station_id)
+"""
+
 
 # --- Jobs ---------------------------------------------------------------------
 
@@ -284,3 +296,8 @@ def late_observation_drops(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_rows_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each candidate watermark delay would drop as late, to choose the delay of daily streams."""
     return lateness.late_rows_by_delay(observation_records(spark, base_dir), landing_files(spark, base_dir))
+
+
+def station_registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registered station: rows, distinct days reported and first and last observation, silent stations included."""
+    return coverage.registry_coverage(observation_records(spark, base_dir), station_registry(spark, base_dir))

@@ -75,3 +75,26 @@ def test_resume_rewrites_only_missing_chunks(spark, odd_dir, scratch_dir):
 def test_rows_per_chunk_must_be_positive(bad):
     with pytest.raises(ValueError):
         chunks.check_rows_per_chunk(bad)
+
+
+def test_observation_scan_equals_reading_the_lines_as_files(spark, odd_dir, scratch_dir):
+    typed = exports.observation_scan(spark, odd_dir)
+    text = data_lines(observation_lines(spark, odd_dir)).select("text")
+    folder = os.path.join(scratch_dir, "lines")
+    text.write.text(folder)
+    from synopflow.schema import observation_schema
+    from_files = spark.read.schema(observation_schema()).option("sep", ";").option("mode", "PERMISSIVE").csv(folder)
+    got = typed.drop("source_file", "line_number")
+    assert got.count() == from_files.count()
+    assert got.exceptAll(from_files).count() == 0 and from_files.exceptAll(got).count() == 0
+
+
+def test_append_slice_adds_one_file_per_call(spark, odd_dir, scratch_dir):
+    rows = exports.numbered_export_rows(spark, odd_dir)
+    target = os.path.join(scratch_dir, "feed")
+    chunks.append_slice(rows, target, 0, 99)
+    chunks.append_slice(rows, target, 100, 149)
+    files = [f for f in os.listdir(target) if f.endswith(".csv")]
+    assert len(files) == 2
+    back = spark.read.option("header", "true").option("sep", ";").csv(target)
+    assert sorted(int(r.row_index) for r in back.select("row_index").collect()) == list(range(150))

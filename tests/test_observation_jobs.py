@@ -26,6 +26,7 @@ JOBS = [
     ("file_arrival_lag", False),
     ("late_observation_drops", False),
     ("late_rows_by_delay", False),
+    ("station_registry_coverage", False),
 ]
 
 
