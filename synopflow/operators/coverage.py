@@ -7,10 +7,11 @@ listing, so no join ever carries raw observation rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synopflow.operators.enrich import with_observed_at
+from synopflow.schema import COLUMN_NAMES
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -98,3 +99,26 @@ def registry_coverage(records: DataFrame, registry: DataFrame) -> DataFrame:
         "first_observed_at",
         "last_observed_at",
     )
+
+
+def repeated_rows(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed file: rows, rows repeating another row of the same file, rows first delivered by an earlier file.
+
+    Rows are equal when all 82 fields are equal (NULLs equal, NaNs equal).
+    Copies are first counted per (content, file), which collapses repeats
+    map-side however many there are; the earliest file of each content, in
+    landing order (``modified_at``, then name), is then found per content
+    over that reduced table.
+    """
+    content = list(COLUMN_NAMES)
+    per_file = records.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    arrived = per_file.join(files.select("source_file", "modified_at"), on="source_file", how="left")
+    first = F.min(F.struct("modified_at", "source_file")).over(Window.partitionBy(*content))
+    judged = arrived.withColumn("_first_file", first["source_file"])
+    return judged.groupBy("source_file").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.col("n") - 1).cast("bigint").alias("n_repeated_in_file"),
+        F.sum(F.when(F.col("_first_file") != F.col("source_file"), F.col("n")).otherwise(0))
+        .cast("bigint")
+        .alias("n_redelivered"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from synopflow.operators import coverage, enrich, lateness, temperature
+from synopflow.schema import COLUMN_NAMES
 from synopflow.sources import landing_files, observation_records, station_registry
 
 PARIS = "Europe/Paris"
@@ -199,6 +200,22 @@ SELECT s.station_id, s.station_name, s.department_name, s.opened_on,
 FROM station_registry AS s LEFT JOIN per_station AS p USING (station_id)
 """
 
+_CONTENT = ", ".join(COLUMN_NAMES)
+
+REPEATED_OBSERVATION_ROWS_SQL = f"""
+WITH per_file AS (
+  SELECT {_CONTENT}, source_file, count(*) AS n FROM observation_records GROUP BY ALL
+), arrived AS (
+  SELECT p.*, f.modified_at FROM per_file AS p LEFT JOIN landing_files AS f USING (source_file)
+), judged AS (
+  SELECT *, (min({{'m': modified_at, 's': source_file}}) OVER (PARTITION BY {_CONTENT})).s AS first_file
+  FROM arrived
+)
+SELECT source_file, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n - 1) AS BIGINT) AS n_repeated_in_file,
+       CAST(sum(CASE WHEN first_file <> source_file THEN n ELSE 0 END) AS BIGINT) AS n_redelivered
+FROM judged GROUP BY 1
+"""
+
 
 # --- Jobs ---------------------------------------------------------------------
 
@@ -301,3 +318,8 @@ def late_rows_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per registered station: rows, distinct days reported and first and last observation, silent stations included."""
     return coverage.registry_coverage(observation_records(spark, base_dir), station_registry(spark, base_dir))
+
+
+def repeated_observation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: rows repeated within the file and rows already delivered by an earlier file."""
+    return coverage.repeated_rows(observation_records(spark, base_dir), landing_files(spark, base_dir))

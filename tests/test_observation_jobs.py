@@ -27,6 +27,7 @@ JOBS = [
     ("late_observation_drops", False),
     ("late_rows_by_delay", False),
     ("station_registry_coverage", False),
+    ("repeated_observation_rows", False),
 ]
 
 
