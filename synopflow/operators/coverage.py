@@ -7,10 +7,11 @@ listing, so no join ever carries raw observation rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from synopflow.operators.enrich import with_observed_at
+from synopflow.operators.ordering import dense_index
 from synopflow.schema import COLUMN_NAMES
 
 MICROS_PER_SECOND = 1_000_000
@@ -106,19 +107,25 @@ def repeated_rows(records: DataFrame, files: DataFrame) -> DataFrame:
 
     Rows are equal when all 82 fields are equal (NULLs equal, NaNs equal).
     Copies are first counted per (content, file), which collapses repeats
-    map-side however many there are; the earliest file of each content, in
-    landing order (``modified_at``, then name), is then found per content
-    over that reduced table.
+    map-side however many there are. Files are numbered in landing order
+    (``modified_at``, then name); per content, the copies are then gathered
+    (one entry per file holding it, so bounded by the number of files) with
+    the earliest file's number, using hash aggregation only.
     """
     content = list(COLUMN_NAMES)
     per_file = records.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    arrived = per_file.join(files.select("source_file", "modified_at"), on="source_file", how="left")
-    first = F.min(F.struct("modified_at", "source_file")).over(Window.partitionBy(*content))
-    judged = arrived.withColumn("_first_file", first["source_file"])
-    return judged.groupBy("source_file").agg(
-        F.sum("n").cast("bigint").alias("n_rows"),
-        F.sum(F.col("n") - 1).cast("bigint").alias("n_repeated_in_file"),
-        F.sum(F.when(F.col("_first_file") != F.col("source_file"), F.col("n")).otherwise(0))
+    ranks = dense_index(files.select("source_file", "modified_at"), ["modified_at", "source_file"], unique=True,
+                        name="arrival").select("source_file", "arrival")
+    ranked = per_file.join(ranks, on="source_file", how="left")
+    per_content = ranked.groupBy(*content).agg(
+        F.min("arrival").alias("first_arrival"),
+        F.collect_list(F.struct("arrival", "source_file", "n")).alias("copies"),
+    )
+    copies = per_content.select("first_arrival", F.explode("copies").alias("c"))
+    return copies.groupBy(F.col("c.source_file").alias("source_file")).agg(
+        F.sum("c.n").cast("bigint").alias("n_rows"),
+        F.sum(F.col("c.n") - 1).cast("bigint").alias("n_repeated_in_file"),
+        F.sum(F.when(F.col("c.arrival") != F.col("first_arrival"), F.col("c.n")).otherwise(0))
         .cast("bigint")
         .alias("n_redelivered"),
     )

@@ -1,7 +1,7 @@
 """The observation record: 82 fields bound by position.
 
 Landed synoptic CSV files carry a header of French field names, but readers bind
-fields by position, so the order below is the contract. Each field has the
+fields by position, so every reader relies on the order below. Each field has the
 source name used in file headers, the English column name used throughout the
 library, and a Spark type. Measurements are 32-bit floats; identifiers, texts,
 labels and area codes are strings, because area codes such as ``2A`` or ``01``
