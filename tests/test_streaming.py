@@ -118,3 +118,47 @@ def test_restart_counts_no_file_twice(spark, scratch_dir):
     got = {r.department_name: (round(r.min_temperature_c, 2), round(r.max_temperature_c, 2))
            for r in table.read(spark).collect()}
     assert got == {"A": (-13.15, 16.85), "B": (-3.15, -3.15)}
+
+
+def test_files_landing_one_at_a_time_drop_rows_of_days_already_closed(spark, scratch_dir):
+    # File 2's 03-01 row lands after file 1 moved the watermark to 03-05 03:00, so it is late.
+    from synopflow.streaming import jobs
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    files = [
+        [obs("2023-03-01T06:00:00Z", "280")],
+        [obs("2023-03-05T06:00:00Z", "290")],
+        [obs("2023-03-01T12:00:00Z", "300"), obs("2023-03-05T08:00:00Z", "292")],
+        [obs("2023-03-07T06:00:00Z", "270")],
+    ]
+    running = jobs.start_daily_mean_append(
+        spark, landing, os.path.join(scratch_dir, "stream"), trigger=jobs.IMMEDIATE, max_files_per_trigger=1
+    )
+    try:
+        for i, rows in enumerate(files):
+            running.land_and_process(
+                lambda i=i, rows=rows: write_landed_file(landing, f"f{i}.csv", rows, 1_700_000_000 + i), i + 1
+            )
+    finally:
+        running.query.stop()
+    got = _days(running.result().collect())
+    assert got == {dt.date(2023, 3, 1): 280.0, dt.date(2023, 3, 5): 291.0}
+
+
+def test_console_application_starts_three_queries(spark, scratch_dir, capsys):
+    from synopflow.streaming import app
+
+    landing = os.path.join(scratch_dir, "landing")
+    write_late_data(landing)
+    handles = app.start_observation_app(
+        spark, landing, os.path.join(scratch_dir, "app"), to_console=True, trigger={"processingTime": "10 seconds"}
+    )
+    try:
+        assert set(handles) == {"monthly_mean", "department_range", "daily_mean"}
+        for query in handles.values():
+            query.processAllAvailable()
+            assert query.lastProgress is not None
+    finally:
+        for query in handles.values():
+            query.stop()
