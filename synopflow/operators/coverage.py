@@ -7,7 +7,7 @@ listing, so no join ever carries raw observation rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synopflow.operators.enrich import with_observed_at
@@ -129,3 +129,31 @@ def repeated_rows(records: DataFrame, files: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("n_redelivered"),
     )
+
+
+# Collation under which two department names are spellings of the same name:
+# case-insensitive, canonically equivalent accents equal (composed or
+# decomposed), trailing spaces ignored.
+SAME_NAME_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def name_variants(records: DataFrame, column: str = "department_name") -> DataFrame:
+    """Spellings of one name that differ only by case, accent encoding or trailing spaces.
+
+    Rows are counted per exact spelling first (partial aggregation), then the
+    small table of spellings is grouped under ``SAME_NAME_COLLATION``. One row
+    per spelling of a name written in more than one way: ``canonical_name``
+    (the most frequent spelling, ties by binary text order), the spelling,
+    its ``n_rows`` and the group's ``n_spellings``. NULL names are left out.
+    """
+    spellings = records.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = spellings.withColumn("_name_key", F.collate(F.col(column), SAME_NAME_COLLATION))
+    group = Window.partitionBy("_name_key")
+    ranked = Window.partitionBy("_name_key").orderBy(F.col("n_rows").desc(), F.col(column).asc())
+    judged = keyed.select(
+        F.first(column).over(ranked).alias("canonical_name"),
+        column,
+        "n_rows",
+        F.count(F.lit(1)).over(group).alias("n_spellings"),
+    )
+    return judged.where(F.col("n_spellings") > 1)

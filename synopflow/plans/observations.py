@@ -216,6 +216,19 @@ SELECT source_file, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(n - 1) AS BIGINT)
 FROM judged GROUP BY 1
 """
 
+DEPARTMENT_NAME_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT department_name, count(*) AS n_rows,
+         rtrim(lower(nfc_normalize(department_name)), ' ') AS name_key
+  FROM observation_records WHERE department_name IS NOT NULL GROUP BY 1
+), judged AS (
+  SELECT first(department_name ORDER BY n_rows DESC, department_name) OVER (PARTITION BY name_key) AS canonical_name,
+         department_name, n_rows, count(*) OVER (PARTITION BY name_key) AS n_spellings
+  FROM spellings
+)
+SELECT * FROM judged WHERE n_spellings > 1
+"""
+
 
 # --- Jobs ---------------------------------------------------------------------
 
@@ -323,3 +336,8 @@ def station_registry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_observation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: rows repeated within the file and rows already delivered by an earlier file."""
     return coverage.repeated_rows(observation_records(spark, base_dir), landing_files(spark, base_dir))
+
+
+def department_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department names written several ways (case, accent encoding, trailing spaces), with row counts."""
+    return coverage.name_variants(observation_records(spark, base_dir), "department_name")

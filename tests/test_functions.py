@@ -133,3 +133,17 @@ def test_nan_ranks_above_numbers(spark):
     assert abs(got["a"][0] - 6.85) < 1e-9 and math.isnan(got["a"][1])
     assert math.isnan(got["b"][0]) and math.isnan(got["b"][1])
     assert abs(got["c"][0] + 3.15) < 1e-9
+
+
+def test_name_variants_group_case_accents_and_trailing_spaces(spark):
+    import unicodedata
+
+    from synopflow.operators.coverage import name_variants
+
+    names = ["Haute-Lisière"] * 3 + ["HAUTE-LISIÈRE", "Haute-Lisière ", unicodedata.normalize("NFD", "Haute-Lisière"),
+                                     "Haute-Lisiere", "Somme", None]
+    df = spark.createDataFrame([(n,) for n in names], "department_name string")
+    got = sorted((r.canonical_name, r.department_name, r.n_rows, r.n_spellings) for r in name_variants(df).collect())
+    assert [g[1] for g in got] == sorted(["HAUTE-LISIÈRE", "Haute-Lisière", "Haute-Lisière ",
+                                          unicodedata.normalize("NFD", "Haute-Lisière")])
+    assert all(g[0] == "Haute-Lisière" and g[3] == 4 for g in got)

@@ -28,6 +28,7 @@ JOBS = [
     ("late_rows_by_delay", False),
     ("station_registry_coverage", False),
     ("repeated_observation_rows", False),
+    ("department_name_variants", False),
 ]
 
 
