@@ -3,10 +3,12 @@
 A global ``row_number()`` or a running aggregate over an unpartitioned window
 moves every row into one task. Instead, rows are range-partitioned on the
 ordering into *runs* (Spark samples the keys to pick the boundaries), sorted
-within each run and written once as a checkpoint so that every later pass sees
-exactly the same runs, even after an executor is lost. Per-run totals form a
-table with one row per run; a prefix over that small table gives each run's
-offset, which is broadcast back (its size is bounded by the number of runs).
+within each run, and written once as a Parquet table in the shared work folder
+with each row's run and position stored as columns, so every later pass sees
+exactly the same runs, even after an executor is lost, and the pass that
+counts rows per run reads a single column. Per-run totals form a table with
+one row per run; a prefix over that small table gives each run's offset,
+which is broadcast back (its size is bounded by the number of runs).
 
 When the ordering can tie, a unique tie-breaker taken at the scan is appended,
 so even a key shared by a third of all rows is spread over many runs.
@@ -14,10 +16,12 @@ so even a key shared by a third of all rows is spread over many runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synopflow.session import work_dir
+from synopflow.session import new_run_dir
 
 RUN = "_run"
 POSITION = "_position"
@@ -37,25 +41,26 @@ def sorted_runs(
     unique: bool,
     num_runs: int | None = None,
 ) -> DataFrame:
-    """Rows range-partitioned and sorted by ``order``, checkpointed, with run id and position.
+    """Rows range-partitioned and sorted by ``order``, stored, with run id and position.
 
     Adds ``_run`` (the run's partition index; runs follow the ordering) and
     ``_position`` (0-based position within the run). ``unique`` says whether
     ``order`` already identifies a row; if not, a tie-breaker is appended.
-    ``num_runs`` defaults to ``spark.sql.shuffle.partitions``.
+    ``num_runs`` defaults to ``spark.sql.shuffle.partitions``. The runs are
+    written under a fresh folder of the work folder and read back.
     """
     spark = df.sparkSession
-    work_dir(spark)
     columns = _order_columns(order)
     if not unique:
         df = df.withColumn(TIE, F.monotonically_increasing_id())
         columns = [*columns, F.col(TIE).asc()]
     runs = num_runs or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(runs, *columns).sortWithinPartitions(*columns)
-    fixed = ranged.checkpoint(eager=True)
     run = F.spark_partition_id()
     position = F.monotonically_increasing_id() - run.cast("long") * F.lit(PARTITION_SHIFT)
-    return fixed.withColumns({RUN: run, POSITION: position})
+    path = os.path.join(new_run_dir(spark, "ordered_runs"), "runs")
+    ranged.withColumns({RUN: run, POSITION: position}).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def dense_index(
