@@ -6,12 +6,10 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from synopflow.functions import calendar_columns, kelvin_to_celsius, parse_observed_at, split_month_and_index
 from synopflow.operators import temperature
 
-UTC = dt.timezone.utc
 
 TIME_CASES = [
     ("2023-01-15T12:00:00+01:00", dt.datetime(2023, 1, 15, 11, 0)),
