@@ -28,3 +28,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def delete_path(spark: SparkSession, path: str) -> None:
     fs, hadoop_path = _fs_and_path(spark, path)
     fs.delete(hadoop_path, True)
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    fs.mkdirs(hadoop_path)

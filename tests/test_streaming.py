@@ -155,10 +155,25 @@ def test_console_application_starts_three_queries(spark, scratch_dir, capsys):
         spark, landing, os.path.join(scratch_dir, "app"), to_console=True, trigger={"processingTime": "10 seconds"}
     )
     try:
-        assert set(handles) == {"monthly_mean", "department_range", "daily_mean"}
+        assert set(handles) == {"typed_records", "monthly_mean", "department_range", "daily_mean"}
         for query in handles.values():
             query.processAllAvailable()
             assert query.lastProgress is not None
     finally:
         for query in handles.values():
             query.stop()
+
+
+def test_application_parses_once_and_matches_direct_aggregates(spark, scratch_dir):
+    from synopflow.streaming import app
+
+    landing = os.path.join(scratch_dir, "landing")
+    write_late_data(landing)
+    out = os.path.join(scratch_dir, "app")
+    handles = app.run_observation_app_to_end(spark, landing, out)
+    assert sum(int(p["numInputRows"]) for p in handles["typed_records"].recentProgress) == 9
+    monthly = sinks.read_snapshot(spark, os.path.join(out, "monthly_mean", "result")).collect()
+    batch = temperature.monthly_mean(read_observation_files(spark, landing)).collect()
+    assert sorted(map(tuple, monthly), key=str) == sorted(map(tuple, batch), key=str)
+    daily = _days(spark.read.parquet(os.path.join(out, "daily_mean", "result")).collect())
+    assert daily == {dt.date(2023, 3, 1): 312.25, dt.date(2023, 3, 2): 285.0}
