@@ -30,23 +30,37 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# State kept by long-running stream aggregates lives in RocksDB off the JVM heap,
+# with changelog checkpointing so each micro-batch uploads only what changed.
+STREAMING_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None,
     app_name: str = "synopflow",
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    streaming_state_in_rocksdb: bool = False,
 ) -> SparkSession:
     """Create or reuse a SparkSession with the library's defaults.
 
     ``master`` is left to the launcher when None (spark-submit on a cluster);
     ``shuffle_partitions`` should be sized so that a shuffle partition holds
-    roughly 100-200 MB at the target data volume.
+    roughly 100-200 MB at the target data volume (it also sets the number of
+    runs of dense numbering). ``streaming_state_in_rocksdb`` keeps stream state
+    in RocksDB; choose it before a query's first start, as a checkpoint keeps
+    the provider it was created with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if streaming_state_in_rocksdb:
+        settings.update(STREAMING_STATE_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

@@ -41,7 +41,9 @@ def read_observation_files(
     ``with_row_index`` expects the chunked export's 83rd field. ``recursive``
     also reads files in nested folders (such as ``chunk_id=`` folders of an
     export). In streaming mode, files are taken in modification-time order and
-    ``max_files_per_trigger`` bounds a micro-batch.
+    ``max_files_per_trigger`` bounds a micro-batch; for a landing folder that
+    keeps growing, pass ``cleanSource="archive"`` with ``sourceArchiveDir`` (or
+    ``maxFileAge``) in ``options`` so each trigger lists fewer files.
     """
     schema = observation_schema(with_row_index=with_row_index)
     source = spark.readStream if streaming else spark.read
