@@ -177,3 +177,20 @@ def test_application_parses_once_and_matches_direct_aggregates(spark, scratch_di
     assert sorted(map(tuple, monthly), key=str) == sorted(map(tuple, batch), key=str)
     daily = _days(spark.read.parquet(os.path.join(out, "daily_mean", "result")).collect())
     assert daily == {dt.date(2023, 3, 1): 312.25, dt.date(2023, 3, 2): 285.0}
+
+
+def test_append_stream_restart_neither_repeats_nor_loses_a_day(spark, scratch_dir):
+    from landed import LATE_DATA_FILES
+    from synopflow.streaming import jobs
+
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "stream")
+    for first, last in ((0, 3), (3, 5)):
+        for i in range(first, last):
+            write_landed_file(landing, f"part_{i:02d}.csv", LATE_DATA_FILES[i], 1_700_000_000 + 10 * i)
+        jobs.start_daily_mean_append(
+            spark, landing, out, trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1, require_checkpoint=first > 0
+        ).finish()
+    rows = spark.read.parquet(os.path.join(out, "result")).collect()
+    assert sorted((r.day, r.avg_temperature_k) for r in rows) == [(dt.date(2023, 3, 1), 283.0),
+                                                                 (dt.date(2023, 3, 2), 285.0)]
