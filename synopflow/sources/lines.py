@@ -29,9 +29,6 @@ from synopflow.schema import (
 
 BYTE_ORDER_MARK = "\ufeff"
 CORRUPT = "_corrupt_record"
-# Shape of a decimal number as written by the exports (sign, digits, point, exponent).
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-NAN_TEXT = "NaN"
 
 TEXT_DDL = to_ddl(observation_schema(as_text=True)) + f", `{CORRUPT}` string"
 TYPED_DDL = to_ddl(observation_schema()) + f", `{CORRUPT}` string"
@@ -96,7 +93,9 @@ def scan_typed(lines: DataFrame) -> DataFrame:
     return parsed.select("source_file", "line_number", *[F.col("r")[c].alias(c) for c in COLUMN_NAMES])
 
 
-# Separator used to join the float fields of one line for a single pattern check.
+# Separator used to join the float fields of one line for a single pattern check, and
+# the accepted text of one float field: empty, NaN, or a decimal number with an
+# optional sign, point and exponent.
 _JOIN = "\u001f"
 _NUMBER_OR_EMPTY = r"(?:|NaN|[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)"
 ALL_FLOATS_WELL_FORMED = f"^{_NUMBER_OR_EMPTY}(?:{_JOIN}{_NUMBER_OR_EMPTY})*$"
