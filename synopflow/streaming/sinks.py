@@ -64,15 +64,21 @@ class SnapshotTable:
         target = self.version_path(batch_id)
         if path_exists(spark, f"{target}/{COMMIT_MARKER}"):
             return
-        table = batch
-        if self.keys:
-            previous = read_snapshot(spark, self.path, before=batch_id)
-            if previous is not None:
-                changed = batch.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
+        previous = read_snapshot(spark, self.path, before=batch_id) if self.keys else None
+        if previous is None:
+            batch.write.mode("overwrite").parquet(target)
+        else:
+            # The batch is read up to three times (emptiness, changed keys, rows); keep it once.
+            changes = batch.persist()
+            try:
+                if changes.isEmpty():
+                    return
+                changed = changes.select(*[F.col(k).alias(f"_changed_{k}") for k in self.keys])
                 match = [previous[k].eqNullSafe(changed[f"_changed_{k}"]) for k in self.keys]
                 kept = previous.join(changed, on=match, how="left_anti")
-                table = kept.unionByName(batch)
-        table.write.mode("overwrite").parquet(target)
+                kept.unionByName(changes).write.mode("overwrite").parquet(target)
+            finally:
+                changes.unpersist()
         self._written.append(batch_id)
         while len(self._written) > self.retain:
             delete_path(spark, self.version_path(self._written.pop(0)))
