@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected TIMESTAMP values become naive datetimes in the process time zone;
+# pin it to UTC so expected values are written as UTC wall times.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def _data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

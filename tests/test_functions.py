@@ -145,3 +145,43 @@ def test_name_variants_group_case_accents_and_trailing_spaces(spark):
     assert [g[1] for g in got] == sorted(["HAUTE-LISIÈRE", "Haute-Lisière", "Haute-Lisière ",
                                           unicodedata.normalize("NFD", "Haute-Lisière")])
     assert all(g[0] == "Haute-Lisière" and g[3] == 4 for g in got)
+
+
+def _python_instant(raw):
+    """The same rule in plain Python, as a brute-force reference."""
+    import re
+
+    if raw is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})", raw):
+        return None
+    try:
+        local = dt.datetime.strptime(raw[:19], "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+    offset = raw[19:]
+    if offset == "Z":
+        return local
+    sign = -1 if offset[0] == "-" else 1
+    hours, minutes = int(offset[1:3]), int(offset[-2:])
+    if hours > 18 or minutes > 59:
+        return None
+    return local - sign * dt.timedelta(hours=hours, minutes=minutes)
+
+
+def test_parse_observed_at_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    offsets = ["Z", "+01:00", "+0100", "-02:30", "+00:00", "-0000", "+14:00", "", " ", "+1", "+01:0", "z"]
+    texts = []
+    for _ in range(3000):
+        year = rng.choice([2023, 2024, 1999, 2100])
+        month, day = rng.randint(0, 13), rng.randint(0, 32)
+        hour, minute, second = rng.randint(0, 24), rng.randint(0, 60), rng.randint(0, 60)
+        sep = rng.choice(["T", "T", "T", " ", "t"])
+        texts.append(f"{year:04d}-{month:02d}-{day:02d}{sep}{hour:02d}:{minute:02d}:{second:02d}{rng.choice(offsets)}")
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    got = [r.ts for r in df.select(parse_observed_at("raw").alias("ts")).collect()]
+    want = [_python_instant(t) for t in texts]
+    mismatches = [(t, g, w) for t, g, w in zip(texts, got, want) if g != w]
+    assert not mismatches, mismatches[:5]
+    assert sum(w is not None for w in want) > 100
