@@ -98,3 +98,38 @@ def test_append_slice_adds_one_file_per_call(spark, odd_dir, scratch_dir):
     assert len(files) == 2
     back = spark.read.option("header", "true").option("sep", ";").csv(target)
     assert sorted(int(r.row_index) for r in back.select("row_index").collect()) == list(range(150))
+
+
+def test_chunked_export_round_trip(spark, odd_dir, scratch_dir):
+    from synopflow.schema import ROW_INDEX, SOURCE_NAMES, observation_schema
+
+    target = os.path.join(scratch_dir, "export")
+    exports.chunked_export(spark, odd_dir, target).collect()
+    written = (
+        spark.read.schema(observation_schema(as_text=True, with_row_index=True))
+        .option("header", "true").option("sep", ";").option("recursiveFileLookup", "true").csv(target)
+    )
+    rows = scan_text(observation_lines(spark, odd_dir))
+    brute = rows.withColumn(
+        ROW_INDEX, (F.row_number().over(Window.orderBy("source_file", "line_number")) - 1).cast("bigint")
+    ).drop("source_file", "line_number")
+    assert written.count() == brute.count()
+    assert written.exceptAll(brute).count() == 0 and brute.exceptAll(written).count() == 0
+    assert len(SOURCE_NAMES) + 1 == len(written.columns)
+
+
+def test_csv_scan_matches_python_csv(spark, odd_dir):
+    import csv
+
+    from synopflow.schema import COLUMN_NAMES
+
+    got = {(r.source_file, r.line_number): tuple(r[c] for c in COLUMN_NAMES)
+           for r in exports.csv_scan(spark, odd_dir).collect()}
+    want = {}
+    for r in data_lines(observation_lines(spark, odd_dir)).collect():
+        fields = next(csv.reader([r.text], delimiter=";"))
+        fields = (fields + [None] * len(COLUMN_NAMES))[: len(COLUMN_NAMES)]
+        want[(r.source_file, r.line_number)] = tuple(None if f in ("", None) else f for f in fields)
+    assert got.keys() == want.keys()
+    different = [k for k in want if got[k] != want[k]]
+    assert not different, [(k, got[k], want[k]) for k in different[:2]]

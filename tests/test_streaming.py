@@ -146,16 +146,19 @@ def test_files_landing_one_at_a_time_drop_rows_of_days_already_closed(spark, scr
     assert got == {dt.date(2023, 3, 1): 280.0, dt.date(2023, 3, 5): 291.0}
 
 
-def test_console_application_starts_three_queries(spark, scratch_dir, capsys):
+@pytest.mark.parametrize("parse_once", [True, False])
+def test_console_application_starts_its_queries(spark, scratch_dir, capsys, parse_once):
     from synopflow.streaming import app
 
     landing = os.path.join(scratch_dir, "landing")
     write_late_data(landing)
     handles = app.start_observation_app(
-        spark, landing, os.path.join(scratch_dir, "app"), to_console=True, trigger={"processingTime": "10 seconds"}
+        spark, landing, os.path.join(scratch_dir, "app"), to_console=True, trigger={"processingTime": "10 seconds"},
+        parse_once=parse_once,
     )
     try:
-        assert set(handles) == {"typed_records", "monthly_mean", "department_range", "daily_mean"}
+        expected = {"monthly_mean", "department_range", "daily_mean"} | ({"typed_records"} if parse_once else set())
+        assert set(handles) == expected
         for query in handles.values():
             query.processAllAvailable()
             assert query.lastProgress is not None
