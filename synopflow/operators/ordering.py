@@ -40,6 +40,7 @@ def sorted_runs(
     *,
     unique: bool,
     num_runs: int | None = None,
+    runs_dir: str | None = None,
 ) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, stored, with run id and position.
 
@@ -47,7 +48,9 @@ def sorted_runs(
     ``_position`` (0-based position within the run). ``unique`` says whether
     ``order`` already identifies a row; if not, a tie-breaker is appended.
     ``num_runs`` defaults to ``spark.sql.shuffle.partitions``. The runs are
-    written under a fresh folder of the work folder and read back.
+    written under ``runs_dir`` (by default a fresh folder of the work folder)
+    and read back; a caller that passes its own folder can remove it once the
+    result has been written.
     """
     spark = df.sparkSession
     columns = _order_columns(order)
@@ -58,7 +61,7 @@ def sorted_runs(
     ranged = df.repartitionByRange(runs, *columns).sortWithinPartitions(*columns)
     run = F.spark_partition_id()
     position = F.monotonically_increasing_id() - run.cast("long") * F.lit(PARTITION_SHIFT)
-    path = os.path.join(new_run_dir(spark, "ordered_runs"), "runs")
+    path = os.path.join(runs_dir or new_run_dir(spark, "ordered_runs"), "runs")
     ranged.withColumns({RUN: run, POSITION: position}).write.parquet(path)
     return spark.read.parquet(path)
 
@@ -70,13 +73,14 @@ def dense_index(
     unique: bool,
     name: str = "row_index",
     num_runs: int | None = None,
+    runs_dir: str | None = None,
 ) -> DataFrame:
     """``df`` with ``name`` BIGINT numbering its rows 0 to n-1 in ``order``.
 
     Ties (when ``unique`` is False) take an arbitrary but fixed order. Every
     index appears exactly once, whatever the input partitioning.
     """
-    runs = sorted_runs(df, order, unique=unique, num_runs=num_runs)
+    runs = sorted_runs(df, order, unique=unique, num_runs=num_runs, runs_dir=runs_dir)
     sizes = runs.groupBy(RUN).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(RUN, (F.sum("_size").over(Window.orderBy(RUN)) - F.col("_size")).alias("_offset"))
     indexed = runs.join(F.broadcast(offsets), on=RUN).withColumn(name, F.col("_offset") + F.col(POSITION))

@@ -21,6 +21,7 @@ from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SOURCE_NAME
 from synopflow.session import new_run_dir
 from synopflow.sources import data_lines, observation_lines, observation_records, scan_text, scan_typed
 from synopflow.streaming import jobs
+from synopflow.streaming.storage import delete_path
 
 FILE_ORDER = ["source_file", "line_number"]
 # Slices wider than this many rows are joined back with a shuffle instead of a broadcast.
@@ -116,10 +117,14 @@ def numbered_line_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.dense_index(keys, FILE_ORDER, unique=True, name=ROW_INDEX)
 
 
-def numbered_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Data lines as 82 text fields named by the source header, plus ``row_index``."""
+def numbered_export_rows(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Data lines as 82 text fields named by the source header, plus ``row_index``.
+
+    ``runs_dir`` is where the sorted runs behind the numbering are stored (see
+    ``ordering.sorted_runs``); the rows read from there until it is removed.
+    """
     rows = scan_text(observation_lines(spark, base_dir))
-    indexed = ordering.dense_index(rows, FILE_ORDER, unique=True, name=ROW_INDEX)
+    indexed = ordering.dense_index(rows, FILE_ORDER, unique=True, name=ROW_INDEX, runs_dir=runs_dir)
     return indexed.select(*[F.col(c) for c in COLUMN_NAMES], ROW_INDEX).toDF(*SOURCE_NAMES, ROW_INDEX)
 
 
@@ -201,10 +206,19 @@ def chunked_export(spark: SparkSession, base_dir: str, output_dir: str | None =
     folder; the number of rows is the number of files written.
     """
     target = output_dir or os.path.join(new_run_dir(spark, "chunked_export"), "export")
-    chunks.write_chunks(numbered_export_rows(spark, base_dir), target)
+    _export(spark, base_dir, target)
     return chunks.written_chunks(spark, target).withColumn("export_dir", F.lit(target))
 
 
+def _export(spark: SparkSession, base_dir: str, target: str) -> None:
+    """Write the chunked export, then remove the sorted runs this export made for its numbering."""
+    runs_dir = new_run_dir(spark, "chunked_export_runs")
+    try:
+        chunks.write_chunks(numbered_export_rows(spark, base_dir, runs_dir), target)
+    finally:
+        delete_path(spark, runs_dir)
+
+
 def export_and_stream_monthly_mean(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Whole path: chunked export of the raw rows, then a stream over the export folder keeping the monthly mean.
 
@@ -214,5 +228,5 @@ def export_and_stream_monthly_mean(spark: SparkSession, base_dir: str, output_ro
     """
     root = output_root or new_run_dir(spark, "export_and_stream_monthly_mean")
     export_dir = os.path.join(root, "export")
-    chunks.write_chunks(numbered_export_rows(spark, base_dir), export_dir)
+    _export(spark, base_dir, export_dir)
     return jobs.monthly_mean_stream(spark, export_dir, os.path.join(root, "stream"), with_row_index=True)

@@ -55,6 +55,10 @@ def test_chunked_export_writes_each_chunk_once(spark, odd_dir, scratch_dir):
     assert all(r.first_index == 1000 * r.chunk_id and r.last_index == r.first_index + r.n_rows - 1 for r in written)
     with pytest.raises(Exception):
         exports.chunked_export(spark, odd_dir, target)
+    from synopflow.session import work_dir
+
+    runs_root = os.path.join(work_dir(spark), "runs", "chunked_export_runs")
+    assert not os.path.isdir(runs_root) or os.listdir(runs_root) == []
 
 
 def test_resume_rewrites_only_missing_chunks(spark, odd_dir, scratch_dir):
