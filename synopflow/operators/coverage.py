@@ -157,3 +157,38 @@ def name_variants(records: DataFrame, column: str = "department_name") -> DataFr
         F.count(F.lit(1)).over(group).alias("n_spellings"),
     )
     return judged.where(F.col("n_spellings") > 1)
+
+
+# Synoptic observations are due every 3 hours from 00 UTC: 8 slots a day.
+SLOT_HOURS = 3
+SLOTS_PER_DAY = 24 // SLOT_HOURS
+
+
+def synoptic_slot_gaps(records: DataFrame) -> DataFrame:
+    """Per station and UTC day of its active span: synoptic slots reported and missing.
+
+    A slot is a UTC instant at 00, 03, ..., 21 h sharp; an observation at such
+    an instant reports its slot (repeats and other offsets of the same instant
+    count once). Every day between a station's first and last timed
+    observation appears, days without any report included, so a silent day
+    shows ``n_missing_slots`` = 8. The day grid is one row per station and day
+    of its own span, built from the data.
+    """
+    timed = with_observed_at(records.select("station_id", "observed_at_raw")).where(F.col("observed_at").isNotNull())
+    on_slot = F.unix_micros("observed_at") % F.lit(SLOT_HOURS * 3_600_000_000) == 0
+    slots = (
+        timed.where(on_slot)
+        .groupBy("station_id", "day")
+        .agg(F.count_distinct("observed_at").alias("n_reported_slots"))
+    )
+    spans = timed.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    days = spans.select("station_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    grid = days.join(slots, on=[days["station_id"].eqNullSafe(slots["station_id"]), days["day"] == slots["day"]],
+                     how="left")
+    reported = F.coalesce(slots["n_reported_slots"], F.lit(0)).cast("bigint")
+    return grid.select(
+        days["station_id"],
+        days["day"],
+        reported.alias("n_reported_slots"),
+        (F.lit(SLOTS_PER_DAY) - reported).cast("bigint").alias("n_missing_slots"),
+    )

@@ -229,6 +229,23 @@ WITH spellings AS (
 SELECT * FROM judged WHERE n_spellings > 1
 """
 
+STATION_SYNOPTIC_GAPS_SQL = TIMED_RECORDS_SQL + """
+, timed_rows AS (SELECT station_id, observed_at, CAST(observed_at AS DATE) AS day FROM timed
+                 WHERE observed_at IS NOT NULL)
+, spans AS (SELECT station_id, min(day) AS first_day, max(day) AS last_day FROM timed_rows GROUP BY 1)
+, days AS (
+  SELECT station_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM spans
+)
+, slots AS (
+  SELECT station_id, day, count(DISTINCT observed_at) AS n FROM timed_rows
+  WHERE epoch_us(observed_at) % 10800000000 = 0 GROUP BY 1, 2
+)
+SELECT d.station_id, d.day, CAST(coalesce(s.n, 0) AS BIGINT) AS n_reported_slots,
+       CAST(8 - coalesce(s.n, 0) AS BIGINT) AS n_missing_slots
+FROM days AS d LEFT JOIN slots AS s
+  ON d.station_id IS NOT DISTINCT FROM s.station_id AND d.day = s.day
+"""
+
 
 # --- Jobs ---------------------------------------------------------------------
 
@@ -341,3 +358,8 @@ def repeated_observation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def department_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Department names written several ways (case, accent encoding, trailing spaces), with row counts."""
     return coverage.name_variants(observation_records(spark, base_dir), "department_name")
+
+
+def station_synoptic_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and UTC day of its active span: 3-hourly synoptic slots reported and missing."""
+    return coverage.synoptic_slot_gaps(observation_records(spark, base_dir))

@@ -185,3 +185,18 @@ def test_parse_observed_at_matches_brute_force(spark):
     mismatches = [(t, g, w) for t, g, w in zip(texts, got, want) if g != w]
     assert not mismatches, mismatches[:5]
     assert sum(w is not None for w in want) > 100
+
+
+def test_synoptic_slot_gaps_include_silent_days(spark):
+    from synopflow.operators.coverage import synoptic_slot_gaps
+
+    rows = [("A", "2023-03-01T00:00:00Z"), ("A", "2023-03-01T01:00:00+01:00"), ("A", "2023-03-01T03:10:00Z"),
+            ("A", "2023-03-01T06:00:00Z"), ("A", "2023-03-03T21:00:00Z"), ("A", "bad"), ("B", "2023-03-02T12:00:00Z")]
+    df = spark.createDataFrame(rows, "station_id string, observed_at_raw string")
+    got = sorted(tuple(r) for r in synoptic_slot_gaps(df).collect())
+    assert got == [
+        ("A", dt.date(2023, 3, 1), 2, 6),
+        ("A", dt.date(2023, 3, 2), 0, 8),
+        ("A", dt.date(2023, 3, 3), 1, 7),
+        ("B", dt.date(2023, 3, 2), 1, 7),
+    ]

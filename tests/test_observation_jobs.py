@@ -29,6 +29,7 @@ JOBS = [
     ("station_registry_coverage", False),
     ("repeated_observation_rows", False),
     ("department_name_variants", False),
+    ("station_synoptic_gaps", False),
 ]
 
 
