@@ -8,7 +8,9 @@ each needs. The aggregates are the monthly mean (complete mode, ordered by
 month), the per-department range (complete mode) and the daily mean emitted
 once per closed UTC day (append mode with a watermark). Each query has its
 own checkpoint under ``output_root`` and the handles are returned, so the
-caller decides whether to wait, stop or monitor.
+caller decides whether to wait, stop or monitor. When parsing once, the daily
+stream's micro-batches follow the ingest query's commits, so its watermark
+advances per ingest batch rather than per landed file.
 """
 
 from __future__ import annotations
