@@ -13,29 +13,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synopflow.schema import COLUMN_NAMES
-from synopflow.sources.lines import data_lines, judge_line
+from synopflow.sources.lines import (
+    data_lines,
+    judge_line,
+    parse_text_fields,
+    reason_from_fields,
+    typed_from_fields,
+)
+
+
+def _without_final_return(line: str = "line"):
+    return F.regexp_replace(line, "\r\\z", "").alias("line")
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with ``reason`` (NULL when the line fits) and the typed record ``r``, from one parse per line."""
-    judged = data_lines(lines).select(
+    """Data lines with ``reason`` (NULL when the line fits) and the typed record ``r``.
+
+    Plain projections: the line is parsed once into text fields, and the reason
+    and the typed record are derived from those fields; code generation keeps
+    the one parse as a common subexpression. For projections and writes; to
+    filter on the reason use ``malformed_lines`` or ``typed_lines``.
+    """
+    parsed = data_lines(lines).select(
+        "source_file", "line_number", _without_final_return(), parse_text_fields(F.col("text")).alias("f")
+    )
+    return parsed.select(
         "source_file",
         "line_number",
-        F.regexp_replace("line", "\r\\z", "").alias("line"),
-        judge_line(F.col("text")).alias("j"),
+        "line",
+        reason_from_fields(F.col("f")).alias("reason"),
+        typed_from_fields(F.col("f")).alias("r"),
+    )
+
+
+def _judged_for_filtering(lines: DataFrame) -> DataFrame:
+    """As ``judged_lines``, with the parse bound once inside one expression.
+
+    A filter on the reason is pushed below the projections with the reason's
+    expression copied into it; binding the parse as a lambda variable keeps
+    that copy to a single parse per line.
+    """
+    judged = data_lines(lines).select(
+        "source_file", "line_number", _without_final_return(), judge_line(F.col("text")).alias("j")
     )
     return judged.select("source_file", "line_number", "line", F.col("j.reason").alias("reason"), F.col("j.r").alias("r"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``source_file``, ``line_number``, ``line`` (without final carriage return) and ``reason``."""
-    judged = judged_lines(lines)
+    judged = _judged_for_filtering(lines)
     return judged.where(F.col("reason").isNotNull()).select("source_file", "line_number", "line", "reason")
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines that fit, typed as the 82-field record, with ``source_file`` and ``line_number``."""
-    judged = judged_lines(lines).where(F.col("reason").isNull())
+    judged = _judged_for_filtering(lines).where(F.col("reason").isNull())
     return judged.select("source_file", "line_number", *[F.col("r")[c].alias(c) for c in COLUMN_NAMES])
 
 
