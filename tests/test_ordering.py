@@ -43,3 +43,20 @@ def test_chunk_manifest_bounds(spark):
     indexed = spark.range(0, 25).withColumnRenamed("id", "row_index")
     got = sorted(tuple(r) for r in chunks.chunk_manifest(indexed, rows_per_chunk=10).collect())
     assert got == [(0, 0, 9, 10), (1, 10, 19, 10), (2, 20, 24, 5)]
+
+
+def test_dense_index_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(keys=st.lists(st.one_of(st.none(), st.integers(-3, 3)), max_size=60), parts=st.integers(1, 5),
+           runs=st.integers(1, 4))
+    def check(keys, parts, runs):
+        df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(parts)
+        rows = ordering.dense_index(df, [F.col("k").asc_nulls_last()], unique=False, num_runs=runs).collect()
+        assert sorted(r.row_index for r in rows) == list(range(len(keys)))
+        ordered = [r.k for r in sorted(rows, key=lambda r: r.row_index)]
+        assert ordered == sorted(keys, key=lambda k: (k is None, k if k is not None else 0))
+
+    check()
