@@ -12,14 +12,21 @@ def observation_line(values: dict[str, str]) -> str:
 
 
 def write_landed_file(folder: str, name: str, rows: list[dict[str, str]], mtime: float) -> str:
-    """Write one headed file of observation rows and give it a modification time."""
+    """Land one headed file of observation rows with a given modification time.
+
+    The file is written under a hidden name (file streams skip names starting
+    with a dot), given its time, and only then renamed into place, so a stream
+    never lists it half-written or with the wrong time.
+    """
     os.makedirs(folder, exist_ok=True)
+    hidden = os.path.join(folder, "." + name)
     path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as handle:
+    with open(hidden, "w", encoding="utf-8") as handle:
         handle.write(HEADER_LINE + "\n")
         for row in rows:
             handle.write(observation_line(row) + "\n")
-    os.utime(path, (mtime, mtime))
+    os.utime(hidden, (mtime, mtime))
+    os.replace(hidden, path)
     return path
 
 
