@@ -1,0 +1,18 @@
+"""Intermediate results kept as Parquet in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from synopflow.session import new_run_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a fresh folder of the work folder and read back.
+
+    Later passes then see the same rows however often they run, also after an
+    executor is lost, and nothing upstream is computed twice.
+    """
+    path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
