@@ -8,7 +8,6 @@ from synopflow.functions.fields import month_of_year, source_row_index, split_mo
 from synopflow.functions.timestamps import (
     calendar_columns,
     civil_date,
-    day_end,
     parse_observed_at,
 )
 from synopflow.functions.units import KELVIN_OFFSET, kelvin_to_celsius
@@ -17,7 +16,6 @@ __all__ = [
     "KELVIN_OFFSET",
     "calendar_columns",
     "civil_date",
-    "day_end",
     "kelvin_to_celsius",
     "month_of_year",
     "parse_observed_at",

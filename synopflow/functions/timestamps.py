@@ -55,10 +55,3 @@ def calendar_columns(ts: Column | str, time_zone: str = "UTC") -> dict[str, Colu
     """``year`` INT, ``month`` INT and ``day`` DATE of an instant in a civil time zone."""
     day = civil_date(ts, time_zone)
     return {"year": F.year(day), "month": F.month(day), "day": day}
-
-
-def day_end(ts: Column | str) -> Column:
-    """End (exclusive) of the UTC day containing an instant, as a TIMESTAMP."""
-    instant = _as_column(ts)
-    days = F.floor(F.unix_micros(instant) / F.lit(MICROS_PER_DAY)) + 1
-    return F.timestamp_micros(days * F.lit(MICROS_PER_DAY))

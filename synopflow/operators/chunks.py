@@ -10,11 +10,13 @@ not one job per chunk.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from synopflow.schema import ROW_INDEX, SEPARATOR
+from synopflow.streaming.storage import path_exists
 
 CHUNK_ID = "chunk_id"
 ROWS_PER_CHUNK = 1000
@@ -86,10 +88,13 @@ def write_chunks(
     index: str = ROW_INDEX,
     mode: str = "errorifexists",
     num_partitions: int | None = None,
+    fields: Callable[[DataFrame, list[str]], DataFrame] | None = None,
+    overwrite_partitions: str = "static",
 ) -> None:
     """Write every chunk as one headed CSV file under ``output_dir/chunk_id=<k>/``.
 
-    Columns are written in order with the index last. ``mode`` defaults to
+    Columns are written in order. ``fields`` turns the shuffled rows into the columns
+    to write, keeping the columns it is given, so rows can move in a compact form. ``mode`` defaults to
     failing on existing output, so a rerun never appends a second copy.
     Without ``num_partitions`` the shuffle uses ``spark.sql.shuffle.partitions``
     and adaptive execution merges small partitions; a chunk is never split.
@@ -97,7 +102,10 @@ def write_chunks(
     chunked = with_chunk_id(indexed, rows_per_chunk, index)
     shuffled = chunked.repartition(num_partitions, CHUNK_ID) if num_partitions else chunked.repartition(CHUNK_ID)
     laid_out = shuffled.sortWithinPartitions(CHUNK_ID, index)
-    laid_out.write.mode(mode).options(**WRITE_OPTIONS).partitionBy(CHUNK_ID).csv(output_dir)
+    if fields:
+        laid_out = fields(laid_out, [CHUNK_ID])
+    writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite_partitions)
+    writer.options(**WRITE_OPTIONS).partitionBy(CHUNK_ID).csv(output_dir)
 
 
 def append_slice(
@@ -106,17 +114,19 @@ def append_slice(
     first_index: int,
     last_index: int,
     index: str = ROW_INDEX,
+    fields: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> None:
     """Append the rows with index in ``[first_index, last_index]`` to ``output_dir`` as one headed CSV file.
 
     For feeding a landing folder one bounded slice at a time. The slice has at
     most ``last_index - first_index + 1`` rows, so gathering it into a single
-    task is bounded by the caller's range, not by the data.
+    task is bounded by the caller's range, not by the data; only the slice moves there.
     """
     if last_index < first_index:
         raise ValueError("last_index must not be below first_index")
     piece = indexed.where(F.col(index).between(first_index, last_index))
-    piece.coalesce(1).sortWithinPartitions(index).write.mode("append").options(**WRITE_OPTIONS).csv(output_dir)
+    ordered = piece.repartition(1).sortWithinPartitions(index)
+    (fields(ordered, []) if fields else ordered).write.mode("append").options(**WRITE_OPTIONS).csv(output_dir)
 
 
 def written_chunks(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -156,6 +166,7 @@ def resume_chunks(
     rows_per_chunk: int = ROWS_PER_CHUNK,
     index: str = ROW_INDEX,
     num_partitions: int | None = None,
+    fields: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> None:
     """Finish an interrupted export in place: rewrite only chunks that are missing or not whole.
 
@@ -165,16 +176,9 @@ def resume_chunks(
     """
     spark = indexed.sparkSession
     chunked = with_chunk_id(indexed, rows_per_chunk, index)
-    try:
+    pending = chunked
+    if path_exists(spark, output_dir):
         expected = chunk_manifest(indexed, rows_per_chunk, index)
-        done = complete_chunks(spark, output_dir, expected)
-        pending = chunked.join(done, on=CHUNK_ID, how="left_anti")
-    except AnalysisException:
-        pending = chunked
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_chunks(pending.drop(CHUNK_ID), output_dir, rows_per_chunk, index, mode="overwrite",
-                     num_partitions=num_partitions)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        pending = chunked.join(complete_chunks(spark, output_dir, expected), on=CHUNK_ID, how="left_anti")
+    write_chunks(pending.drop(CHUNK_ID), output_dir, rows_per_chunk, index, mode="overwrite",
+                 num_partitions=num_partitions, fields=fields, overwrite_partitions="dynamic")

@@ -3,8 +3,8 @@
 The raw exports are stored as physical lines. Data lines (not headers, not
 blank) are numbered 0 to n-1 in file order: ``source_file`` in binary text
 order, then ``line_number``. The chunked export writes them as CSV files of
-1,000 consecutive rows with the 82 source field names as header and the
-index as an 83rd field, one file per ``chunk_id=<k>`` folder.
+1,000 consecutive rows with the 82 source field names as header, the
+index as an 83rd field and any surplus fields of the line after it, one file per ``chunk_id=<k>`` folder.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from synopflow.operators import chunks, ordering, quarantine
 from synopflow.operators.enrich import with_observed_at
 from synopflow.plans.observations import OBSERVED_AT_SQL, TIMED_RECORDS_SQL
-from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SOURCE_NAMES
+from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SEPARATOR, SOURCE_NAMES, SURPLUS
 from synopflow.session import new_run_dir
-from synopflow.sources import data_lines, observation_lines, observation_records, scan_text, scan_typed
+from synopflow.sources import data_lines, observation_lines, observation_records, read_csv, scan_text, scan_typed
+from synopflow.sources.lines import split_text
 from synopflow.streaming import jobs
 from synopflow.streaming.storage import delete_path
 
 FILE_ORDER = ["source_file", "line_number"]
-# Slices wider than this many rows are joined back with a shuffle instead of a broadcast.
-BROADCAST_SLICE_ROWS = 1_000_000
 
 # --- SQL statements of the same results --------------------------------------
 
@@ -117,15 +116,28 @@ def numbered_line_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.dense_index(keys, FILE_ORDER, unique=True, name=ROW_INDEX)
 
 
-def numbered_export_rows(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
-    """Data lines as 82 text fields named by the source header, plus ``row_index``.
+def numbered_lines(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """``text`` and ``row_index`` of every data line, in file order.
 
     ``runs_dir`` is where the sorted runs behind the numbering are stored (see
     ``ordering.sorted_runs``); the rows read from there until it is removed.
     """
-    rows = scan_text(observation_lines(spark, base_dir))
+    rows = data_lines(observation_lines(spark, base_dir)).select(*FILE_ORDER, "text")
     indexed = ordering.dense_index(rows, FILE_ORDER, unique=True, name=ROW_INDEX, runs_dir=runs_dir)
-    return indexed.select(*[F.col(c) for c in COLUMN_NAMES], ROW_INDEX).toDF(*SOURCE_NAMES, ROW_INDEX)
+    return indexed.select("text", ROW_INDEX)
+
+
+def export_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Numbered lines as they are exported: ``keep`` columns, the 82 source fields, the index, surplus fields."""
+    keep = keep or []
+    fields = split_text(lines, [*keep, ROW_INDEX])
+    ordered = fields.select(*keep, *COLUMN_NAMES, ROW_INDEX, SURPLUS)
+    return ordered.toDF(*keep, *SOURCE_NAMES, ROW_INDEX, SURPLUS)
+
+
+def numbered_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every data line with its fields named by the source header, ``row_index`` and ``surplus_fields``."""
+    return export_fields(numbered_lines(spark, base_dir))
 
 
 # --- Jobs ---------------------------------------------------------------------
@@ -173,16 +185,34 @@ def index_slice(spark: SparkSession, base_dir: str, first_index: int = 500, last
     """Raw export rows whose dense file-order index lies in ``[first_index, last_index]``.
 
     Only the line keys are numbered; the slice (at most ``last_index -
-    first_index + 1`` rows, a known bound) is then joined back to the parsed
-    lines, broadcast when that bound is small.
+    first_index + 1`` rows) is then joined back to the lines.
     """
     if last_index < first_index:
         raise ValueError("last_index must not be below first_index")
     keys = numbered_line_keys(spark, base_dir).where(F.col(ROW_INDEX).between(first_index, last_index))
-    if last_index - first_index + 1 <= BROADCAST_SLICE_ROWS:
-        keys = F.broadcast(keys)
     rows = scan_text(observation_lines(spark, base_dir))
-    return rows.join(keys, on=FILE_ORDER).select(ROW_INDEX, *FILE_ORDER, *COLUMN_NAMES)
+    return rows.join(keys, on=FILE_ORDER).select(ROW_INDEX, *FILE_ORDER, *COLUMN_NAMES, SURPLUS)
+
+
+def csv_append(
+    spark: SparkSession,
+    base_dir: str,
+    output_dir: str | None = None,
+    ranges: tuple[tuple[int, int], ...] = ((0, 999), (1000, 1999)),
+) -> DataFrame:
+    """Append raw export rows to a folder of CSV files, one headed file for each inclusive index range.
+
+    ``output_dir`` is a fresh folder by default; files already there stay as they are.
+    Returns the folder's rows as read back: index, station and observation time text.
+    """
+    target = output_dir or os.path.join(new_run_dir(spark, "csv_append"), "feed")
+    lines = numbered_lines(spark, base_dir)
+    for first, last in ranges:
+        chunks.append_slice(lines, target, first, last, fields=export_fields)
+    rows = read_csv(spark, target, sep=SEPARATOR)
+    return rows.select(
+        F.col(ROW_INDEX).cast("bigint").alias(ROW_INDEX),
+        F.col(f"`{SOURCE_NAMES[0]}`").alias("station_id"), F.col(f"`{SOURCE_NAMES[1]}`").alias("observed_at_raw"))
 
 
 def malformed_line_quarantine(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -214,7 +244,7 @@ def _export(spark: SparkSession, base_dir: str, target: str) -> None:
     """Write the chunked export, then remove the sorted runs this export made for its numbering."""
     runs_dir = new_run_dir(spark, "chunked_export_runs")
     try:
-        chunks.write_chunks(numbered_export_rows(spark, base_dir, runs_dir), target)
+        chunks.write_chunks(numbered_lines(spark, base_dir, runs_dir), target, fields=export_fields)
     finally:
         delete_path(spark, runs_dir)
 

@@ -106,7 +106,6 @@ FIELD_COUNT = len(OBSERVATION_FIELDS)
 SOURCE_NAMES: list[str] = [source for source, _, _ in OBSERVATION_FIELDS]
 COLUMN_NAMES: list[str] = [name for _, name, _ in OBSERVATION_FIELDS]
 FLOAT_COLUMNS: list[str] = [name for _, name, dtype in OBSERVATION_FIELDS if dtype == FLOAT]
-SOURCE_TO_COLUMN: dict[str, str] = {source: name for source, name, _ in OBSERVATION_FIELDS}
 
 # Field separator of the landed synoptic files and of our chunked export.
 SEPARATOR = ";"
@@ -114,17 +113,19 @@ SEPARATOR = ";"
 HEADER_LINE = SEPARATOR.join(SOURCE_NAMES)
 # Name of the dense row index that the chunked export appends as field 83.
 ROW_INDEX = "row_index"
+# Name of the text column for what a raw line holds after its 82nd field.
+SURPLUS = "surplus_fields"
 
 OBSERVATION_SCHEMA = T.StructType([T.StructField(name, dtype, True) for _, name, dtype in OBSERVATION_FIELDS])
 TEXT_SCHEMA = T.StructType([T.StructField(name, STRING, True) for name in COLUMN_NAMES])
 
 
 def observation_schema(with_row_index: bool = False, as_text: bool = False) -> T.StructType:
-    """Schema of the 82-field record, optionally all text, optionally with the export's row index."""
+    """Schema of the 82-field record, optionally all text, optionally with the export's index and surplus fields."""
     base = TEXT_SCHEMA if as_text else OBSERVATION_SCHEMA
     fields = list(base.fields)
     if with_row_index:
-        fields.append(T.StructField(ROW_INDEX, T.LongType(), True))
+        fields += [T.StructField(ROW_INDEX, T.LongType(), True), T.StructField(SURPLUS, STRING, True)]
     return T.StructType(fields)
 
 

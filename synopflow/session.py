@@ -69,12 +69,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the driver and all tasks run in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    on the SparkContext). When none is set, a private folder is created and
-    registered as the checkpoint folder, which is only suitable for local runs.
+    on the SparkContext). When none is set, a local master gets a private folder,
+    registered as the checkpoint folder; on a cluster, whose machines would not
+    see it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -84,6 +90,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().removeprefix("file:")
+    if not is_local(sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="synopflow-")
     log.warning("spark.checkpoint.dir is not set; using the local folder %s", private)
     sc.setCheckpointDir(private)

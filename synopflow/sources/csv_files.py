@@ -18,6 +18,9 @@ TEXT_PRESERVING = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark skips files that are this much older than the newest one; its default is a week.
+ANY_AGE = "36500d"
+
 
 def read_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True, **options: str) -> DataFrame:
     """A CSV file or folder with column names from the header and every field as a string."""
@@ -38,12 +41,12 @@ def read_observation_files(
 ) -> DataFrame:
     """Landed observation CSV files typed as the 82-field record.
 
-    ``with_row_index`` expects the chunked export's 83rd field. ``recursive``
+    ``with_row_index`` expects the fields that the chunked export adds. ``recursive``
     also reads files in nested folders (such as ``chunk_id=`` folders of an
     export). In streaming mode, files are taken in modification-time order and
-    ``max_files_per_trigger`` bounds a micro-batch; for a landing folder that
-    keeps growing, pass ``cleanSource="archive"`` with ``sourceArchiveDir`` (or
-    ``maxFileAge``) in ``options`` so each trigger lists fewer files.
+    ``max_files_per_trigger`` bounds a micro-batch. No file is skipped for its
+    age. For a landing folder that keeps growing, pass ``cleanSource="archive"``
+    with ``sourceArchiveDir`` in ``options`` so each trigger lists fewer files.
     """
     schema = observation_schema(with_row_index=with_row_index)
     source = spark.readStream if streaming else spark.read
@@ -56,6 +59,8 @@ def read_observation_files(
     )
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if streaming:
+        reader = reader.option("maxFileAge", ANY_AGE)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.options(**options).csv(path)

@@ -23,6 +23,7 @@ from synopflow.schema import (
     FLOAT_COLUMNS,
     SEPARATOR,
     SOURCE_NAMES,
+    SURPLUS,
     observation_schema,
     to_ddl,
 )
@@ -73,12 +74,26 @@ def parse_typed_fields(text: Column) -> Column:
     return F.from_csv(text, TYPED_DDL, CSV_OPTIONS)
 
 
+# The first 82 fields of a line with their separators; the group is what follows them.
+# A quoted field is taken whole, so a separator inside it does not count.
+AFTER_LAST_FIELD = rf'^(?:(?>"(?:[^"]|"")*"(?={SEPARATOR})|[^{SEPARATOR}]*){SEPARATOR}){{{FIELD_COUNT}}}(.*)$'
+
+
+def split_text(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, then the 82 fields of ``text`` as text, then ``surplus_fields``.
+
+    Empty fields are NULL. ``surplus_fields`` is the text after the separator that ends
+    the 82nd field, as written, and NULL where nothing follows.
+    """
+    parsed = rows.select(*keep, "text", parse_text_fields(F.col("text")).alias("r"))
+    after = F.nullif(F.regexp_extract("text", AFTER_LAST_FIELD, 1), F.lit(""))
+    surplus = F.when(F.col("r")[CORRUPT].isNotNull(), after)
+    return parsed.select(*keep, *[F.col("r")[c].alias(c) for c in COLUMN_NAMES], surplus.alias(SURPLUS))
+
+
 def scan_text(lines: DataFrame) -> DataFrame:
-    """Data lines split into the 82 fields, every field as text (empty fields are NULL)."""
-    parsed = data_lines(lines).select(
-        "source_file", "line_number", parse_text_fields(F.col("text")).alias("r")
-    )
-    return parsed.select("source_file", "line_number", *[F.col("r")[c].alias(c) for c in COLUMN_NAMES])
+    """Data lines split into their fields, every field as text (see ``split_text``)."""
+    return split_text(data_lines(lines), ["source_file", "line_number"])
 
 
 def scan_typed(lines: DataFrame) -> DataFrame:
@@ -156,4 +171,5 @@ __all__ = [
     "reason_from_fields",
     "scan_text",
     "scan_typed",
+    "split_text",
 ]

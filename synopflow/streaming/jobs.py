@@ -8,19 +8,14 @@ return a ``RunningAggregate`` handle and leave the query running (on the
 query until it has caught up with the files landed so far and return the
 stored result.
 
-Watermarked daily aggregates drop rows whose day closed before they landed.
-Spark applies to the late-row filter the watermark of the previous
-micro-batch, so the rule "late when the day ended before the newest earlier
-observation minus the delay" holds exactly when files land while the query
-runs (Spark then runs a no-data batch between files, as it does in
-production). Replaying a backlog in back-to-back batches lags that filter by
-one file; ``RunningAggregate.land_and_process`` drives the exact behaviour.
+Watermarked daily aggregates drop rows whose day closed before they landed: a row
+is late when its day ended before the newest observation of earlier micro-batches
+minus the delay, whether files land one at a time or as a backlog. The append jobs
+store the number of late observations beside the result once they have caught up.
 """
 
 from __future__ import annotations
 
-import ast
-import json
 import os
 import time
 from collections.abc import Callable
@@ -30,12 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from synopflow.operators import temperature
+from synopflow.operators import lateness, temperature
 from synopflow.sources import read_observation_files
 from synopflow.streaming import aggregates, runner, sinks
-
-# Trigger for driving a stream as fast as files land (tests and replays).
-IMMEDIATE = {"processingTime": "0 seconds"}
+from synopflow.streaming.storage import list_names
 
 
 @dataclass
@@ -44,6 +37,7 @@ class RunningAggregate:
 
     spark: SparkSession
     query: StreamingQuery
+    landing_dir: str
     checkpoint: str
     result_path: str
     output_mode: str
@@ -59,27 +53,17 @@ class RunningAggregate:
             raise RuntimeError(f"no committed result under {self.result_path}")
         return stored
 
-    def files_committed(self) -> int:
-        """Number of file batches the source has committed so far (file source log offsets)."""
-        offsets = [_log_offset(src.get("endOffset")) + 1 for p in self.query.recentProgress for src in p["sources"]]
-        return max(offsets, default=0)
-
-    def land_and_process(self, land: Callable[[], None], expected_batches: int, timeout_s: float = 600) -> None:
-        """Land files with ``land()``, then wait until ``expected_batches`` file batches are committed."""
-        land()
-        deadline = time.monotonic() + timeout_s
-        while True:
-            self.query.processAllAvailable()
-            if self.files_committed() >= expected_batches:
-                return
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"stream did not reach {expected_batches} file batches")
-            time.sleep(0.05)
-
     def wait_for_rows(self, expected_rows: int, timeout_s: float = 600) -> RunningAggregate:
-        """Wait until committed micro-batches have read ``expected_rows`` input rows, without idling a trigger."""
+        """Wait until committed micro-batches have read ``expected_rows`` input rows, without idling a trigger.
+
+        Call it right after the start: a query only remembers its latest updates, which
+        are added up here as they appear.
+        """
         deadline = time.monotonic() + timeout_s
-        while sum(int(p["numInputRows"]) for p in self.query.recentProgress) < expected_rows:
+        read: dict[int, int] = {}
+        while sum(read.values()) < expected_rows:
+            for update in self.query.recentProgress:
+                read[update["batchId"]] = max(read.get(update["batchId"], 0), int(update["numInputRows"]))
             error = self.query.exception()
             if error is not None:
                 raise error
@@ -88,6 +72,18 @@ class RunningAggregate:
             time.sleep(0.05)
         return self
 
+    def late_observations(self, delay_hours: int = 3) -> DataFrame:
+        """Per landed file with late observations, how many a daily stream drops.
+
+        Applies the watermark's rule to the landed files in the order of their
+        modification times, one file per micro-batch, so it counts observations
+        exactly, however many batches the query has run.
+        """
+        files = read_observation_files(self.spark, self.landing_dir).select(
+            "observed_at_raw", F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("modified_at"))
+        return lateness.late_observation_drops(files, files.select("source_file", "modified_at").distinct(), delay_hours)
+
     def finish(self) -> DataFrame:
         """Process what has landed, stop the query and return the stored result."""
         if self.finite:
@@ -96,22 +92,6 @@ class RunningAggregate:
             runner.run_until_caught_up(self.query)
         return self.result()
 
-    @property
-    def rows_dropped_by_watermark(self) -> int:
-        return runner.rows_dropped_by_watermark(self.query)
-
-
-def _log_offset(offset) -> int:
-    """The file source's log offset from a progress report (-1 when there is none)."""
-    if isinstance(offset, str):
-        try:
-            offset = json.loads(offset)
-        except ValueError:
-            offset = ast.literal_eval(offset)
-    if isinstance(offset, dict) and "logOffset" in offset:
-        return int(offset["logOffset"])
-    return -1
-
 
 def start_aggregate(
     spark: SparkSession,
@@ -153,7 +133,7 @@ def start_aggregate(
         require_checkpoint=require_checkpoint,
     )
     finite = bool(trigger and trigger.get("availableNow"))
-    return RunningAggregate(spark, query, checkpoint, result_path, output_mode, table, finite)
+    return RunningAggregate(spark, query, landing_dir, checkpoint, result_path, output_mode, table, finite)
 
 
 # --- The aggregates, started and left running --------------------------------
@@ -222,9 +202,17 @@ def monthly_mean_stream(spark: SparkSession, landing_dir: str, output_root: str,
     return result.orderBy(F.col("month").asc_nulls_first())
 
 
-def department_range_stream(spark: SparkSession, landing_dir: str, output_root: str, **kw) -> DataFrame:
-    """Per-department range over everything landed so far."""
-    return start_department_range(spark, landing_dir, output_root, **kw).finish()
+def watermarked_stream(start: Callable[..., RunningAggregate], spark: SparkSession, landing_dir: str, output_root: str) -> DataFrame:
+    """``start``'s daily aggregate over everything landed so far, one file per micro-batch.
+
+    Stores the late observations of each file under ``late_observations/`` in a fresh folder
+    for each run, named by the number of batches committed, and returns the aggregate's result.
+    """
+    running = start(spark, landing_dir, output_root, trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1)
+    result = running.finish()
+    batches = max((int(n) for n in list_names(spark, f"{running.checkpoint}/commits") if n.isdigit()), default=-1) + 1
+    running.late_observations().write.mode("ignore").parquet(os.path.join(output_root, "late_observations", f"batches={batches}"))
+    return result
 
 
 def daily_mean_backfill_stream(spark: SparkSession, landing_dir: str, output_root: str, **kw) -> DataFrame:

@@ -1,21 +1,22 @@
 """Starting stream queries with a checkpoint, a trigger and a sink.
 
 Every query gets a checkpoint location, so a restart resumes from the last
-committed micro-batch and no file is counted twice. ``require_checkpoint``
-makes a restart fail loudly when the checkpoint is missing, instead of
-silently starting over from the first file; Spark itself refuses a corrupt
-or incompatible checkpoint.
+committed micro-batch and no file is counted twice. A start is refused
+when a result is already stored but the checkpoint holds no committed batch,
+instead of silently starting over from the first file beside the old result;
+Spark itself refuses a corrupt or incompatible checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from synopflow.streaming import sinks
-from synopflow.streaming.storage import path_exists
+from synopflow.streaming.storage import list_names
 
 # The trigger interval of the running aggregates.
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -28,9 +29,31 @@ class CheckpointMissingError(RuntimeError):
 
 
 def has_progress(df: DataFrame, checkpoint: str) -> bool:
-    return path_exists(df.sparkSession, f"{checkpoint}/offsets") and path_exists(
-        df.sparkSession, f"{checkpoint}/commits"
-    )
+    """Whether the checkpoint holds a committed micro-batch."""
+    return any(name.isdigit() for name in list_names(df.sparkSession, f"{checkpoint}/commits"))
+
+
+def has_result(df: DataFrame, path: str | None) -> bool:
+    """Whether anything but an empty folder is stored at ``path``."""
+    return bool(path and list_names(df.sparkSession, path))
+
+
+# With this set, Spark filters late rows by the watermark of the previous batch. Off, a
+# batch is filtered by all batches before it, also when they follow each other directly;
+# a query with one stateful operator needs nothing else.
+CHAINED_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+@contextmanager
+def _single_operator(df: DataFrame) -> Iterator[None]:
+    """Start a query with chained stateful operators off; the query keeps a copy of the setting."""
+    conf = df.sparkSession.conf
+    before = conf.get(CHAINED_OPERATORS)
+    conf.set(CHAINED_OPERATORS, "false")
+    try:
+        yield
+    finally:
+        conf.set(CHAINED_OPERATORS, before)
 
 
 def start(
@@ -50,7 +73,8 @@ def start(
     ``"parquet"`` (append mode, at ``path``) or a ``foreachBatch`` function
     such as ``sinks.SnapshotTable``.
     """
-    if require_checkpoint and not has_progress(df, checkpoint):
+    stored = path if isinstance(sink, str) else getattr(sink, "path", None)
+    if (require_checkpoint or has_result(df, stored)) and not has_progress(df, checkpoint):
         raise CheckpointMissingError(f"no committed progress under {checkpoint}")
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
@@ -70,7 +94,8 @@ def start(
         writer = sinks.append_table(writer, path)
     else:
         raise ValueError(f"unknown sink {sink!r}")
-    return writer.start()
+    with _single_operator(df):
+        return writer.start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
@@ -94,7 +119,10 @@ def run_available_now(query: StreamingQuery, timeout_seconds: float | None = Non
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Total input rows the query's stateful operators dropped as later than the watermark."""
+    """Partly aggregated rows dropped as late in the updates that the query still remembers.
+
+    For the number of late observations see ``RunningAggregate.late_observations``.
+    """
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:

@@ -14,8 +14,6 @@ metadata log makes each micro-batch's files visible exactly once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +93,3 @@ def append_table(writer, path: str):
 def console(writer, num_rows: int = 20, truncate: bool = True):
     """Configure a stream writer to print each micro-batch's result."""
     return writer.format("console").option("numRows", num_rows).option("truncate", truncate)
-
-
-def sink_dir(root: str, name: str) -> str:
-    return os.path.join(root, name) if "://" not in root else f"{root.rstrip('/')}/{name}"

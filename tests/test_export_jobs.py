@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from glob import glob
 
 import pytest
 from pyspark.sql import Window
@@ -40,7 +41,7 @@ def test_index_slice_matches_brute_force(spark, odd_dir):
 def test_csv_scan_has_every_data_line(spark, sf_mid):
     scanned = exports.csv_scan(spark, sf_mid)
     assert scanned.count() == data_lines(observation_lines(spark, sf_mid)).count()
-    assert len(scanned.columns) == 84
+    assert len(scanned.columns) == 85
     assert scanned.where(F.col("station_id") == "ID OMM station").count() == 0
 
 
@@ -66,13 +67,23 @@ def test_resume_rewrites_only_missing_chunks(spark, odd_dir, scratch_dir):
     rows = exports.numbered_export_rows(spark, odd_dir)
     chunks.write_chunks(rows.where(F.col("row_index") < 1000), target, rows_per_chunk=100)
     first = {r.chunk_id: r for r in chunks.written_chunks(spark, target).collect()}
+    files = {f: os.stat(f).st_mtime_ns for f in glob(os.path.join(target, "chunk_id=*", "*.csv"))}
     chunks.resume_chunks(rows, target, rows_per_chunk=100)
     chunks.resume_chunks(rows, target, rows_per_chunk=100)
     after = chunks.written_chunks(spark, target).orderBy("chunk_id").collect()
     n = rows.count()
     assert [r.chunk_id for r in after] == list(range((n + 99) // 100))
     assert all(r.n_files == 1 for r in after) and sum(r.n_rows for r in after) == n
-    assert set(first) == set(range(10))
+    assert set(first) == set(range(10)) and len(files) == 10
+    assert {f: os.stat(f).st_mtime_ns for f in files if os.path.exists(f)} == files
+
+
+def test_csv_append_adds_a_file_for_each_range(spark, odd_dir, scratch_dir):
+    target = os.path.join(scratch_dir, "feed")
+    n = data_lines(observation_lines(spark, odd_dir)).count()
+    rows = exports.csv_append(spark, odd_dir, target).collect()
+    assert sorted(r.row_index for r in rows) == list(range(min(n, 2000)))
+    assert len(glob(os.path.join(target, "*.csv"))) == 2
 
 
 @pytest.mark.parametrize("bad", [0, -1])
@@ -116,10 +127,10 @@ def test_chunked_export_round_trip(spark, odd_dir, scratch_dir):
     rows = scan_text(observation_lines(spark, odd_dir))
     brute = rows.withColumn(
         ROW_INDEX, (F.row_number().over(Window.orderBy("source_file", "line_number")) - 1).cast("bigint")
-    ).drop("source_file", "line_number")
+    ).select(*written.columns)
     assert written.count() == brute.count()
     assert written.exceptAll(brute).count() == 0 and brute.exceptAll(written).count() == 0
-    assert len(SOURCE_NAMES) + 1 == len(written.columns)
+    assert len(SOURCE_NAMES) + 2 == len(written.columns) and written.where("surplus_fields IS NOT NULL").count() > 0
 
 
 def test_csv_scan_matches_python_csv(spark, odd_dir):
@@ -127,12 +138,13 @@ def test_csv_scan_matches_python_csv(spark, odd_dir):
 
     from synopflow.schema import COLUMN_NAMES
 
-    got = {(r.source_file, r.line_number): tuple(r[c] for c in COLUMN_NAMES)
+    got = {(r.source_file, r.line_number): (*(r[c] for c in COLUMN_NAMES), r.surplus_fields)
            for r in exports.csv_scan(spark, odd_dir).collect()}
     want = {}
     for r in data_lines(observation_lines(spark, odd_dir)).collect():
         fields = next(csv.reader([r.text], delimiter=";"))
-        fields = (fields + [None] * len(COLUMN_NAMES))[: len(COLUMN_NAMES)]
+        surplus = ";".join(fields[len(COLUMN_NAMES):])
+        fields = [*(fields + [None] * len(COLUMN_NAMES))[: len(COLUMN_NAMES)], surplus]
         want[(r.source_file, r.line_number)] = tuple(None if f in ("", None) else f for f in fields)
     assert got.keys() == want.keys()
     different = [k for k in want if got[k] != want[k]]

@@ -120,8 +120,8 @@ def test_restart_counts_no_file_twice(spark, scratch_dir):
     assert got == {"A": (-13.15, 16.85), "B": (-3.15, -3.15)}
 
 
-def test_files_landing_one_at_a_time_drop_rows_of_days_already_closed(spark, scratch_dir):
-    # File 2's 03-01 row lands after file 1 moved the watermark to 03-05 03:00, so it is late.
+def test_a_backlog_of_files_drops_rows_of_days_already_closed(spark, scratch_dir):
+    # File 2's rows of 03-01 come after file 1 moved the watermark to 03-05 03:00, so they are late.
     from synopflow.streaming import jobs
 
     landing = os.path.join(scratch_dir, "landing")
@@ -129,25 +129,49 @@ def test_files_landing_one_at_a_time_drop_rows_of_days_already_closed(spark, scr
     files = [
         [obs("2023-03-01T06:00:00Z", "280")],
         [obs("2023-03-05T06:00:00Z", "290")],
-        [obs("2023-03-01T12:00:00Z", "300"), obs("2023-03-05T08:00:00Z", "292")],
+        [obs("2023-03-01T12:00:00Z", "300"), obs("2023-03-01T13:00:00Z", "301"), obs("2023-03-05T08:00:00Z", "292")],
         [obs("2023-03-07T06:00:00Z", "270")],
     ]
-    running = jobs.start_daily_mean_append(
-        spark, landing, os.path.join(scratch_dir, "stream"), trigger=jobs.IMMEDIATE, max_files_per_trigger=1
-    )
-    try:
-        for i, rows in enumerate(files):
-            running.land_and_process(
-                lambda i=i, rows=rows: write_landed_file(landing, f"f{i}.csv", rows, 1_700_000_000 + i), i + 1
-            )
-    finally:
-        running.query.stop()
-    got = _days(running.result().collect())
+    for i, rows in enumerate(files):
+        write_landed_file(landing, f"f{i}.csv", rows, 1_700_000_000 + i)
+    out = os.path.join(scratch_dir, "stream")
+    got = _days(jobs.watermarked_stream(jobs.start_daily_mean_append, spark, landing, out).collect())
     assert got == {dt.date(2023, 3, 1): 280.0, dt.date(2023, 3, 5): 291.0}
+    late = spark.read.parquet(os.path.join(out, "late_observations")).collect()
+    assert [r.n_late_rows for r in late] == [2]
+
+
+def test_old_files_are_read_after_newer_ones(spark, scratch_dir):
+    from synopflow.streaming import jobs
+
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    run = {"trigger": runner.AVAILABLE_NOW}
+    write_landed_file(landing, "new.csv", [obs("2023-03-09T06:00:00Z", "280", department="A")], 1_700_000_000)
+    jobs.start_department_range(spark, landing, out, **run).finish()
+    write_landed_file(landing, "old.csv", [obs("2023-03-01T06:00:00Z", "270", department="B")], 1_700_000_000 - 8 * 86_400)
+    rows = jobs.start_department_range(spark, landing, out, **run).finish().collect()
+    assert {r.department_name for r in rows} == {"A", "B"}
+
+
+@pytest.mark.parametrize("name", ["start_department_range", "start_daily_mean_append"])
+def test_a_stored_result_without_committed_progress_is_not_restarted(spark, scratch_dir, name):
+    from synopflow.streaming import jobs
+
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    write_late_data(landing)
+    start = getattr(jobs, name)
+    start(spark, landing, out, trigger=runner.AVAILABLE_NOW).finish()
+    os.rename(os.path.join(out, "checkpoint"), os.path.join(out, "lost"))
+    with pytest.raises(runner.CheckpointMissingError):
+        start(spark, landing, out)
+    os.makedirs(os.path.join(out, "checkpoint", "commits"))
+    os.makedirs(os.path.join(out, "checkpoint", "offsets"))
+    with pytest.raises(runner.CheckpointMissingError):
+        start(spark, landing, out)
 
 
 @pytest.mark.parametrize("parse_once", [True, False])
-def test_console_application_starts_its_queries(spark, scratch_dir, capsys, parse_once):
+def test_console_application_starts_its_queries(spark, scratch_dir, parse_once):
     from synopflow.streaming import app
 
     landing = os.path.join(scratch_dir, "landing")
@@ -161,7 +185,8 @@ def test_console_application_starts_its_queries(spark, scratch_dir, capsys, pars
         assert set(handles) == expected
         for query in handles.values():
             query.processAllAvailable()
-            assert query.lastProgress is not None
+            kind = "FileSink" if query is handles.get("typed_records") else "Console"
+            assert kind in query.lastProgress["sink"]["description"]
     finally:
         for query in handles.values():
             query.stop()
