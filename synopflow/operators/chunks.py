@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from synopflow.functions.timestamps import MICROS_PER_DAY
 from synopflow.schema import ROW_INDEX, SEPARATOR
 from synopflow.streaming.storage import path_exists
 
@@ -58,13 +59,11 @@ def chunk_manifest(
     rows_per_chunk: int = ROWS_PER_CHUNK,
     index: str = ROW_INDEX,
     first_last: list[str] | None = None,
-    span: str | None = None,
 ) -> DataFrame:
     """One row per chunk: ``chunk_id``, ``first_index``, ``last_index``, ``n_rows``.
 
     ``first_last`` columns are reported for the chunk's first and last row as
-    ``first_<col>`` and ``last_<col>``; ``span`` reports the smallest and
-    largest non-NULL value of that column as ``first_<span>``/``last_<span>``.
+    ``first_<col>`` and ``last_<col>``.
     """
     chunked = with_chunk_id(indexed, rows_per_chunk, index)
     aggs = [
@@ -75,12 +74,41 @@ def chunk_manifest(
     for col in first_last or []:
         aggs.append(F.min_by(col, index).alias(f"first_{col}"))
         aggs.append(F.max_by(col, index).alias(f"last_{col}"))
-    if span:
-        aggs.append(F.min(span).alias(f"first_{span}"))
-        aggs.append(F.max(span).alias(f"last_{span}"))
     return chunked.groupBy(CHUNK_ID).agg(*aggs)
 
 
+# Chunks listed by one task at most when a single value fills many of them.
+CHUNKS_PER_BLOCK = 10_000
+
+
+def chunk_manifest_by_value(rows: DataFrame, value: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """The manifest of ``rows`` numbered by the TIMESTAMP column ``value`` (NULL last), without numbering them.
+
+    Rows are counted per distinct value before anything is ordered. Running totals are
+    taken within each day and over the days, and each value is spread over the chunks
+    it covers, so no task orders all values.
+    """
+    n = check_rows_per_chunk(rows_per_chunk)
+    counts = rows.groupBy(value).agg(F.count("*").alias("n")).withColumn(
+        "day", F.floor(F.unix_micros(value) / F.lit(MICROS_PER_DAY)))
+    within = counts.withColumn("end", F.sum("n").over(Window.partitionBy("day").orderBy(value)))
+    days = counts.groupBy("day").agg(F.sum("n").alias("total"))
+    before = days.select(F.col("day").alias("of_day"), (
+        F.sum("total").over(Window.orderBy(F.col("day").asc_nulls_last())) - F.col("total")).alias("before"))
+    placed = within.join(before, F.col("day").eqNullSafe(F.col("of_day"))).select(
+        value, (F.col("before") + F.col("end") - F.col("n")).alias("first"), (F.col("before") + F.col("end") - 1).alias("last"))
+    first_chunk, last_chunk = (F.floor(F.col(c) / F.lit(n)) for c in ("first", "last"))
+    blocks = placed.select(value, "first", "last", F.explode(F.sequence(first_chunk, last_chunk, F.lit(CHUNKS_PER_BLOCK))).alias("block"))
+    covered = blocks.select(value, "first", "last", F.explode(F.sequence(
+        F.col("block"), F.least(F.col("block") + F.lit(CHUNKS_PER_BLOCK - 1), last_chunk))).alias(CHUNK_ID))
+    parts = covered.select(
+        CHUNK_ID, value, F.greatest("first", F.col(CHUNK_ID) * n).alias("first"), F.least("last", F.col(CHUNK_ID) * n + (n - 1)).alias("last"))
+    return parts.groupBy(CHUNK_ID).agg(
+        F.min("first").alias("first_index"), F.max("last").alias("last_index"),
+        F.sum(F.col("last") - F.col("first") + 1).alias("n_rows"),
+        F.min(value).alias(f"first_{value}"), F.max(value).alias(f"last_{value}"))
+
+
 def write_chunks(
     indexed: DataFrame,
     output_dir: str,

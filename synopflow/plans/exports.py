@@ -165,11 +165,7 @@ def chunk_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def chunk_manifest_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observation records numbered in time order (unparsed times last) and cut into 1,000-row chunks."""
     timed = with_observed_at(observation_records(spark, base_dir).select("observed_at_raw")).select("observed_at")
-    indexed = ordering.dense_index(timed, [F.col("observed_at").asc_nulls_last()], unique=False, name=ROW_INDEX)
-    manifest = chunks.chunk_manifest(indexed, span="observed_at")
-    return manifest.select(
-        "chunk_id", "first_index", "last_index", "n_rows", "first_observed_at", "last_observed_at"
-    )
+    return chunks.chunk_manifest_by_value(timed, "observed_at")
 
 
 def observation_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 
 import duckdb
 
-TABLES = ("observation_records", "observation_lines", "landing_files", "station_registry")
+TABLES = ("observation_records", "observation_lines", "landing_files", "station_registry", "station_sheets")
 
 
 def duckdb_result(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
