@@ -72,17 +72,17 @@ class RunningAggregate:
             time.sleep(0.05)
         return self
 
-    def late_observations(self, delay_hours: int = 3) -> DataFrame:
-        """Per landed file with late observations, how many a daily stream drops.
+    def late_days(self, delay_hours: int = 3) -> DataFrame:
+        """Per day with late observations, how many a daily stream drops and what they would change.
 
         Applies the watermark's rule to the landed files in the order of their
         modification times, one file per micro-batch, so it counts observations
         exactly, however many batches the query has run.
         """
         files = read_observation_files(self.spark, self.landing_dir).select(
-            "observed_at_raw", F.col("_metadata.file_path").alias("source_file"),
+            "observed_at_raw", "temperature_k", F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("modified_at"))
-        return lateness.late_observation_drops(files, files.select("source_file", "modified_at").distinct(), delay_hours)
+        return lateness.late_day_corrections(files, files.select("source_file", "modified_at").distinct(), delay_hours)
 
     def finish(self) -> DataFrame:
         """Process what has landed, stop the query and return the stored result."""
@@ -205,13 +205,14 @@ def monthly_mean_stream(spark: SparkSession, landing_dir: str, output_root: str,
 def watermarked_stream(start: Callable[..., RunningAggregate], spark: SparkSession, landing_dir: str, output_root: str) -> DataFrame:
     """``start``'s daily aggregate over everything landed so far, one file per micro-batch.
 
-    Stores the late observations of each file under ``late_observations/`` in a fresh folder
-    for each run, named by the number of batches committed, and returns the aggregate's result.
+    Stores the days with late observations beside the result, under ``late_days/`` in a folder
+    named by the number of batches committed, so a restart that reads nothing new adds nothing.
+    Returns the aggregate's result.
     """
     running = start(spark, landing_dir, output_root, trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1)
     result = running.finish()
     batches = max((int(n) for n in list_names(spark, f"{running.checkpoint}/commits") if n.isdigit()), default=-1) + 1
-    running.late_observations().write.mode("ignore").parquet(os.path.join(output_root, "late_observations", f"batches={batches}"))
+    running.late_days().write.mode("ignore").parquet(os.path.join(output_root, "late_days", f"batches={batches}"))
     return result
 
 
