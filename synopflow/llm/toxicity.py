@@ -30,7 +30,7 @@ _BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 9
 # An entry must be this much likelier in toxic texts, in log odds and in standard errors.
-MIN_LOG_ODDS, MIN_SCORE, MIN_TOXIC_TEXTS = 1.5, 3.5, 4
+MIN_LOG_ODDS, MIN_SCORE, MIN_TOXIC_TEXTS = 1.5, 3.5, 3
 MOSTLY = 0.8
 MAX_ENTRIES = 20_000
 # Labelled documents that training reads at most, chosen by a hash of their ids.
