@@ -63,18 +63,20 @@ def chunk_manifest(
     """One row per chunk: ``chunk_id``, ``first_index``, ``last_index``, ``n_rows``.
 
     ``first_last`` columns are reported for the chunk's first and last row as
-    ``first_<col>`` and ``last_<col>``.
+    ``first_<col>`` and ``last_<col>``. The index is dense, so a chunk's first and last
+    rows tell its size, and only they are grouped.
     """
-    chunked = with_chunk_id(indexed, rows_per_chunk, index)
-    aggs = [
-        F.min(index).alias("first_index"),
-        F.max(index).alias("last_index"),
-        F.count(F.lit(1)).alias("n_rows"),
-    ]
-    for col in first_last or []:
-        aggs.append(F.min_by(col, index).alias(f"first_{col}"))
-        aggs.append(F.max_by(col, index).alias(f"last_{col}"))
-    return chunked.groupBy(CHUNK_ID).agg(*aggs)
+    n = check_rows_per_chunk(rows_per_chunk)
+    place = F.col(index) % F.lit(n)
+    last = indexed.agg(F.max(index)).scalar()
+    edges = with_chunk_id(indexed, n, index).where((place == 0) | (place == n - 1) | (F.col(index) == last))
+    columns = [index, *(first_last or [])]
+    manifest = edges.groupBy(CHUNK_ID).agg(
+        F.min(F.struct(*columns)).alias("first"), F.max(F.struct(*columns)).alias("last"))
+    size = F.col(f"last.{index}") - F.col(f"first.{index}") + 1
+    ends = [F.col(f"{end}.{c}").alias(f"{end}_{c}") for c in first_last or [] for end in ("first", "last")]
+    return manifest.select(
+        CHUNK_ID, F.col(f"first.{index}").alias("first_index"), F.col(f"last.{index}").alias("last_index"), size.alias("n_rows"), *ends)
 
 
 # Chunks listed by one task at most when a single value fills many of them.

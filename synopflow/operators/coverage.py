@@ -108,27 +108,23 @@ def repeated_rows(records: DataFrame, files: DataFrame) -> DataFrame:
     Rows are equal when all 82 fields are equal (NULLs equal, NaNs equal).
     Copies are first counted per (content, file), which collapses repeats
     map-side however many there are. Files are numbered in landing order
-    (``modified_at``, then name); per content, the copies are then gathered
-    (one entry per file holding it, so bounded by the number of files) with
-    the earliest file's number, using hash aggregation only.
+    (``modified_at``, then name). The first file of each content counts its copies as
+    new; what else a file holds was delivered before. Files missing from the
+    listing have no landing order and no redelivered rows.
     """
     content = list(COLUMN_NAMES)
     per_file = records.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("n"))
     ranks = dense_index(files.select("source_file", "modified_at"), ["modified_at", "source_file"], unique=True,
                         name="arrival").select("source_file", "arrival")
     ranked = per_file.join(ranks, on="source_file", how="left")
-    per_content = ranked.groupBy(*content).agg(
-        F.min("arrival").alias("first_arrival"),
-        F.collect_list(F.struct("arrival", "source_file", "n")).alias("copies"),
-    )
-    copies = per_content.select("first_arrival", F.explode("copies").alias("c"))
-    return copies.groupBy(F.col("c.source_file").alias("source_file")).agg(
-        F.sum("c.n").cast("bigint").alias("n_rows"),
-        F.sum(F.col("c.n") - 1).cast("bigint").alias("n_repeated_in_file"),
-        F.sum(F.when(F.col("c.arrival") != F.col("first_arrival"), F.col("c.n")).otherwise(0))
-        .cast("bigint")
-        .alias("n_redelivered"),
-    )
+    totals = per_file.groupBy("source_file").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.sum(F.col("n") - 1).cast("bigint").alias("n_repeated_in_file"))
+    first = ranked.where(F.col("arrival").isNotNull()).groupBy(*content).agg(
+        F.min("arrival").alias("arrival"), F.min_by("n", "arrival").alias("n"))
+    new = first.groupBy("arrival").agg(F.sum("n").alias("n_new"))
+    listed = totals.join(ranks, "source_file", "left").join(new, "arrival", "left")
+    redelivered = F.when(F.col("arrival").isNotNull(), F.col("n_rows") - F.coalesce("n_new", F.lit(0))).otherwise(0)
+    return listed.select("source_file", "n_rows", "n_repeated_in_file", redelivered.cast("bigint").alias("n_redelivered"))
 
 
 # Collation under which two department names are spellings of the same name:
@@ -171,24 +167,19 @@ def synoptic_slot_gaps(records: DataFrame) -> DataFrame:
     an instant reports its slot (repeats and other offsets of the same instant
     count once). Every day between a station's first and last timed
     observation appears, days without any report included, so a silent day
-    shows ``n_missing_slots`` = 8. The day grid is one row per station and day
-    of its own span, built from the data.
+    shows ``n_missing_slots`` = 8. Records are reduced to one row per station and day
+    in a single scan; each then also stands for the silent days up to the next one.
     """
     timed = with_observed_at(records.select("station_id", "observed_at_raw")).where(F.col("observed_at").isNotNull())
-    on_slot = F.unix_micros("observed_at") % F.lit(SLOT_HOURS * 3_600_000_000) == 0
-    slots = (
-        timed.where(on_slot)
-        .groupBy("station_id", "day")
-        .agg(F.count_distinct("observed_at").alias("n_reported_slots"))
-    )
-    spans = timed.groupBy("station_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    days = spans.select("station_id", F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    grid = days.join(slots, on=[days["station_id"].eqNullSafe(slots["station_id"]), days["day"] == slots["day"]],
-                     how="left")
-    reported = F.coalesce(slots["n_reported_slots"], F.lit(0)).cast("bigint")
+    micros = F.unix_micros("observed_at")
+    slot_micros = SLOT_HOURS * 3_600_000_000
+    slot = F.pmod(F.floor(micros / F.lit(slot_micros)), F.lit(SLOTS_PER_DAY)).cast("int")
+    # One bit for each slot reported.
+    bit = F.when(micros % F.lit(slot_micros) == 0, F.call_function("shiftleft", F.lit(1), slot)).otherwise(0)
+    days = timed.groupBy("station_id", "day").agg(F.bit_count(F.bit_or(bit)).alias("n_slots"))
+    next_day = F.lead("day").over(Window.partitionBy("station_id").orderBy("day"))
+    spans = days.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
+    grid = spans.select("station_id", F.posexplode(F.sequence("day", "until")).alias("silent", "day"), "n_slots")
+    reported = F.when(F.col("silent") == 0, F.col("n_slots")).otherwise(0).cast("bigint")
     return grid.select(
-        days["station_id"],
-        days["day"],
-        reported.alias("n_reported_slots"),
-        (F.lit(SLOTS_PER_DAY) - reported).cast("bigint").alias("n_missing_slots"),
-    )
+        "station_id", "day", reported.alias("n_reported_slots"), (F.lit(SLOTS_PER_DAY) - reported).cast("bigint").alias("n_missing_slots"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synopflow.operators import climate
+from synopflow.operators import climate, estimates
 from synopflow.plans.observations import TIMED_RECORDS_SQL
 from synopflow.sources import observation_records
 from synopflow.sources.tables import read_table, station_registry
@@ -59,6 +59,33 @@ SELECT *, first_value(spelling) OVER (PARTITION BY area_kind, official_name ORDE
 FROM counted QUALIFY count(*) OVER (PARTITION BY area_kind, official_name) > 1
 """
 
+FILL_MISSING_TEMPERATURES_SQL = TIMED_RECORDS_SQL + """
+, readings AS (
+  SELECT t.station_id, t.observed_at, any_value(r.latitude::DOUBLE) AS lat, any_value(r.longitude::DOUBLE) AS lon,
+         avg(CAST(t.temperature_c AS DOUBLE)) FILTER (WHERE NOT isnan(t.temperature_c)) AS reading
+  FROM timed AS t JOIN station_registry AS r USING (station_id) WHERE t.observed_at IS NOT NULL GROUP BY 1, 2
+), pairs AS (
+  SELECT m.station_id, m.observed_at, d.station_id AS donor, d.reading,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(d.lat - m.lat) / 2), 2)
+           + cos(radians(m.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - m.lon) / 2), 2)))) AS km
+  FROM readings AS m JOIN readings AS d USING (observed_at) WHERE m.reading IS NULL AND d.reading IS NOT NULL
+), nearest AS (
+  SELECT * FROM pairs WHERE km <= 200 QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY km, donor) = 1
+)
+SELECT m.station_id, m.observed_at, n.donor AS donor_station_id, n.km AS distance_km, n.reading AS estimated_temperature_c
+FROM readings AS m LEFT JOIN nearest AS n USING (station_id, observed_at) WHERE m.reading IS NULL
+"""
+
+
+def fill_missing_temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An estimate for every station and time without a temperature, from the nearest station that has one."""
+    return estimates.missing_temperatures(observation_records(spark, base_dir), station_registry(spark, base_dir))
+
+
+def station_temperature_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-ahead forecasts of each station's mean temperature beside what was then measured."""
+    return estimates.temperature_forecast(observation_records(spark, base_dir), station_registry(spark, base_dir))
+
 
 def station_monthly_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rainfall per station and month, no period counted twice, with the share of the month measured."""

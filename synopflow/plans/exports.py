@@ -14,12 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synopflow.operators import chunks, ordering, quarantine
+from synopflow.operators import archive, chunks, ordering, quarantine
 from synopflow.operators.enrich import with_observed_at
 from synopflow.plans.observations import OBSERVED_AT_SQL, TIMED_RECORDS_SQL
 from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS, ROW_INDEX, SEPARATOR, SOURCE_NAMES, SURPLUS
 from synopflow.session import new_run_dir
-from synopflow.sources import data_lines, observation_lines, observation_records, read_csv, scan_text, scan_typed
+from synopflow.sources import (
+    data_lines, observation_lines, observation_records, read_csv, scan_text, scan_typed, station_registry,
+)
 from synopflow.sources.lines import split_text
 from synopflow.streaming import jobs
 from synopflow.streaming.storage import delete_path
@@ -82,6 +84,25 @@ MALFORMED_LINE_QUARANTINE_SQL = DATA_LINES_SQL + r"""
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
 
+OBSERVATION_ARCHIVE_SQL = MALFORMED_LINE_QUARANTINE_SQL.replace("SELECT * FROM judged WHERE reason IS NOT NULL", """
+, copies AS (
+  SELECT d.text, arg_min(d.source_file, (d.source_file, d.line_number)) AS source_file,
+         arg_min(d.line_number, (d.source_file, d.line_number)) AS line_number, count(*) AS n_lines
+  FROM data_lines AS d JOIN judged AS j USING (source_file, line_number) WHERE j.reason IS NULL GROUP BY 1
+), fields AS (
+  SELECT source_file, line_number, n_lines, nullif(split_part(text, ';', 1), '') AS written_id,
+         split_part(text, ';', 2) AS observed_at_raw, TRY_CAST(split_part(text, ';', 8) AS FLOAT) AS temperature_k
+  FROM copies
+), matched AS (
+  SELECT *, CASE WHEN written_id NOT IN (SELECT station_id FROM station_registry) AND length(written_id) < 5
+                  AND lpad(written_id, 5, '0') IN (SELECT station_id FROM station_registry)
+                 THEN lpad(written_id, 5, '0') ELSE written_id END AS station_id,
+         """ + OBSERVED_AT_SQL + """ AS observed_at FROM fields
+)
+SELECT source_file, line_number, n_lines, station_id, observed_at, CAST(year(observed_at) AS INTEGER) AS year,
+       CAST(month(observed_at) AS INTEGER) AS month, temperature_k, r.department_name, r.region_name
+FROM matched LEFT JOIN station_registry AS r USING (station_id)""")
+
 CHUNK_MANIFEST_BY_TIME_SQL = TIMED_RECORDS_SQL + """
 , numbered AS (
   SELECT observed_at, row_number() OVER (ORDER BY observed_at NULLS LAST) - 1 AS row_index FROM timed
@@ -224,6 +245,19 @@ def malformed_line_quarantine(spark: SparkSession, base_dir: str, output_dir: st
     return quarantine.read_quarantine(spark, paths["table"])
 
 
+def observation_archive(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One clean, typed archive of the raw exports by month, each record once and matched to its station.
+
+    Writes ``records/`` and ``malformed/`` under ``output_dir`` (a fresh folder by default)
+    and returns the main columns of the records as read back.
+    """
+    target = output_dir or new_run_dir(spark, "observation_archive")
+    stored = archive.write_archive(observation_lines(spark, base_dir), station_registry(spark, base_dir), target)
+    return stored.select(
+        "source_file", "line_number", "n_lines", "station_id", "observed_at", "year", "month", "temperature_k",
+        F.col("registered_department").alias("department_name"), F.col("registered_region").alias("region_name"))
+
+
 def chunked_export(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the raw export rows in file order and write them as 1,000-row CSV files.
 

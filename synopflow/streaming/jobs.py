@@ -105,12 +105,14 @@ def start_aggregate(
     max_files_per_trigger: int | None = None,
     with_row_index: bool = False,
     require_checkpoint: bool = False,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
 ) -> RunningAggregate:
     """Start ``aggregate`` over the landing folder's file stream and return its handle.
 
     Complete mode stores each micro-batch's whole result as a snapshot;
     update mode merges the changed rows into the stored table by ``keys``;
-    append mode writes emitted rows through Spark's exactly-once file sink.
+    append mode writes emitted rows through Spark's exactly-once file sink. With
+    ``merge``, update mode keeps what it makes of the stored table and each micro-batch.
     """
     checkpoint = os.path.join(output_root, "checkpoint")
     result_path = os.path.join(output_root, "result")
@@ -121,7 +123,7 @@ def start_aggregate(
     if output_mode == "append":
         sink, path = "parquet", result_path
     else:
-        table = sinks.SnapshotTable(result_path, keys=keys if output_mode == "update" else None)
+        table = sinks.SnapshotTable(result_path, keys=keys if output_mode == "update" else None, merge=merge)
         sink, path = table, None
     query = runner.start(
         aggregate(stream),
@@ -193,6 +195,16 @@ def start_department_daily_mean_append(spark, landing_dir, output_root, **kw) ->
     return start_aggregate(spark, landing_dir, output_root, department_daily_mean_windows, output_mode="append", **kw)
 
 
+def start_latest_observations(spark, landing_dir, output_root, **kw) -> RunningAggregate:
+    """Stored board of every station's latest observation, merged after each micro-batch.
+
+    The stored rows hold sums; ``aggregates.board_with_stations`` turns them into the board.
+    """
+    return start_aggregate(
+        spark, landing_dir, output_root, aggregates.board_rows, output_mode="update", merge=aggregates.merge_board, **kw
+    )
+
+
 # --- Run until caught up with what has landed ---------------------------------
 
 
@@ -216,6 +228,12 @@ def watermarked_stream(start: Callable[..., RunningAggregate], spark: SparkSessi
     return result
 
 
+def latest_observations_stream(spark: SparkSession, landing_dir: str, output_root: str, registry: DataFrame, **kw) -> DataFrame:
+    """The board of latest observations over everything landed so far, with the registry's station details."""
+    kw.setdefault("trigger", runner.AVAILABLE_NOW)
+    return aggregates.board_with_stations(start_latest_observations(spark, landing_dir, output_root, **kw).finish(), registry)
+
+
 def daily_mean_backfill_stream(spark: SparkSession, landing_dir: str, output_root: str, **kw) -> DataFrame:
     """The daily append stream started on a landed backlog, read as one micro-batch.
 

@@ -4,7 +4,8 @@
 micro-batch produces one committed version of the whole table under
 ``version=<batch id>``: in complete mode the batch is the table; with ``keys``
 (update mode) the batch's rows replace the previous version's rows with the
-same key (NULL keys match each other). A replayed batch finds its version
+same key (NULL keys match each other); with ``merge`` the caller says how the
+previous version and the batch make the next. A replayed batch finds its version
 already committed and does nothing, so replays never change the table, and
 no key ever has two rows. Readers take the newest committed version.
 
@@ -14,6 +15,8 @@ metadata log makes each micro-batch's files visible exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +47,21 @@ class SnapshotTable:
     """``foreachBatch`` sink storing the current result of a running aggregate.
 
     ``keys`` turns on merging (for update mode): rows of a batch replace the
-    stored rows with equal keys, other stored rows are kept. ``retain`` bounds
-    how many versions written by this sink are kept on storage.
+    stored rows with equal keys, other stored rows are kept. ``merge`` takes the
+    previous version (None at first) and a batch and returns the next version.
+    ``retain`` bounds how many versions written by this sink are kept on storage.
     """
 
-    def __init__(self, path: str, keys: list[str] | None = None, retain: int = 3):
+    def __init__(
+        self,
+        path: str,
+        keys: list[str] | None = None,
+        retain: int = 3,
+        merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+    ):
         self.path = path
         self.keys = list(keys) if keys else None
+        self.merge = merge
         self.retain = max(1, retain)
         self._written: list[int] = []
 
@@ -62,8 +73,10 @@ class SnapshotTable:
         target = self.version_path(batch_id)
         if path_exists(spark, f"{target}/{COMMIT_MARKER}"):
             return
-        previous = read_snapshot(spark, self.path, before=batch_id) if self.keys else None
-        if previous is None:
+        previous = read_snapshot(spark, self.path, before=batch_id) if self.keys or self.merge else None
+        if self.merge:
+            self.merge(previous, batch).write.mode("overwrite").parquet(target)
+        elif previous is None:
             batch.write.mode("overwrite").parquet(target)
         else:
             # The batch is read up to three times (emptiness, changed keys, rows); keep it once.

@@ -149,3 +149,25 @@ def test_csv_scan_matches_python_csv(spark, odd_dir):
     assert got.keys() == want.keys()
     different = [k for k in want if got[k] != want[k]]
     assert not different, [(k, got[k], want[k]) for k in different[:2]]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_archive_holds_each_record_once(spark, request, scratch_dir, which):
+    base_dir = request.getfixturevalue(which)
+    target = os.path.join(scratch_dir, "archive")
+    found = exports.observation_archive(spark, base_dir, target)
+    assert_same_rows(found, duckdb_result(base_dir, exports.OBSERVATION_ARCHIVE_SQL))
+    malformed = spark.read.parquet(os.path.join(target, "malformed"))
+    lines = found.agg(F.sum("n_lines")).first()[0] + malformed.count()
+    assert lines == data_lines(observation_lines(spark, base_dir)).count()
+    assert malformed.where("reason IS NULL").count() == 0
+
+
+def test_short_station_ids_take_zeros_only_where_needed(spark):
+    from synopflow.operators.archive import with_registered_station
+
+    registry = spark.createDataFrame(
+        [("07005", "A", "R"), ("07", "B", "R"), ("00007", "C", "R")], "station_id string, department_name string, region_name string")
+    ids = spark.createDataFrame([("7005",), ("07",), ("7",), ("123456",), (None,)], "station_id string")
+    found = {(r.station_id, r.registered_department) for r in with_registered_station(ids, registry).collect()}
+    assert found == {("07005", "A"), ("07", "B"), ("00007", "C"), ("123456", None), (None, None)}

@@ -222,3 +222,19 @@ def test_append_stream_restart_neither_repeats_nor_loses_a_day(spark, scratch_di
     rows = spark.read.parquet(os.path.join(out, "result")).collect()
     assert sorted((r.day, r.avg_temperature_k) for r in rows) == [(dt.date(2023, 3, 1), 283.0),
                                                                  (dt.date(2023, 3, 2), 285.0)]
+
+
+def test_latest_board_is_the_same_in_any_order_and_after_a_replay(spark, scratch_dir):
+    schema = "station_id string, observed_at_raw string, temperature_c float, wind_speed_10min float"
+    rows = [("A", "2024-01-01T06:00:00Z", 1.0, 2.0), ("A", "2024-01-01T07:00:00+01:00", 3.0, float("nan")),
+            ("A", "2024-01-01T03:00:00Z", 9.0, 9.0), ("B", "2024-01-01T05:59:00Z", None, None), ("C", "no time", 1.0, 1.0),
+            ("unknown", "2024-02-01T00:00:00Z", 1.0, 1.0)]
+    registry = spark.createDataFrame([(s, s, "D") for s in "ABC"], "station_id string, station_name string, department_name string")
+    for k, order in enumerate((rows, rows[::-1])):
+        table = sinks.SnapshotTable(os.path.join(scratch_dir, str(k)), merge=aggregates.merge_board)
+        for batch, row in enumerate(order):
+            for _ in range(2):
+                table(aggregates.board_rows(spark.createDataFrame([row], schema)), batch)
+        board = aggregates.board_with_stations(table.read(spark), registry)
+        found = sorted((r.station_id, r.temperature_c, r.wind_speed, r.seconds_behind) for r in board.collect())
+        assert found == [("A", 2.0, 2.0, 0), ("B", None, None, 60)]
