@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-# Benchmark text whose patterns one broadcast holds; larger benchmarks take more of them.
-BLOCK_BYTES = 8_000_000
+OVERLAP = "n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+# Benchmark text whose patterns one task holds; a larger benchmark is searched for in more passes.
+BLOCK_BYTES = 2_000_000
 # ASCII digits, lower-case letters and all bytes of other characters make words.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -76,14 +79,43 @@ def searches(items: list[tuple[str, list[bytes]]], window_words: int) -> list[Wo
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    rows, size = [], 0
+    rows, size, any_whole = [], 0, False
     for item, text in benchmark.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
         rows.append(("null" if item is None else item, words_of(text)))
         size += len(text or "")
         if size >= limit:
             yield rows
-            rows, size = [], 0
-    yield rows
+            rows, size, any_whole = [], 0, True
+    if rows or not any_whole:
+        yield rows
+
+
+def occurrences(words: list[bytes], block: list[WordSearch]) -> tuple[np.ndarray, list[str]]:
+    """Positions of the words inside any occurrence of a pattern, and the items found."""
+    hit, items = np.zeros(len(words), bool), set()
+    for search in block:
+        for start, found in search.find(words):
+            hit[start:start + search.length] = True
+            items |= found
+    return np.flatnonzero(hit), sorted(items)
+
+
+def _occurrence_column(block: Broadcast, text_col: str) -> Column:
+    @F.pandas_udf("hits array<int>, items array<string>")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([occurrences(words_of(text), block.value) for text in texts], columns=["hits", "items"])
+
+    return found(F.col(text_col))
+
+
+def _summaries(texts: Iterable[tuple[list[bytes], list[tuple[np.ndarray, list[str]]]]]) -> pd.DataFrame:
+    """What each text, given as its words and the findings of every block, shares with the benchmark."""
+    results = []
+    for words, findings in texts:
+        n_hit = len(np.unique(np.concatenate([hits for hits, _ in findings]))) if findings else 0
+        items = sorted({item for _, found in findings for item in found})
+        results.append((len(words), n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), n_hit > 0))
+    return pd.DataFrame(results, columns=["n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
 
 def benchmark_overlap(
@@ -103,28 +135,34 @@ def benchmark_overlap(
     ``window_words`` words of an item; an item of fewer words is one run), ``n_items``,
     ``items_sha256`` (digest of the items' ids, sorted as strings and joined by commas)
     and ``contaminated``. Null and empty texts have no words; items without words are
-    never found; an item's null id is written ``null``. The benchmark is searched for
-    block by block, so only ``block_bytes`` of its text are in memory at once; a document's
-    words are read once whatever the number of blocks.
+    never found; an item's null id is written ``null``. A task holds the patterns of
+    ``block_bytes`` of benchmark text at most. A larger benchmark is searched for in
+    blocks, one pass over the texts for each, and what the passes find is joined by text.
     """
     spark = docs.sparkSession
     shared = [spark.sparkContext.broadcast(searches(rows, window_words))
               for rows in _blocks(benchmark, item_col, item_text_col, block_bytes)]
-
-    @F.pandas_udf("n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
-    def overlap(texts: pd.Series) -> pd.DataFrame:
-        results = []
-        for text in texts:
-            words = words_of(text)
-            hit, items = np.zeros(len(words), bool), set()
-            for block in shared:
-                for search in block.value:
-                    for start, found in search.find(words):
-                        hit[start:start + search.length] = True
-                        items |= found
-            n_hit = int(hit.sum())
-            digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
-            results.append((len(words), n_hit, len(items), digest, n_hit > 0))
-        return pd.DataFrame(results, columns=["n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
-
-    return docs.withColumn(name, overlap(F.col(text_col)))
+    if len(shared) == 1:
+
+        @F.pandas_udf(OVERLAP)
+        def overlap(texts: pd.Series) -> pd.DataFrame:
+            return _summaries((words, [occurrences(words, shared[0].value)]) for words in map(words_of, texts))
+
+        return docs.withColumn(name, overlap(F.col(text_col)))
+
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    passes = [docs.select(digest.alias("digest"), F.lit(k).alias("block"), _occurrence_column(block, text_col).alias("found"))
+              for k, block in enumerate(shared)]
+    found = reduce(DataFrame.unionAll, passes).where(F.size("found.items") > 0)
+    # Equal texts hold the same passages, so one finding for each text and block is enough.
+    by_text = found.groupBy("digest", "block").agg(F.first("found").alias("found")).groupBy("digest").agg(
+        F.collect_list("found").alias("found"))
+
+    @F.pandas_udf(OVERLAP)
+    def joined(texts: pd.Series, findings: pd.Series) -> pd.DataFrame:
+        return _summaries(
+            (words_of(text), [(f["hits"], f["items"]) for f in (found if found is not None else [])])
+            for text, found in zip(texts, findings))
+
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(by_text, "digest", "left")
+    return rows.select("row.*", joined(F.col(f"row.`{text_col}`"), F.col("found")).alias(name))
