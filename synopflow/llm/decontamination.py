@@ -14,7 +14,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -90,30 +89,31 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> I
         yield rows
 
 
-def occurrences(words: list[bytes], block: list[WordSearch]) -> tuple[np.ndarray, list[str]]:
+def occurrences(words: list[bytes], block: list[WordSearch]) -> tuple[set[int], set[str]]:
     """Positions of the words inside any occurrence of a pattern, and the items found."""
-    hit, items = np.zeros(len(words), bool), set()
+    hits, items = set(), set()
     for search in block:
         for start, found in search.find(words):
-            hit[start:start + search.length] = True
+            hits.update(range(start, start + search.length))
             items |= found
-    return np.flatnonzero(hit), sorted(items)
+    return hits, items
 
 
 def _occurrence_column(block: Broadcast, text_col: str) -> Column:
     @F.pandas_udf("hits array<int>, items array<string>")
     def found(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([occurrences(words_of(text), block.value) for text in texts], columns=["hits", "items"])
+        findings = (occurrences(words_of(text), block.value) for text in texts)
+        return pd.DataFrame([(list(hits), list(items)) for hits, items in findings], columns=["hits", "items"])
 
     return found(F.col(text_col))
 
 
-def _summaries(texts: Iterable[tuple[list[bytes], list[tuple[np.ndarray, list[str]]]]]) -> pd.DataFrame:
+def _summaries(texts: Iterable[tuple[list[bytes], list[tuple[Iterable[int], Iterable[str]]]]]) -> pd.DataFrame:
     """What each text, given as its words and the findings of every block, shares with the benchmark."""
     results = []
     for words, findings in texts:
-        n_hit = len(np.unique(np.concatenate([hits for hits, _ in findings]))) if findings else 0
-        items = sorted({item for _, found in findings for item in found})
+        n_hit = len(set().union(*(hits for hits, _ in findings)))
+        items = sorted(set().union(*(found for _, found in findings)))
         results.append((len(words), n_hit, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), n_hit > 0))
     return pd.DataFrame(results, columns=["n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
 
