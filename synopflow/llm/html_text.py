@@ -24,17 +24,19 @@ STOP_WORDS = frozenset(
 # Elements whose content is not text.
 HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|button|head|object|canvas|math"
 # Elements that are never part of the main text, and words that mark others as such in class, id or role.
-OTHER_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
+OTHER_ELEMENTS = frozenset("nav footer aside menu dialog".split())
 OTHER_MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer header masthead menu nav navbar navigation newsletter notice popup promo promotion related reply "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN_ELEMENTS = frozenset("article main".split())
-CONTAINERS = frozenset("div section header fieldset figure ul ol dl table".split()) | OTHER_ELEMENTS | MAIN_ELEMENTS
+CONTAINERS = frozenset("div section header form fieldset figure ul ol dl table".split()) | OTHER_ELEMENTS | MAIN_ELEMENTS
 BLOCK_ELEMENTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre address hr body html details summary figcaption center".split()) | CONTAINERS
 # Inside an article these name parts of the article itself.
 ARTICLE_PARTS = frozenset("header banner notice search".split())
+# Comments can be longer than the text they are about, so their length doesn't speak for them.
+COMMENT_MARKS = frozenset("comment comments disqus reply replies".split())
 
 MAX_LINK_DENSITY = 0.5
 SHORT_CHARS, LONG_CHARS = 70, 200
@@ -55,33 +57,81 @@ class Block:
     heading: bool
 
 
-def _region(element: str, attributes: str, outer: str) -> str:
-    """The region that an element opens inside ``outer``."""
-    if outer == "other" or element in OTHER_ELEMENTS or element == "header" and outer != "main":
-        return "other"
+@dataclass
+class Area:
+    """An element that can change the region, with the lengths of its text without links."""
+
+    element: str
+    marks: set[str]
+    concealed: bool
+    outer: int
+    chars: int = 0
+    main_chars: int = 0
+
+
+def _area(element: str, attributes: str, outer: int) -> Area | None:
+    """The area that an element opens inside the area numbered ``outer``, if any."""
+    if element in ("html", "body"):
+        return None
+    marks, concealed = set(), False
     if attributes:
-        marks = {w.lower() for found in _MARKS.findall(attributes) for w in re.split(r"[^A-Za-z]+", "".join(found))}
-        marks &= OTHER_MARKS
-        if marks - ARTICLE_PARTS if outer == "main" or element in MAIN_ELEMENTS else marks:
-            return "other"
-        if _CONCEALED.search(attributes):
-            return "other"
-    return "main" if element in MAIN_ELEMENTS else outer
+        marks = {w.lower() for found in _MARKS.findall(attributes) for w in re.split(r"[^A-Za-z]+", "".join(found))} & OTHER_MARKS
+        concealed = bool(_CONCEALED.search(attributes))
+    if marks or concealed or element in OTHER_ELEMENTS or element in MAIN_ELEMENTS or element in ("header", "form"):
+        return Area(element, marks, concealed, outer)
+    return None
+
+
+def _regions(areas: list[Area]) -> list[str]:
+    """The region of every area; the first area is the page, and outer areas precede inner ones.
+
+    Marks and forms don't count on an element that holds most of the page's main
+    elements, or of its text where it has none: such an element wraps the page. An
+    article in another marked element is main text if it is long, and else open; inside
+    an article it is a comment or a teaser.
+    """
+    has_main = any(a.element in MAIN_ELEMENTS for a in areas)
+    in_main, in_article = [False], [False]
+    for area in areas[1:]:
+        in_main.append(in_main[area.outer] or area.element in MAIN_ELEMENTS)
+        in_article.append(in_article[area.outer] or area.element == "article")
+    for area, inside in zip(areas, in_main):
+        area.main_chars = area.chars if inside or not has_main else 0
+    for area in reversed(areas[1:]):
+        areas[area.outer].chars += area.chars
+        areas[area.outer].main_chars += area.main_chars
+    regions = [""]
+    for area in areas[1:]:
+        outer, element = regions[area.outer], area.element
+        marks = area.marks - ARTICLE_PARTS if outer == "main" or element in MAIN_ELEMENTS else area.marks
+        wraps = 2 * area.main_chars > areas[0].main_chars and not marks & COMMENT_MARKS
+        if outer == "other" or area.concealed or element in OTHER_ELEMENTS or element == "header" and outer != "main":
+            regions.append("other")
+        elif (marks or element == "form") and not wraps:
+            regions.append("marked")
+        elif element not in MAIN_ELEMENTS or outer == "marked" and in_article[area.outer]:
+            regions.append(outer)
+        else:
+            regions.append("main" if outer != "marked" or area.chars >= LONG_CHARS else "")
+    return ["other" if region == "marked" else region for region in regions]
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's pieces of text between block elements, with white space made single spaces."""
     blocks: list[Block] = []
-    open_elements: list[tuple[str, str]] = []
+    areas, places = [Area("", set(), False, 0)], []
+    open_elements: list[tuple[str, int]] = []
     parts: list[str] = []
-    region, heading, links, link_chars, at = "", False, 0, 0, 0
+    place, heading, links, link_chars, at = 0, False, 0, 0, 0
 
     def end_block() -> None:
         nonlocal link_chars
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append(Block(text, link_chars, region, heading))
+                blocks.append(Block(text, link_chars, "", heading))
+                places.append(place)
+                areas[place].chars += max(0, len(text) - link_chars)
             parts.clear()
         link_chars = 0
 
@@ -101,19 +151,24 @@ def blocks_of(html: str) -> list[Block]:
             end_block()
             links = 0
             if not closes and element in ("p", "li") and open_elements and open_elements[-1][0] == element:
-                region = open_elements.pop()[1]  # its end tag was left out
+                place = open_elements.pop()[1]  # its end tag was left out
             heading = not closes and element[0] == "h" and element[1:].isdigit()
-            if element in CONTAINERS or not closes and _region(element, tag[4], region) != region:
-                if not closes:
-                    open_elements.append((element, region))
-                    region = _region(element, tag[4], region)
+            area = None if closes else _area(element, tag[4], place)
+            if not closes and (area or element in CONTAINERS):
+                open_elements.append((element, place))
+                if area:
+                    place = len(areas)
+                    areas.append(area)
             if closes and any(name == element for name, _ in open_elements):
                 while True:
-                    name, region = open_elements.pop()
+                    name, place = open_elements.pop()
                     if name == element:
                         break
     parts.append(html[at:])
     end_block()
+    regions = _regions(areas)
+    for block, place in zip(blocks, places):
+        block.region = regions[place]
     return blocks
 
 

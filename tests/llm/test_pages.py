@@ -19,6 +19,20 @@ def test_article_without_its_surroundings():
     assert main_text(page) == f"Title & more\nFirst line x\n{STORY}\nOk."
 
 
+def test_marked_wrappers_keep_the_article():
+    article = f"<article><h1>Title</h1><p>{STORY}</p></article>"
+    story = f"Title\n{STORY}"
+    ad = f'<div class="ad">{STORY} {STORY} {STORY}</div>'
+    assert main_text(f'<body class="no-sidebar">{article}{ad}</body>') == story
+    assert main_text(f'<div class="content-sidebar-wrap"><div class="has-header">{article}</div>{ad}</div>') == story
+    assert main_text(f'<form id="page"><nav>Menu</nav>{article}<form class="search">Find</form></form>') == story
+    assert main_text(f'<main><div class="has-sidebar">{article}</div><div id="comments"><p>{STORY} {STORY}</p></div></main>') == story
+    assert main_text(f'<div class="has-header"><p>{STORY}</p></div>') == STORY
+    long = f"<article><p>{STORY} {STORY}</p></article>"
+    assert main_text(f'<div class="has-header">{long}</div><article><p>{STORY * 4}</p></article>') == f"{STORY} {STORY}\n{STORY * 4}"
+    assert main_text(f'<article><p>{STORY}</p><div class="comments">{long}</div></article>') == STORY
+
+
 def test_pages_without_regions_use_density_and_neighbours():
     page = (f"<div><a href=/>Home</a> <a href=/b>News</a></div><h2>A headline</h2><p>{STORY}</p><p>Short end.</p>"
             f"<p>{STORY}</p><div><a href=/c>More of these links for you</a></div><div>Imprint</div>")
