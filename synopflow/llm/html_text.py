@@ -1,8 +1,8 @@
 """Main text of web pages by two passes over their blocks.
 
-The first pass decides blocks by the region they stand in, their share of link text,
-their length and their share of stop words. The second pass gives short blocks that
-remain open the label of the nearest decided block.
+The first pass decides blocks by their share of link text, their length, their share of
+stop words and the region they stand in. The second pass decides the blocks that remain
+open by the decided blocks around them.
 """
 
 from __future__ import annotations
@@ -172,47 +172,65 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def is_main(block: Block, page_has_main: bool) -> bool | None:
+def is_main(block: Block) -> bool | None:
     """First pass: whether a block is main text, or None where it can't be told yet."""
     if block.region == "other":
         return False
-    if block.region == "main":
-        return True
-    if page_has_main or block.link_chars > MAX_LINK_DENSITY * len(block.text):
-        return False
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    if block.link_chars > MAX_LINK_DENSITY * len(block.text):
+        # An article's own title is often a link to it.
+        return None if block.heading and block.region == "main" else False
     if len(block.text) < SHORT_CHARS or block.heading:
         return None
+    words = block.text.lower().split()
+    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if density >= HIGH_STOP_DENSITY:
         return True
-    return None if density >= LOW_STOP_DENSITY or len(block.text) < LONG_CHARS else False
+    # Tables, code and languages without stop words here are long and still part of an article.
+    return None if density >= LOW_STOP_DENSITY or len(block.text) < LONG_CHARS or block.region == "main" else False
+
+
+def _nearest(labels: list[bool | None]) -> tuple[list[int], list[int]]:
+    """For every block the decided block before it and the one after it, -1 for none."""
+    before, after = [], []
+    for order, found in ((range(len(labels)), before), (reversed(range(len(labels))), after)):
+        last = -1
+        for k in order:
+            found.append(last)
+            last = k if labels[k] is not None else last
+    return before, after[::-1]
 
 
 def main_text(html: str | None) -> str:
     """The main text of one page, a line for each block; empty for null.
 
-    A block that stays open takes the label of the nearest decided block, of two as
-    near the one after it for headings and else the one before. A page without any
-    decided block is taken whole.
+    An open block in an article stays unless it stands between two rejected blocks of
+    the article. Elsewhere it takes the label of the nearest decided block, of two as near
+    the one after it for headings and else the one before; there an article's text speaks
+    only for a heading right before it. A page without any decided block is taken whole, or
+    its articles where it has some.
     """
     blocks = blocks_of(html or "")
+    labels = [is_main(b) for b in blocks]
     page_has_main = any(b.region == "main" for b in blocks)
-    labels = [is_main(b, page_has_main) for b in blocks]
-    decided = [k for k, label in enumerate(labels) if label is not None]
-    before, after, kept = -1, 0, []
+    before, after = _nearest(labels)
+    inside = [k for k, b in enumerate(blocks) if b.region == "main"]
+    around = dict(zip(inside, zip(*_nearest([labels[k] for k in inside]))))
+    kept = []
     for k, block in enumerate(blocks):
         label = labels[k]
-        while after < len(decided) and decided[after] < k:
-            before, after = decided[after], after + 1
-        if label is None:
-            following = decided[after] if after < len(decided) else -1
-            if before < 0 or following < 0:
-                nearest = max(before, following)
+        if label is None and block.region == "main":
+            label = any(j < 0 or labels[inside[j]] for j in around[k])
+        elif label is None:
+            previous, following = before[k], after[k]
+            if previous < 0 or following < 0:
+                nearest = max(previous, following)
+            else:
+                nearer = (k - previous) - (following - k)
+                nearest = following if nearer > 0 or nearer == 0 and block.heading else previous
+            if nearest < 0:
+                label = not page_has_main
             else:
-                nearer = (k - before) - (following - k)
-                nearest = following if nearer > 0 or nearer == 0 and block.heading else before
-            label = labels[nearest] if nearest >= 0 else True
+                label = labels[nearest] and (blocks[nearest].region != "main" or block.heading and nearest == k + 1)
         if label:
             kept.append(block.text)
     return "\n".join(kept)

@@ -33,6 +33,16 @@ def test_marked_wrappers_keep_the_article():
     assert main_text(f'<article><p>{STORY}</p><div class="comments">{long}</div></article>') == STORY
 
 
+def test_pages_with_an_article_use_density_and_neighbours_too():
+    teaser = "<article><h2><a href=/t>Teaser</a></h2><a href=/t>Read all of this other story</a></article>"
+    assert STORY in main_text(f"{teaser}<div>{STORY}</div><div>Imprint</div>").split("\n")
+    links = "".join(f"<li><a href=/{k}>Another story of the day, number {k}</a></li>" for k in range(4))
+    page = f"<article><h1><a href=/>Title</a></h1><p>{STORY}</p><ul>{links}<li>More:</li>{links}</ul><p>{STORY}</p><p>End.</p></article><div>Imprint</div>"
+    assert main_text(page) == f"Title\n{STORY}\n{STORY}\nEnd."
+    code = "x = 1; " * 40
+    assert main_text(f"<article><p>{STORY}</p><pre>{code}</pre></article>") == f"{STORY}\n{code.strip()}"
+
+
 def test_pages_without_regions_use_density_and_neighbours():
     page = (f"<div><a href=/>Home</a> <a href=/b>News</a></div><h2>A headline</h2><p>{STORY}</p><p>Short end.</p>"
             f"<p>{STORY}</p><div><a href=/c>More of these links for you</a></div><div>Imprint</div>")
