@@ -2,8 +2,8 @@
 
 Texts are folded first, so look-alike letters of other scripts and digits written for
 letters don't hide a word. The lexicon holds words and word beginnings with weights
-learned from labelled texts; longer entries with little or no weight are exceptions that
-hide the shorter entries they contain. A text's score rests on the weight it matches
+learned from labelled texts; longer entries and phrases that are clearly harmless are
+exceptions that hide the shorter entries they contain. A text's score rests on the weight it matches
 in proportion to its length.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,10 @@ SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 9
 MIN_LOG_ODDS, MIN_SCORE, MIN_TOXIC_TEXTS = 1.5, 3.5, 3
 MOSTLY = 0.8
 MAX_ENTRIES = 20_000
+# An exception is no likelier in toxic texts, by at least this many standard errors.
+MAX_EXCEPTION_SCORE = -1
+# Words of the longest phrases that can be exceptions.
+PHRASE_WORDS = 3
 # Labelled documents that training reads at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 8_000
 TEXTS_AT_ONCE = 500
@@ -48,39 +52,78 @@ def folded(text: str | None) -> str:
 def entries_of(text: str | None) -> Counter:
     """How many distinct words of a text each possible lexicon entry begins.
 
-    An entry is a space and the beginning of a word; a whole word ends in a space.
+    An entry is a space and the beginning of a word; a whole word ends in a space. The
+    empty entry counts all words.
     """
     found: Counter = Counter()
     for word in set(folded(text).split()):
         found.update(f" {word[:n]}" for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1))
         found[f" {word} "] += 1
+        found[""] += 1
     return found
 
 
+def evidence(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of entries in toxic against clean texts, plain and in standard errors."""
+    prior = toxic_total / max(1, toxic_total + clean_total)
+    a, b = toxic + prior, clean + 1 - prior
+    known = (toxic_total > a) & (clean_total > b)
+    odds = np.where(known, np.log(np.where(known, a / (toxic_total + 1 - a), 1)) - np.log(np.where(known, b / (clean_total + 1 - b), 1)), 0.0)
+    return odds, odds / np.sqrt(1 / np.maximum(a, 1e-9) + 1 / np.maximum(b, 1e-9))
+
+
 def weigh(entries: list[tuple[str, int, int, int]], toxic_total: int, clean_total: int) -> dict[str, float]:
     """Weights of a lexicon from (entry, count in toxic texts, in clean texts, toxic texts with it).
 
     An entry joins with its log odds where they are clearly positive, unless one longer
-    entry accounts for nearly all its toxic texts and is more to the point. A longer one
-    that contains a member and is clearly less toxic joins with the weight 0, as an exception.
+    entry accounts for nearly all its toxic texts and is more to the point.
     """
+    if not entries:
+        return {}
     longer: Counter = Counter()
     for entry, toxic, _, _ in entries:
         longer[entry[:-1]] = max(longer[entry[:-1]], toxic)
-    prior = toxic_total / max(1, toxic_total + clean_total)
-    stats = {}
-    for entry, toxic, clean, texts in entries:
-        a, b = toxic + prior, clean + 1 - prior
-        odds = np.log(a / (toxic_total + 1 - a)) - np.log(b / (clean_total + 1 - b)) if toxic_total > a and clean_total > b else 0.0
-        stats[entry] = (odds, odds / np.sqrt(1 / a + 1 / b), texts)
-    general = {entry for entry, toxic, _, _ in entries if longer[entry] < MOSTLY * toxic}
-    lexicon = {e: float(odds) for e, (odds, z, texts) in stats.items()
-               if e in general and odds >= MIN_LOG_ODDS and z >= MIN_SCORE and texts >= MIN_TOXIC_TEXTS}
-    for entry, (odds, z, _) in stats.items():
-        shorter = max((entry[:n] for n in range(SHORTEST_BEGINNING + 1, len(entry)) if entry[:n] in lexicon), key=len, default=None)
-        if shorter and odds <= 0 and z <= -1:
-            lexicon[entry] = 0.0
-    return lexicon
+    odds, scores = evidence(*(np.array([e[k] for e in entries], float) for k in (1, 2)), toxic_total, clean_total)
+    return {entry: float(weight) for (entry, toxic, _, texts), weight, score in zip(entries, odds, scores)
+            if longer[entry] < MOSTLY * toxic and weight >= MIN_LOG_ODDS and score >= MIN_SCORE and texts >= MIN_TOXIC_TEXTS}
+
+
+def member_of(word: str, lexicon: dict[str, float]) -> str | None:
+    """The longest entry of a lexicon that a word begins with or is."""
+    if f" {word} " in lexicon:
+        return f" {word} "
+    return next((f" {word[:n]}" for n in range(min(len(word), LONGEST_BEGINNING), SHORTEST_BEGINNING - 1, -1)
+                 if f" {word[:n]}" in lexicon), None)
+
+
+def longer_entries_of(text: str | None, lexicon: dict[str, float], known: dict[str, list[str] | None]) -> Counter:
+    """Entries and phrases of a text that contain a member of a lexicon and are longer.
+
+    Entries count the distinct words they begin, phrases count once. ``known`` keeps what
+    was found for each word.
+    """
+    found: Counter = Counter()
+    words = folded(text).split()
+    for word in set(words):
+        if word not in known:
+            entries = [f" {word[:n]}" for n in range(SHORTEST_BEGINNING, min(len(word), LONGEST_BEGINNING) + 1)] + [f" {word} "]
+            first = next((k for k, entry in enumerate(entries) if entry in lexicon), None)
+            known[word] = None if first is None else [entry for entry in entries[first + 1:] if entry not in lexicon]
+        found.update(known[word] or ())
+    phrases = {(start, n) for at, word in enumerate(words) if known[word] is not None
+               for n in range(2, PHRASE_WORDS + 1) for start in range(max(0, at - n + 1), min(at, len(words) - n) + 1)}
+    found.update({f" {' '.join(words[start:start + n])} " for start, n in phrases})
+    return found
+
+
+def with_exceptions(lexicon: dict[str, float], harmless: list[str]) -> dict[str, float]:
+    """A lexicon with harmless longer entries and phrases at weight 0.
+
+    Phrases join where a word in them would still match.
+    """
+    phrases = [entry for entry in harmless if " " in entry.strip()]
+    lexicon = lexicon | dict.fromkeys(set(harmless) - set(phrases), 0.0)
+    return lexicon | {p: 0.0 for p in phrases if any(lexicon.get(member_of(word, lexicon), 0) for word in p.split())}
 
 
 class ToxicityModel:
@@ -100,7 +143,7 @@ class ToxicityModel:
 
             self._automaton = ahocorasick.Automaton()
             for entry, weight in self.lexicon.items():
-                self._automaton.add_word(entry, (len(entry.rstrip()), weight))
+                self._automaton.add_word(entry, (len(entry.rstrip()), weight, " " in entry.strip()))
             self._automaton.make_automaton()
         return self._automaton
 
@@ -108,12 +151,16 @@ class ToxicityModel:
         """Weight matched per word, and weight of the distinct words matched, both damped."""
         words = folded(text)
         found: dict[int, tuple[int, int, float]] = {}
+        hidden: set[int] = set()
         if self.lexicon:
-            for end, (length, weight) in self.automaton().iter(words):
+            for end, (length, weight, phrase) in self.automaton().iter(words):
                 whole = words[end] == " "
                 start = end - length + (not whole)
+                if phrase:
+                    hidden.update(k for k in range(start, end) if words[k] == " ")
+                    continue
                 found[start] = max(found.get(start, (0, 0, 0.0)), (length, whole, weight))
-        matched = {start: weight for start, (_, _, weight) in found.items() if weight}
+        matched = {start: weight for start, (_, _, weight) in found.items() if weight and start not in hidden}
         distinct = {words[start + 1:words.index(" ", start + 1)]: weight for start, weight in matched.items()}
         n_words = max(1, words.count(" ") - 1)
         # Repeating one word says no more than using it a few times.
@@ -149,33 +196,46 @@ def train_toxicity_model(
 
     Only whole texts and labels are read; null labels and ids are left out, an id labelled
     twice takes its higher label, and null texts count as empty. Entries are counted on the
-    executors; at most ``MAX_ENTRIES`` of them reach the driver. Without labelled toxic
-    texts every score is the same.
+    executors; at most ``MAX_ENTRIES`` of them reach the driver, the most toxic ones. A
+    second count finds the exceptions among all longer entries and phrases that contain a
+    member of the lexicon. Without labelled toxic texts every score is the same.
     """
     sample = labelled_sample(docs, labels, label_col, id_col, text_col, max_documents)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            counts = {0: Counter(), 1: Counter()}
-            texts: Counter = Counter()
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = entries_of(text.as_py())
-                counts[label].update(found)
-                if label:
-                    texts.update(found.keys())
-                counts[label][""] += len(set(folded(text.as_py()).split()))
-            names = list(counts[0].keys() | counts[1].keys())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())] + [
-                pa.array([c[n] for n in names], pa.int64()) for c in (counts[1], counts[0], texts)], ["entry", "toxic", "clean", "texts"])
-
-    totals = sample.mapInArrow(counted, "entry string, toxic long, clean long, texts long").groupBy("entry").agg(
-        *(F.sum(c).alias(c) for c in ("toxic", "clean", "texts")))
-    often = totals.where((F.col("entry") == "") | (F.col("texts") >= MIN_TOXIC_TEXTS))
+    def totals(entries: Callable[[str | None], Counter]) -> DataFrame:
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE)):
+                counts = {0: Counter(), 1: Counter()}
+                texts: Counter = Counter()
+                for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                    found = entries(text.as_py())
+                    counts[label].update(found)
+                    if label:
+                        texts.update(found.keys())
+                names = list(counts[0].keys() | counts[1].keys())
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())] + [
+                    pa.array([c[n] for n in names], pa.int64()) for c in (counts[1], counts[0], texts)], ["entry", "toxic", "clean", "texts"])
+
+        return sample.mapInArrow(counted, "entry string, toxic long, clean long, texts long").groupBy("entry").agg(
+            *(F.sum(c).alias(c) for c in ("toxic", "clean", "texts")))
+
+    often = totals(entries_of).where((F.col("entry") == "") | (F.col("texts") >= MIN_TOXIC_TEXTS))
     share = (F.col("toxic") / (F.col("toxic") + F.col("clean"))).desc()
     rows = often.orderBy((F.col("entry") != ""), share, F.col("toxic").desc(), "entry").limit(MAX_ENTRIES).collect()
     whole = next((r for r in rows if r.entry == ""), None)
-    entries = [tuple(r) for r in rows if r.entry]
-    model = ToxicityModel(weigh(entries, whole.toxic if whole else 0, whole.clean if whole else 0))
+    n_toxic, n_clean = (whole.toxic, whole.clean) if whole else (0, 0)
+    lexicon = weigh([tuple(r) for r in rows if r.entry], n_toxic, n_clean)
+    if lexicon:
+        members, known = docs.sparkSession.sparkContext.broadcast(lexicon), {}
+
+        @F.pandas_udf("boolean")
+        def harmless(toxic: pd.Series, clean: pd.Series) -> pd.Series:
+            odds, scores = evidence(toxic.to_numpy(float), clean.to_numpy(float), n_toxic, n_clean)
+            return pd.Series((odds <= 0) & (scores <= MAX_EXCEPTION_SCORE))
+
+        longer = totals(lambda text: longer_entries_of(text, members.value, known))
+        lexicon = with_exceptions(lexicon, [r.entry for r in longer.where(harmless("toxic", "clean")).select("entry").collect()])
+    model = ToxicityModel(lexicon)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")

@@ -76,6 +76,21 @@ def test_scores_of_odd_rows_and_without_labels(spark, odd_docs, odd_rows, no_doc
             assert no_docs.select(score(no_docs, model)).count() == 0
 
 
+def test_harmless_words_and_phrases_are_exceptions(spark):
+    # Made-up insults: "grobnik" and "zulp" are toxic, "grobnade" and "zulp fish" never are.
+    rng = random.Random(8)
+    fill = lambda: " ".join(rng.choices(["rain", "wind", "snow", "fog", "storm", "sun", "hail", "cloud"], k=6))
+    toxic = [f"{fill()} {word} {fill()}" for word in ("grobnik", "grobner", "grobs", "zulp") for _ in range(30)]
+    clean = [f"{fill()} {word} {fill()}" for word in ("grobnade", "zulp fish") for _ in range(12)] + [fill() for _ in range(400)]
+    rows = [(k, text, int(k < len(toxic))) for k, text in enumerate(toxic + clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity_model(docs.drop("toxic"), docs.drop("text"))
+    for text in ("a grobnade here", "the zulp fish swims"):
+        assert model.features(text) == (0, 0)
+    for text in ("a grobnik here", "you grobs", "the zulp swims"):
+        assert min(model.features(text)) > 0
+
+
 def test_folding_undoes_disguises():
     # Invented spellings with digits, signs and look-alike letters.
     assert folded("An 1d1ot, сl0wn!! 42") == " an idiot clown 42 "
