@@ -35,7 +35,9 @@ BLOCK_ELEMENTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr caption blockquote pre address hr body html details summary figcaption center".split()) | CONTAINERS
 # Inside an article these name parts of the article itself.
 ARTICLE_PARTS = frozenset("header banner notice search".split())
-# Comments can be longer than the text they are about, so their length doesn't speak for them.
+# Layout words also name what an element stands beside, as in "has-sidebar". Comments can be
+# longer than the text they are about, so their length doesn't speak for them.
+LAYOUT_MARKS = frozenset("banner footer header masthead menu nav navbar navigation search share sidebar social toolbar".split())
 COMMENT_MARKS = frozenset("comment comments disqus reply replies".split())
 
 MAX_LINK_DENSITY = 0.5
@@ -86,7 +88,8 @@ def _regions(areas: list[Area]) -> list[str]:
     """The region of every area; the first area is the page, and outer areas precede inner ones.
 
     Marks and forms don't count on an element that holds most of the page's main
-    elements, or of its text where it has none: such an element wraps the page. An
+    elements, or of its text where it has none: such an element wraps the page. Layout
+    words don't count on one that holds most of the page's text either. An
     article in another marked element is main text if it is long, and else open; inside
     an article it is a comment or a teaser.
     """
@@ -105,6 +108,7 @@ def _regions(areas: list[Area]) -> list[str]:
         outer, element = regions[area.outer], area.element
         marks = area.marks - ARTICLE_PARTS if outer == "main" or element in MAIN_ELEMENTS else area.marks
         wraps = 2 * area.main_chars > areas[0].main_chars and not marks & COMMENT_MARKS
+        wraps |= marks <= LAYOUT_MARKS and area.chars >= LONG_CHARS and 2 * area.chars > areas[0].chars
         if outer == "other" or area.concealed or element in OTHER_ELEMENTS or element == "header" and outer != "main":
             regions.append("other")
         elif (marks or element == "form") and not wraps:

@@ -36,6 +36,9 @@ def test_marked_wrappers_keep_the_article():
 def test_pages_with_an_article_use_density_and_neighbours_too():
     teaser = "<article><h2><a href=/t>Teaser</a></h2><a href=/t>Read all of this other story</a></article>"
     assert STORY in main_text(f"{teaser}<div>{STORY}</div><div>Imprint</div>").split("\n")
+    for mark, story in (("has-sidebar", [STORY, STORY]), ("cookie-notice", [])):
+        page = f'{teaser}<div class="{mark}"><p>{STORY}</p><p>{STORY}</p></div>'
+        assert [line for line in main_text(page).split("\n") if line == STORY] == story
     links = "".join(f"<li><a href=/{k}>Another story of the day, number {k}</a></li>" for k in range(4))
     page = f"<article><h1><a href=/>Title</a></h1><p>{STORY}</p><ul>{links}<li>More:</li>{links}</ul><p>{STORY}</p><p>End.</p></article><div>Imprint</div>"
     assert main_text(page) == f"Title\n{STORY}\n{STORY}\nEnd."
