@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synopflow.llm.collocations import collocations
 from synopflow.llm.decontamination import benchmark_overlap
 from synopflow.llm.exact_dedup import exact_duplicates
 from synopflow.llm.html_text import main_text_column
@@ -105,3 +106,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, which copy of its exact text stays."""
     return exact_duplicates(read_table(spark, tables, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words."""
+    return collocations(read_table(spark, tables, "documents"), max_words=5, min_count=100, top=2_000)
