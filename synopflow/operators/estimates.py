@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synopflow.operators.enrich import with_observed_at
+from synopflow.operators.neighbours import cube, cubes_around, distance_km
+from synopflow.session import work_dir
 
-EARTH_RADIUS_KM = 6371.0
 MAX_DONOR_KM = 200.0
 
 # Forecasts begin on this day; the model learns from earlier days only.
@@ -27,21 +28,6 @@ def _registered_readings(records: DataFrame, registry: DataFrame) -> DataFrame:
     return read.join(registry.select("station_id"), "station_id", "left_semi")
 
 
-def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance between two places given in degrees."""
-    a, b = F.radians(lat_a), F.radians(lat_b)
-    across = F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2)
-    h = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(across, 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
-def _cube(edge_km: float) -> list[Column]:
-    """The cube of space that holds a place: no place within ``edge_km`` is further than one cube off."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(axis * F.lit(EARTH_RADIUS_KM / edge_km)).cast("int") for axis in axes]
-
-
 def missing_temperatures(records: DataFrame, registry: DataFrame, max_km: float = MAX_DONOR_KM) -> DataFrame:
     """Per station and time without a temperature, that of the nearest station that has one at the same time.
 
@@ -53,22 +39,25 @@ def missing_temperatures(records: DataFrame, registry: DataFrame, max_km: float
     places = registry.select(
         "station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"))
     means = _registered_readings(records, registry).groupBy("station_id", "observed_at").agg(F.avg("temperature_c").alias("reading"))
-    placed = means.join(places, "station_id").withColumns(dict(zip("xyz", _cube(max_km))))
+    placed = means.join(places, "station_id").withColumns(cube(max_km))
     donors = placed.where("reading IS NOT NULL").select(
         F.col("station_id").alias("donor_station_id"), "observed_at", "x", "y", "z",
         F.col("latitude").alias("donor_latitude"), F.col("longitude").alias("donor_longitude"), "reading")
     lacking = placed.where("reading IS NULL").drop("reading")
-    around = lacking
-    for axis in "xyz":
-        around = around.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
     km = distance_km(F.col("latitude"), F.col("longitude"), F.col("donor_latitude"), F.col("donor_longitude"))
-    near = around.join(donors, ["observed_at", "x", "y", "z"]).withColumn("distance_km", km).where(F.col("distance_km") <= max_km)
+    near = cubes_around(lacking).join(donors, ["observed_at", "x", "y", "z"]).withColumn("distance_km", km).where(F.col("distance_km") <= max_km)
     nearest = near.groupBy("station_id", "observed_at").agg(
         F.min(F.struct("distance_km", "donor_station_id", "reading")).alias("donor"))
     return lacking.select("station_id", "observed_at").join(nearest, ["station_id", "observed_at"], "left").select(
         "station_id", "observed_at", "donor.donor_station_id", "donor.distance_km", F.col("donor.reading").alias("estimated_temperature_c"))
 
 
+def daily_means(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Mean °C of each registered station per UTC day with a reading: ``station_id``, ``day``, ``temperature_c``."""
+    read = _registered_readings(records, registry).where("temperature_c IS NOT NULL")
+    return read.groupBy("station_id", "day").agg(F.avg("temperature_c").alias("temperature_c"))
+
+
 def temperature_forecast(records: DataFrame, registry: DataFrame, first_day: str = FORECAST_FROM) -> DataFrame:
     """Each station's mean °C per UTC day from ``first_day`` on, beside a forecast made from earlier days.
 
@@ -77,8 +66,8 @@ def temperature_forecast(records: DataFrame, registry: DataFrame, first_day: str
     so no forecast rests on its own or a later day. With no such days to learn
     from, the forecast is the mean of the latest daily means.
     """
-    read = _registered_readings(records, registry).where("temperature_c IS NOT NULL")
-    days = read.groupBy("station_id", "day").agg(F.avg("temperature_c").alias("actual_temperature_c"))
+    work_dir(records.sparkSession)
+    days = daily_means(records, registry).withColumnRenamed("temperature_c", "actual_temperature_c").checkpoint()
     by_day = Window.partitionBy("station_id").orderBy("day")
     season = F.dayofyear("day") * F.lit(2 * math.pi / 365.25)
     known = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from synopflow.operators import climate, estimates
+from synopflow.operators import breaks, climate, estimates
 from synopflow.plans.observations import TIMED_RECORDS_SQL
 from synopflow.sources import observation_records
 from synopflow.sources.tables import read_table, station_registry
@@ -87,6 +87,11 @@ def station_temperature_forecast(spark: SparkSession, base_dir: str) -> DataFram
     return estimates.temperature_forecast(observation_records(spark, base_dir), station_registry(spark, base_dir))
 
 
+def station_break_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dates at which each station's temperatures shift against its neighbours'."""
+    return breaks.break_points(observation_records(spark, base_dir), station_registry(spark, base_dir))
+
+
 def station_monthly_rainfall(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rainfall per station and month, no period counted twice, with the share of the month measured."""
     return climate.monthly_rainfall(observation_records(spark, base_dir))

@@ -10,6 +10,9 @@ index as an 83rd field and any surplus fields of the line after it, one file per
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +140,19 @@ def numbered_line_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.dense_index(keys, FILE_ORDER, unique=True, name=ROW_INDEX)
 
 
+# Keys of a slice up to this many rows are sent to every task, some 100 MB at most; longer slices are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
+
+def sliced_line_keys(spark: SparkSession, base_dir: str, ranges: Iterable[tuple[int, int]]) -> DataFrame:
+    """``numbered_line_keys`` whose index lies in one of the inclusive ``ranges``."""
+    if any(last < first for first, last in ranges):
+        raise ValueError("the last index of a range must not be below its first")
+    inside = reduce(or_, (F.col(ROW_INDEX).between(first, last) for first, last in ranges))
+    keys = numbered_line_keys(spark, base_dir).where(inside)
+    return F.broadcast(keys) if sum(last - first + 1 for first, last in ranges) <= BROADCAST_KEYS else keys
+
+
 def numbered_lines(spark: SparkSession, base_dir: str, runs_dir: str | None = None) -> DataFrame:
     """``text`` and ``row_index`` of every data line, in file order.
 
@@ -204,9 +220,7 @@ def index_slice(spark: SparkSession, base_dir: str, first_index: int = 500, last
     Only the line keys are numbered; the slice (at most ``last_index -
     first_index + 1`` rows) is then joined back to the lines.
     """
-    if last_index < first_index:
-        raise ValueError("last_index must not be below first_index")
-    keys = numbered_line_keys(spark, base_dir).where(F.col(ROW_INDEX).between(first_index, last_index))
+    keys = sliced_line_keys(spark, base_dir, [(first_index, last_index)])
     rows = scan_text(observation_lines(spark, base_dir))
     return rows.join(keys, on=FILE_ORDER).select(ROW_INDEX, *FILE_ORDER, *COLUMN_NAMES, SURPLUS)
 
@@ -220,10 +234,15 @@ def csv_append(
     """Append raw export rows to a folder of CSV files, one headed file for each inclusive index range.
 
     ``output_dir`` is a fresh folder by default; files already there stay as they are.
+    Only the line keys are numbered, and only the ranges' lines move.
     Returns the folder's rows as read back: index, station and observation time text.
     """
-    target = output_dir or os.path.join(new_run_dir(spark, "csv_append"), "feed")
-    lines = numbered_lines(spark, base_dir)
+    run_dir = new_run_dir(spark, "csv_append")
+    target = output_dir or os.path.join(run_dir, "feed")
+    wanted = data_lines(observation_lines(spark, base_dir)).select(*FILE_ORDER, "text").join(
+        sliced_line_keys(spark, base_dir, ranges), FILE_ORDER)
+    wanted.select("text", ROW_INDEX).write.parquet(os.path.join(run_dir, "lines"))
+    lines = spark.read.parquet(os.path.join(run_dir, "lines"))
     for first, last in ranges:
         chunks.append_slice(lines, target, first, last, fields=export_fields)
     rows = read_csv(spark, target, sep=SEPARATOR)

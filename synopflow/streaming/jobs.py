@@ -10,8 +10,8 @@ stored result.
 
 Watermarked daily aggregates drop rows whose day closed before they landed: a row
 is late when its day ended before the newest observation of earlier micro-batches
-minus the delay, whether files land one at a time or as a backlog. The append jobs
-store the number of late observations beside the result once they have caught up.
+minus the delay, whether files land one at a time or as a backlog. A query beside the
+daily ones (``start_late_days``) adds up each day's late observations while they run.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from synopflow.operators import lateness, temperature
 from synopflow.sources import read_observation_files
-from synopflow.streaming import aggregates, runner, sinks
-from synopflow.streaming.storage import list_names
+from synopflow.sources.csv_files import ANY_AGE
+from synopflow.streaming import aggregates, deliveries, runner, sinks, stations
+from synopflow.streaming.storage import make_dirs
+from synopflow.streaming.watermarks import PastWatermark
+
+# Folder of a daily stream's late observations, beside its result.
+LATE_DAYS = "late_days"
 
 
 @dataclass
@@ -72,18 +77,6 @@ class RunningAggregate:
             time.sleep(0.05)
         return self
 
-    def late_days(self, delay_hours: int = 3) -> DataFrame:
-        """Per day with late observations, how many a daily stream drops and what they would change.
-
-        Applies the watermark's rule to the landed files in the order of their
-        modification times, one file per micro-batch, so it counts observations
-        exactly, however many batches the query has run.
-        """
-        files = read_observation_files(self.spark, self.landing_dir).select(
-            "observed_at_raw", "temperature_k", F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("modified_at"))
-        return lateness.late_day_corrections(files, files.select("source_file", "modified_at").distinct(), delay_hours)
-
     def finish(self) -> DataFrame:
         """Process what has landed, stop the query and return the stored result."""
         if self.finite:
@@ -205,6 +198,64 @@ def start_latest_observations(spark, landing_dir, output_root, **kw) -> RunningA
     )
 
 
+def start_late_days(spark, landing_dir, output_root, delay_hours: int = 3, **kw) -> RunningAggregate:
+    """Totals per UTC day of the observations that a daily stream counts and of those it drops as late.
+
+    Each micro-batch is judged by the watermark of the batches before it and added to one
+    stored table. Give it the daily stream's ``max_files_per_trigger``. ``late_days`` reads the table.
+    """
+    path = os.path.join(output_root, "result")
+    days = sinks.SnapshotTable(f"{path}/days", merge=lateness.merge_day_totals)
+    sink = PastWatermark(path, delay_hours, lambda timed, watermark, batch: days(lateness.day_totals(timed, watermark), batch))
+    return start_files_sink(spark, landing_dir, output_root, sink, days, **kw)
+
+
+def start_files_sink(
+    spark: SparkSession, landing_dir: str, output_root: str, sink: PastWatermark, table: sinks.SnapshotTable | None = None, *,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, require_checkpoint: bool = False,
+) -> RunningAggregate:
+    """Give ``sink`` every micro-batch of landed records, with the file that brought each as ``delivered_by``."""
+    stream = read_observation_files(spark, landing_dir, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    checkpoint = os.path.join(output_root, "checkpoint")
+    query = runner.start(
+        stream.select("*", F.col("_metadata.file_name").alias("delivered_by")), output_mode="append", checkpoint=checkpoint,
+        sink=sink, trigger=trigger, require_checkpoint=require_checkpoint)
+    finite = bool(trigger and trigger.get("availableNow"))
+    return RunningAggregate(spark, query, landing_dir, checkpoint, sink.path, "update", table, finite)
+
+
+def start_silent_stations(spark, landing_dir, output_root, registry: DataFrame, **kw) -> RunningAggregate:
+    """Alerts of stations that fell silent, and their returns; ``stations.silences`` makes one row of both."""
+    return start_aggregate(
+        spark, landing_dir, output_root, lambda stream: stations.silence_events(stream, registry), output_mode="append", **kw)
+
+
+def start_first_deliveries(spark, landing_dir, output_root, **kw) -> tuple[RunningAggregate, RunningAggregate]:
+    """Every observation once, and beside it the rows set aside, stored under ``set_aside/result/rows``."""
+    kw.setdefault("max_files_per_trigger", 1)
+    passed_on = start_aggregate(spark, landing_dir, output_root, deliveries.first_deliveries, output_mode="append", **kw)
+    aside_root = os.path.join(output_root, "set_aside")
+    return passed_on, start_files_sink(
+        spark, landing_dir, aside_root, deliveries.SetAside(os.path.join(aside_root, "result")), **kw)
+
+
+def start_station_readings(spark, landing_dir, output_root, **kw) -> RunningAggregate:
+    """Mean °C per station and instant, emitted once when the 3-hour watermark reaches the instant."""
+    return start_aggregate(spark, landing_dir, output_root, stations.station_readings, output_mode="append", **kw)
+
+
+def start_day_changes(spark, readings_dir, output_root, *, trigger: dict | None = None, require_checkpoint: bool = False) -> RunningAggregate:
+    """Each reading that ``start_station_readings`` stores in ``readings_dir`` beside the one 24 hours earlier."""
+    make_dirs(spark, readings_dir)
+    readings = spark.readStream.schema(stations.READINGS_SCHEMA).option("maxFileAge", ANY_AGE).parquet(readings_dir)
+    checkpoint, result_path = os.path.join(output_root, "checkpoint"), os.path.join(output_root, "result")
+    query = runner.start(
+        stations.day_changes(readings), output_mode="append", checkpoint=checkpoint, sink="parquet", path=result_path,
+        trigger=trigger, require_checkpoint=require_checkpoint)
+    finite = bool(trigger and trigger.get("availableNow"))
+    return RunningAggregate(spark, query, readings_dir, checkpoint, result_path, "append", None, finite)
+
+
 # --- Run until caught up with what has landed ---------------------------------
 
 
@@ -217,17 +268,43 @@ def monthly_mean_stream(spark: SparkSession, landing_dir: str, output_root: str,
 def watermarked_stream(start: Callable[..., RunningAggregate], spark: SparkSession, landing_dir: str, output_root: str) -> DataFrame:
     """``start``'s daily aggregate over everything landed so far, one file per micro-batch.
 
-    Stores the days with late observations beside the result, under ``late_days/`` in a folder
-    named by the number of batches committed, so a restart that reads nothing new adds nothing.
-    Returns the aggregate's result.
+    Counts each day's late observations beside it; ``late_days`` returns them.
     """
-    running = start(spark, landing_dir, output_root, trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1)
+    one_by_one = {"trigger": runner.AVAILABLE_NOW, "max_files_per_trigger": 1}
+    running = start(spark, landing_dir, output_root, **one_by_one)
+    late = start_late_days(spark, landing_dir, os.path.join(output_root, LATE_DAYS), **one_by_one)
     result = running.finish()
-    batches = max((int(n) for n in list_names(spark, f"{running.checkpoint}/commits") if n.isdigit()), default=-1) + 1
-    running.late_days().write.mode("ignore").parquet(os.path.join(output_root, "late_days", f"batches={batches}"))
+    late.finish()
     return result
 
 
+def late_days(spark: SparkSession, output_root: str) -> DataFrame:
+    """Per day with late observations, how many the daily stream of ``output_root`` dropped and what they would change."""
+    return lateness.corrections(sinks.read_snapshot(spark, os.path.join(output_root, LATE_DAYS, "result", "days")))
+
+
+def silent_stations_stream(spark: SparkSession, landing_dir: str, output_root: str, registry: DataFrame) -> DataFrame:
+    """Every silence of a registered station over everything landed so far, one file per micro-batch."""
+    running = start_silent_stations(
+        spark, landing_dir, output_root, registry, trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1)
+    return stations.silences(running.finish())
+
+
+def first_deliveries_stream(spark: SparkSession, landing_dir: str, output_root: str) -> DataFrame:
+    """Every observation once over everything landed so far, with the name of the file that brought it first."""
+    passed_on, aside = start_first_deliveries(spark, landing_dir, output_root, trigger=runner.AVAILABLE_NOW)
+    runner.run_available_now(aside.query)
+    return passed_on.finish()
+
+
+def day_changes_stream(spark: SparkSession, landing_dir: str, output_root: str) -> DataFrame:
+    """Each reading beside the one 24 hours earlier over everything landed so far, one file per micro-batch."""
+    readings = start_station_readings(
+        spark, landing_dir, os.path.join(output_root, "readings"), trigger=runner.AVAILABLE_NOW, max_files_per_trigger=1)
+    readings.finish()
+    return start_day_changes(spark, readings.result_path, output_root, trigger=runner.AVAILABLE_NOW).finish()
+
+
 def latest_observations_stream(spark: SparkSession, landing_dir: str, output_root: str, registry: DataFrame, **kw) -> DataFrame:
     """The board of latest observations over everything landed so far, with the registry's station details."""
     kw.setdefault("trigger", runner.AVAILABLE_NOW)

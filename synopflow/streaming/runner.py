@@ -121,7 +121,7 @@ def run_available_now(query: StreamingQuery, timeout_seconds: float | None = Non
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Partly aggregated rows dropped as late in the updates that the query still remembers.
 
-    For the number of late observations see ``RunningAggregate.late_days``.
+    For the number of late observations see ``jobs.start_late_days``.
     """
     total = 0
     for progress in query.recentProgress:

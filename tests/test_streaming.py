@@ -137,7 +137,7 @@ def test_a_backlog_of_files_drops_rows_of_days_already_closed(spark, scratch_dir
     out = os.path.join(scratch_dir, "stream")
     got = _days(jobs.watermarked_stream(jobs.start_daily_mean_append, spark, landing, out).collect())
     assert got == {dt.date(2023, 3, 1): 280.0, dt.date(2023, 3, 5): 291.0}
-    late = spark.read.parquet(os.path.join(out, "late_days")).collect()
+    late = jobs.late_days(spark, out).collect()
     assert [tuple(r)[:4] for r in late] == [(dt.date(2023, 3, 1), 2, 1, 280.0)]
 
 
