@@ -2,8 +2,8 @@
 
 Every word begins a suffix: itself and the words after it, as far as the longest phrase
 reaches. Sorted suffixes hold each phrase as one stretch, whose size is the phrase's
-count. A first pass counts single words. In the second, suffixes end before words that
-are too rare for any frequent phrase, equal ones are added up in their task, and all
+count. Two passes first count single words and pairs of words. In the third, suffixes end
+where a word or pair is too rare for any frequent phrase, equal ones are added up in their task, and all
 are routed by their leading words to ranges of even size. Each range is sorted by
 three-way partitioning, one word at a time, and partitions below the minimum are left unsorted.
 """
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +29,10 @@ _UPPER = bytes(range(65, 91))
 _CLEAN = bytes.maketrans(_UPPER + b"\t" + BREAKS, _UPPER.lower() + b" " + b"." * len(BREAKS))
 # Texts are read in blocks of about this size, which bounds a task's memory.
 BLOCK_BYTES = 16_000_000
-# A bit for each frequent word's hash. Rare words that share one only cost time.
-FILTER_BITS = 1 << 25
+# A bit for the hash of each frequent word or pair. Rare ones that share it only cost time.
+FILTER_BITS = 1 << 27
 _BITMAP_BITS = 1 << 15
+_MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
@@ -66,30 +68,41 @@ class _FrequentWords(dict):
     def __init__(self, group: str, bits: np.ndarray):
         from xxhash import xxh64_intdigest
 
-        self.hash, self.bits, self.words = xxh64_intdigest, bits, []
+        self.hash, self.bits, self.words, self.hashes = xxh64_intdigest, bits, [], [0]
         self.seed = xxh64_intdigest(group.encode(), 42)
         self[b"."] = 0
 
     def __missing__(self, word: bytes) -> int:
-        bit = self.hash(word, self.seed) % FILTER_BITS
-        number = 0
+        hashed = self.hash(word, self.seed)
+        bit, number = hashed % FILTER_BITS, 0
         if self.bits[bit >> 3] >> (bit & 7) & 1:
             self.words.append(word)
+            self.hashes.append(hashed)
             number = len(self.words)
         self[word] = number
         return number
 
-
-def _suffix_counts(words: list[bytes], numbers: _FrequentWords, max_words: int) -> tuple[pa.Array, np.ndarray]:
-    """The distinct suffixes of two frequent words or more, joined by tabs, and their counts."""
-    first = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-    columns = [first]
-    for k in range(1, min(max_words, len(words))):
-        following = np.zeros_like(first)
-        following[:-k] = first[k:]
-        columns.append(np.where(columns[-1] > 0, following, 0))
-    rows = np.stack(columns, 1)
-    rows = rows[(rows[:, :2] > 0).all(1) & (rows.shape[1] > 1)]
+    def numbered(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' numbers, and for each place a hash of the word there and the next one, 0 if either is rare."""
+        found = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        hashes = np.array(self.hashes, np.uint64)[found]
+        pairs = (hashes[:-1] ^ (hashes[:-1] >> _SHIFT)) * _MULTIPLIER + hashes[1:]
+        pairs ^= pairs >> _SHIFT
+        return found, np.append(np.where((found[:-1] > 0) & (found[1:] > 0), pairs, np.uint64(0)), np.uint64(0))[:len(found)]
+
+
+def _suffix_counts(words: list[bytes], numbers: _FrequentWords, pair_bits: np.ndarray, max_words: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct suffixes of frequent pairs, joined by tabs, and their counts."""
+    first, pairs = numbers.numbered(words)
+    bits = pairs % np.uint64(FILTER_BITS)
+    goes_on = (pairs != 0) & (pair_bits[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 > 0)
+    begins = np.flatnonzero(goes_on)
+    rows = np.zeros((len(begins), max_words), np.int32)
+    rows[:, 0] = first[begins]
+    inside = np.ones(len(begins), bool)
+    for k in range(1, max_words):  # a frequent pair is never the last word, so its places don't run over the end
+        inside[inside] = goes_on[begins[inside] + k - 1]
+        rows[inside, k] = first[begins[inside] + k]
     rows = rows[np.lexsort(rows.T[::-1])]
     starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1))) if len(rows) else np.zeros(0, int)
     counts = np.diff(np.append(starts, len(rows)))
@@ -158,24 +171,38 @@ def _extreme(rows: np.ndarray, choose) -> int:
     return pointers[0]
 
 
+def _filter_of(hashes: DataFrame) -> Broadcast:
+    """A bitmap of a column of hashes for all tasks, of the same size however many there are."""
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+    bitmaps = hashes.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / _BITMAP_BITS).alias("place")).agg(
+        F.bitmap_construct_agg(F.col("bit") % _BITMAP_BITS).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for row in bitmaps.toLocalIterator():
+        bits[row.place] = np.frombuffer(row.bits, np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
 def _phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases of up to ``max_words`` words with ``min_count`` or more, and all words of each group."""
-    spark = docs.sparkSession
     words = stored(docs.mapInArrow(_word_counts, "group string, phrase string, n long").groupBy("group", "phrase").agg(
         F.sum("n").alias("n")), "word_counts")
     frequent = words.where(F.col("n") >= min_count)
-    bit = F.xxhash64("group", "phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bitmaps = frequent.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / _BITMAP_BITS).alias("place")).agg(
-        F.bitmap_construct_agg(F.col("bit") % _BITMAP_BITS).alias("bits"))
-    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for row in bitmaps.collect():  # 4 MB at most
-        bits[row.place] = np.frombuffer(row.bits, np.uint8)
-    handed_out = spark.sparkContext.broadcast(bits.ravel())
+    word_bits = _filter_of(frequent.select(F.xxhash64("group", "phrase")))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            for group, found in block.items():
+                hashes, counts = np.unique(_FrequentWords(group, word_bits.value).numbered(found)[1], return_counts=True)
+                some = hashes != 0
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[some].view(np.int64)), pa.array(counts[some])], ["pair", "n"])
+
+    frequent_pairs = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    pair_bits = _filter_of(frequent_pairs.select("pair"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for group, found in block.items():
-                joined, counts = _suffix_counts(found, _FrequentWords(group, handed_out.value), max_words)
+                joined, counts = _suffix_counts(found, _FrequentWords(group, word_bits.value), pair_bits.value, max_words)
                 table = pa.table([pa.array([group] * len(joined), pa.string()), joined, pa.array(counts, pa.int64())], ["group", "phrase", "n"])
                 yield from table.to_batches(max_chunksize=100_000)
 
