@@ -3,8 +3,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import time
 
-from synopflow.llm.html_text import main_text, main_text_column
+from synopflow.llm.html_text import main_text, main_text_column, marks_of
 from synopflow.llm.warc import parse_archive, read_archives, write_archives
 
 STORY = "It was a day of rain and the wind was with us in the town, as it had been for all of the week before."
@@ -52,6 +53,49 @@ def test_pages_without_regions_use_density_and_neighbours():
     assert main_text(page) == f"A headline\n{STORY}\nShort end.\n{STORY}"
 
 
+def test_names_that_mark_an_element():
+    named = {"comments-open": "", "post": "", "no-sidebar": "", "download": "", "research": "", "commentlist": "comment", "siteFooter": "footer",
+             "leftnav": "nav", "comment-list": "comment", "main-menu": "menu", "mainContent": "", "content-sidebar-wrap": "sidebar"}
+    assert {name: "".join(marks_of(name)) for name in named} == named
+    comments = f'<ol class="commentlist"><li><p>{STORY} So true.</p></li></ol>'
+    footer, menu = f'<div class="siteFooter"><p>{STORY} All rights reserved.</p></div>', f'<div id="leftnav"><p>{STORY} Menu.</p></div>'
+    for body in (f"<article>{{}}</article>", "<div>{}</div>"):
+        page = f"{menu}{body.format(f'<h1>Title</h1><p>{STORY} {STORY}</p><p>{STORY}</p>')}{comments}{footer}"
+        assert main_text(page) == f"Title\n{STORY} {STORY}\n{STORY}"
+
+
+def test_marks_never_reject_the_only_article():
+    for name in ("post comments-open", "comment", "sidebar"):
+        assert main_text(f'<article class="{name}"><p>{STORY}</p></article><div>Imprint</div>') == STORY
+    comment = f'<article class="comment"><p>{STORY} {STORY} Well said.</p></article>'
+    assert main_text(f"<article><p>{STORY}</p></article>{comment}") == STORY
+
+
+def test_languages_without_known_stop_words():
+    paragraph = "昨日は一日中雨が降り続き、町の通りには人の姿がほとんど見られなかった。" * 5
+    page = f"<div><a href=/>ホーム</a></div><h1>天気</h1><p>{paragraph}</p><p>短い文。</p><p>{paragraph}</p><div><a href=/x>{'リンク' * 30}</a></div>"
+    assert main_text(page) == f"天気\n{paragraph}\n短い文。\n{paragraph}"
+    # Made-up words of no language.
+    other = "zorna velki trupo marenti colvas " * 8
+    assert main_text(f"<div><p>{other}</p><p>{other}</p></div>") == f"{other.strip()}\n{other.strip()}"
+
+
+def test_stray_quotes_hide_no_text():
+    assert main_text(f"<article><p title=it's>{STORY}</p><p>It's</p><p>{STORY}</p></article>") == f"{STORY}\nIt's\n{STORY}"
+    assert main_text(f'<article><p class="a"">{STORY}</p><p b=">">{STORY}</p></article>') == f"{STORY}\n{STORY}"
+    assert main_text(f'<p class="never closed>{STORY}</p><p>{STORY}</p>') == f"{STORY}\n{STORY}"
+
+
+def test_junk_markup_takes_linear_time():
+    pieces = ["<a", "<a<", "<a b=\"", "<a b='>'", "<b =\">\"", "</script ", "<script></script ", "<!--", "<!", "</", "< ", "<div>", "<div></p>",
+              "<p>", "<a href=x>", "&amp", "&#", "<div class='", "class=", "<x y= "]
+    began = time.process_time()
+    for piece in pieces:
+        for page in (piece * (1_000_000 // len(piece)), f"<p>{STORY}</p>" + piece * 100_000 + ">"):
+            main_text(page)
+    assert time.process_time() - began < 120
+
+
 def test_odd_pages(spark):
     assert main_text(None) == main_text("") == main_text("<p></p>") == main_text("<script>never closed") == ""
     assert main_text("no markup at all") == "no markup at all"
