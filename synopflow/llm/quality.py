@@ -23,7 +23,8 @@ BATCH = 32
 LEARNING_RATE = 0.3
 # Labelled documents that training reads at most, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 3_000
-CACHED_WORDS = 500_000
+# Longer words seldom repeat, so the cache doesn't keep them.
+CACHED_WORDS, CACHED_WORD_CHARS = 500_000, 40
 # Written for a word that repeats the one before it, so repetition is one n-gram.
 DITTO = '"'
 
@@ -101,7 +102,9 @@ def scorer(classifier: SubwordClassifier) -> Callable[[str | None], float]:
 
     def learned(word: str) -> tuple[float, int]:
         buckets = word_features(word)
-        known[word] = found = (sum([margins[b] for b in buckets]), len(buckets))
+        found = (sum([margins[b] for b in buckets]), len(buckets))
+        if len(word) <= CACHED_WORD_CHARS:
+            known[word] = found
         return found
 
     def score(text: str | None) -> float:

@@ -26,7 +26,10 @@ _LATIN = f"{_LETTERS}(?=[!-/:-@\\[-`{{-~{_SPACE}]|\\Z)"
 _SPACED_WORDS = re.compile(f" ?{_LATIN}| ?[^{_SPACE}]+|[{_SPACE}]+(?=[{_SPACE}][^{_SPACE}])|[{_SPACE}]+")
 _WORDS = re.compile(f"{_LATIN}|[^{_SPACE}]+")
 _ONE_WORD = re.compile(f" ?{_LETTERS}")
+# Text without spaces comes in long pieces, which seldom repeat. Only shorter ones are
+# kept, so a full cache takes about 200 MB whatever the texts.
 CACHED_PIECES = 1_000_000
+CACHED_PIECE_CHARS = 40
 
 
 def _splitter(description: dict):
@@ -50,11 +53,11 @@ def _byte_characters() -> dict[int, str]:
 
 
 class TokenEncoder:
-    """Encodes texts to the ids the tokenizer file gives for them, without special tokens.
+    """Encodes texts to the ids the tokenizer gives for them, without adding special tokens.
 
-    Strings such as ``<|endoftext|>`` inside a text are ordinary text. Ids come as
-    little-endian unsigned integers of ``dtype`` (16 bits where the vocabulary
-    allows it).
+    A special token's own string inside a text, such as ``<|endoftext|>``, becomes its id, as
+    the tokenizer has it. Ids come as little-endian unsigned integers of ``dtype`` (16 bits
+    where the vocabulary allows it).
     """
 
     def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
@@ -62,12 +65,16 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
-        self.split = _splitter(description)
+        added = description.get("added_tokens") or []
+        # A text is first cut at these strings, unless a token also takes characters beside it.
+        plain = not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        self.split = _splitter(description) if plain else None
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self.added = {token["content"]: token["id"].to_bytes(self.dtype.itemsize, "little") for token in added}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
         self.cached_pieces = cached_pieces
         self.cache: dict[str, bytes] = {}
 
@@ -88,16 +95,28 @@ class TokenEncoder:
         size = self.dtype.itemsize
         return b"".join([t.id.to_bytes(size, "little") for t in self.tokenizer.model.tokenize(text)])
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode the pieces that the cache lacks and return the long ones, which it doesn't keep."""
         if len(self.cache) > self.cached_pieces:
             self.cache.clear()
         rest = []
         for piece in set(pieces).difference(self.cache):
-            if _ONE_WORD.fullmatch(piece):
+            if len(piece) <= CACHED_PIECE_CHARS and _ONE_WORD.fullmatch(piece):
                 self.cache[piece] = self._encode_word(piece)
             else:
                 rest.append(piece)
-        self.cache.update(zip(rest, self._encode(rest)))
+        encoded = dict(zip(rest, self._encode(rest)))
+        self.cache.update((piece, ids) for piece, ids in encoded.items() if len(piece) <= CACHED_PIECE_CHARS)
+        return encoded
+
+    def _encode_part(self, text: str) -> bytes:
+        """The ids of a text without strings of special tokens."""
+        pieces = self.split(text)
+        try:
+            return b"".join([self.cache[p] for p in pieces])
+        except KeyError:
+            long = self._learn(pieces)
+            return b"".join([self.cache[p] if p in self.cache else long[p] for p in pieces])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; None counts as empty."""
@@ -105,12 +124,9 @@ class TokenEncoder:
             return b""
         if self.split is None:
             return self._encode([text])[0]
-        pieces = self.split(text)
-        try:
-            return b"".join([self.cache[p] for p in pieces])
-        except KeyError:
-            self._learn(pieces)
-            return b"".join([self.cache[p] for p in pieces])
+        if not any(content in text for content in self.added):
+            return self._encode_part(text)
+        return b"".join([self.added[part] if part in self.added else self._encode_part(part) for part in self.cut(text)])
 
 
 _ENCODERS: dict[str, TokenEncoder] = {}

@@ -19,7 +19,6 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 def _ids(path: str, text: str | None) -> list[int]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -27,16 +26,24 @@ def _ids(path: str, text: str | None) -> list[int]:
 def test_cached_encoder_equals_whole_texts(tokenizers, name):
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t", "a", "Bc", "'s", "'", "é", "́", "12", "!", "　", "\xa0", "\x1c", "\x85", "日本", "İ", "Σ", "Å", "ſ",
-             "<|endoftext|>", "😀", "‍", "word", "Word,", " the"]
+             "<|endoftext|>", "<|startoftext|>", "<|END", "語" * 60, "😀", "‍", "word", "Word,", " the"]
     encode = TokenEncoder(os.path.join(tokenizers, name), cached_pieces=50)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(3_000)]
     plain = Tokenizer.from_file(os.path.join(tokenizers, name))
-    plain.encode_special_tokens = True
     for text, expected in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(encode.encode(text), encode.dtype).tolist() == expected.ids, repr(text)
     assert encode.encode(None) == b""
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_cache_stays_small_for_texts_without_spaces(tokenizers, name):
+    rng = random.Random(4)
+    encode = TokenEncoder(os.path.join(tokenizers, name))
+    for _ in range(50):
+        encode.encode("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(20_000)))
+    assert sum(len(piece) + len(ids) for piece, ids in encode.cache.items()) < 10_000
+
+
 def test_coded_blocks_decode_whole_and_from_checkpoints():
     rng = np.random.default_rng(4)
     for n in (1, 7, 257, 70_000, 600_001):
