@@ -4,8 +4,8 @@ Every word begins a suffix: itself and the words after it, as far as the longest
 reaches. Sorted suffixes hold each phrase as one stretch, whose size is the phrase's
 count. Two passes first count single words and pairs of words. In the third, suffixes end
 where a word or pair is too rare for any frequent phrase, equal ones are added up in their task, and all
-are routed by their leading words to ranges of even size. Each range is sorted by
-three-way partitioning, one word at a time, and partitions below the minimum are left unsorted.
+are routed by their two leading words. Each task sorts what it gets by three-way
+partitioning, one word at a time, and leaves partitions below the minimum unsorted.
 """
 
 from __future__ import annotations
@@ -91,8 +91,14 @@ class _FrequentWords(dict):
         return found, np.append(np.where((found[:-1] > 0) & (found[1:] > 0), pairs, np.uint64(0)), np.uint64(0))[:len(found)]
 
 
-def _suffix_counts(words: list[bytes], numbers: _FrequentWords, pair_bits: np.ndarray, max_words: int) -> tuple[pa.Array, np.ndarray]:
-    """The distinct suffixes of frequent pairs, joined by tabs, and their counts."""
+def _suffixes(
+    words: list[bytes], numbers: _FrequentWords, pair_bits: np.ndarray, crowded: np.ndarray, routes: int, max_words: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct suffixes of frequent pairs as rows of word numbers, with their counts, routes and whether their pair is crowded.
+
+    All suffixes with the same two leading words take one route. Those of a ``crowded`` pair
+    are spread by their third word.
+    """
     first, pairs = numbers.numbered(words)
     bits = pairs % np.uint64(FILTER_BITS)
     goes_on = (pairs != 0) & (pair_bits[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 > 0)
@@ -103,45 +109,64 @@ def _suffix_counts(words: list[bytes], numbers: _FrequentWords, pair_bits: np.nd
     for k in range(1, max_words):  # a frequent pair is never the last word, so its places don't run over the end
         inside[inside] = goes_on[begins[inside] + k - 1]
         rows[inside, k] = first[begins[inside] + k]
-    rows = rows[np.lexsort(rows.T[::-1])]
+    order = np.lexsort(rows.T[::-1])
+    rows, leading = rows[order], pairs[begins][order]
     starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1))) if len(rows) else np.zeros(0, int)
     counts = np.diff(np.append(starts, len(rows)))
-    rows = rows[starts]
+    rows, leading = rows[starts], leading[starts]
+    spread = np.isin(leading, crowded)
+    if max_words > 2:
+        leading[spread] += np.array(numbers.hashes, np.uint64)[rows[spread, 2]]
+    return rows, counts, (leading >> np.uint64(33)) % np.uint64(routes), spread
+
+
+def _packed(group: str, words: list[bytes], rows: np.ndarray, counts: np.ndarray, route: np.ndarray, spread: np.ndarray) -> pa.RecordBatch:
+    """One record for each route of a block: its suffixes as lines of words between tabs, and their counts."""
+    place = route.astype(np.int64) * 2 + spread
+    order = np.argsort(place, kind="stable")
+    rows, counts, place = rows[order], counts[order], place[order]
     filled = rows > 0
-    offsets = np.append(0, np.cumsum(filled.sum(1))).astype(np.int32)
-    each = pa.array(numbers.words, pa.binary()).cast(pa.string()).take(pa.array(rows[filled] - 1))
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), each), "\t"), counts
+    each = pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(rows[filled] - 1))
+    lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(filled.sum(1))).astype(np.int32)), each), "\t")
+    places, starts = np.unique(place, return_index=True)
+    offsets = pa.array(np.append(starts, len(rows)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([
+        pa.array((places // 2).astype(np.int32)), pa.array(places % 2 == 1), pa.array([group] * len(places), pa.string()),
+        pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n"), pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+    ], ["route", "spread", "group", "suffixes", "counts"])
 
 
-def frequent_prefixes(columns: list[np.ndarray], counts: np.ndarray, least: np.ndarray, min_count: int) -> Iterator[tuple[int, int, int]]:
+def frequent_prefixes(columns: list[np.ndarray], counts: np.ndarray, min_count: int, spread: np.ndarray, whole_from: int) -> Iterator[tuple[int, int, int]]:
     """Row, length and count of every prefix with ``min_count`` or more, by multikey quicksort.
 
     ``columns`` hold the sequences' words as numbers, 0 after the end. Row pointers are
     parted into those below, at and above a pivot in one column; the middle part shares
-    a prefix, is counted and goes on with the next column. ``least`` decides which parts are
-    worth sorting: it equals ``counts``, but for rows whose prefixes must all be returned.
+    a prefix, is counted and goes on with the next column. Parts below the minimum are left as
+    they are. Only a part of the sequences marked ``spread`` may be here, so their prefixes
+    shorter than ``whole_from`` are returned with any count.
     """
     parts = [(np.arange(len(counts)), 0)]
+
+    def matters(rows: np.ndarray, length: int) -> bool:
+        return len(rows) > 0 and (counts[rows].sum() >= min_count or length < whole_from and bool(spread[rows].any()))
+
     while parts:
         rows, depth = parts.pop()
         keys = columns[depth][rows]
         pivot = keys[len(keys) // 2]
         below, above = keys < pivot, keys > pivot
-        for side in (below, above):
-            side_rows = rows[side]
-            if len(side_rows) and least[side_rows].sum() >= min_count:
-                parts.append((side_rows, depth))
-        equal = rows[~(below | above)] if below.any() or above.any() else rows
-        if pivot and least[equal].sum() >= min_count:
+        parts += [(side, depth) for side in (rows[below], rows[above]) if matters(side, depth + 1)]
+        equal = rows[~(below | above)]
+        if pivot and matters(equal, depth + 1):
             yield int(equal[0]), depth + 1, int(counts[equal].sum())
             if depth + 1 < len(columns):
                 parts.append((equal, depth + 1))
 
 
-def _numbered(batches: Iterator[pa.RecordBatch], width: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """All words of a range in byte order, its rows as numbers of them from 1 (the group first), and their counts."""
+def _numbered(batches: Iterator[pa.RecordBatch], width: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """All words that a task gets, its suffixes as numbers of them from 1 (the group first), their counts and whether they are spread."""
     numbers: dict[str, int] = {}
-    found, counts = [np.zeros((0, width), np.int32)], [np.zeros(0, np.int64)]
+    found, counts, spread = [np.zeros((0, width), np.int32)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
 
     def numbered(words: pa.Array) -> np.ndarray:
         encoded = words.dictionary_encode()
@@ -149,26 +174,15 @@ def _numbered(batches: Iterator[pa.RecordBatch], width: int) -> tuple[list[str],
         return each[encoded.indices.to_numpy()]
 
     for batch in batches:
-        words = pc.split_pattern(batch.column("phrase"), "\t")
-        lengths = pc.list_value_length(words).to_numpy()
-        rows = np.zeros((batch.num_rows, width), np.int32)
-        rows[:, 0] = numbered(batch.column("group"))
-        rows[:, 1:][np.arange(width - 1) < lengths[:, None]] = numbered(words.flatten())
+        each = pc.list_value_length(batch.column("counts")).to_numpy()
+        words = pc.split_pattern(pc.split_pattern(batch.column("suffixes"), "\n").flatten(), "\t")
+        rows = np.zeros((len(words), width), np.int32)
+        rows[:, 0] = np.repeat(numbered(batch.column("group")), each)
+        rows[:, 1:][np.arange(width - 1) < pc.list_value_length(words).to_numpy()[:, None]] = numbered(words.flatten())
         found.append(rows)
-        counts.append(batch.column("n").to_numpy())
-    in_order = sorted(numbers)
-    places = np.zeros(len(numbers) + 1, np.int32)
-    places[[numbers[word] for word in in_order]] = np.arange(1, len(numbers) + 1)
-    return in_order, places[np.concatenate(found)], np.concatenate(counts)
-
-
-def _extreme(rows: np.ndarray, choose) -> int:
-    """The first or last row in lexicographic order."""
-    pointers = np.arange(len(rows))
-    for column in rows.T:
-        keys = column[pointers]
-        pointers = pointers[keys == choose(keys)]
-    return pointers[0]
+        counts.append(batch.column("counts").flatten().to_numpy())
+        spread.append(np.repeat(batch.column("spread").to_numpy(zero_copy_only=False), each))
+    return list(numbers), np.concatenate(found), np.concatenate(counts), np.concatenate(spread)
 
 
 def _filter_of(hashes: DataFrame) -> Broadcast:
@@ -196,31 +210,33 @@ def _phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[Dat
                 some = hashes != 0
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[some].view(np.int64)), pa.array(counts[some])], ["pair", "n"])
 
-    frequent_pairs = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    counted_pairs = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    frequent_pairs = stored(counted_pairs.where(F.col("n") >= min_count), "pair_counts")
     pair_bits = _filter_of(frequent_pairs.select("pair"))
+    routes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No more than four pairs a route can hold a quarter of a route's even share.
+    share = (frequent_pairs.agg(F.sum("n")).first()[0] or 0) / (4 * routes)
+    crowded = np.array([row.pair for row in frequent_pairs.where(F.col("n") > share).collect()], np.int64).view(np.uint64)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for group, found in block.items():
-                joined, counts = _suffix_counts(found, _FrequentWords(group, word_bits.value), pair_bits.value, max_words)
-                table = pa.table([pa.array([group] * len(joined), pa.string()), joined, pa.array(counts, pa.int64())], ["group", "phrase", "n"])
-                yield from table.to_batches(max_chunksize=100_000)
+                numbers = _FrequentWords(group, word_bits.value)
+                yield _packed(group, numbers.words, *_suffixes(found, numbers, pair_bits.value, crowded, routes, max_words))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, rows, counts = _numbered(batches, max_words + 1)
+        names, rows, counts, spread = _numbered(batches, max_words + 1)
         if not len(rows):
             return
-        # A range may hold only a part of the phrases that its first and last suffix begin with.
-        least = counts.copy()
-        least[[_extreme(rows, np.min), _extreme(rows, np.max)]] += min_count
+        columns = list(np.ascontiguousarray(rows.T))
         found = [(names[rows[row, 0] - 1], "\t".join([names[w - 1] for w in rows[row, 1:length]]), count)
-                 for row, length, count in frequent_prefixes(list(np.ascontiguousarray(rows.T)), counts, least, min_count) if length > 2]
+                 for row, length, count in frequent_prefixes(columns, counts, min_count, spread, whole_from=4) if length > 2]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["group", "phrase", "n"])
 
-    shape = "group string, phrase string, n long"
-    routed = stored(docs.mapInArrow(suffixes, shape), "suffixes").repartitionByRange("group", F.split("phrase", "\t"))
-    counted = routed.mapInArrow(phrases, shape).groupBy("group", "phrase").agg(F.sum("n").alias("n"))
+    packed = docs.mapInArrow(suffixes, "route int, spread boolean, group string, suffixes string, counts array<long>")
+    counted = packed.repartitionById(routes, F.col("route")).mapInArrow(phrases, "group string, phrase string, n long").groupBy(
+        "group", "phrase").agg(F.sum("n").alias("n"))
     return (stored(counted.where(F.col("n") >= min_count).union(frequent), "phrase_counts"),
             words.groupBy("group").agg(F.sum("n").alias("n_words")))
 

@@ -74,11 +74,11 @@ def test_quicksort_counts_every_frequent_prefix():
     rng = np.random.default_rng(1)
     rows = rng.integers(0, 5, (400, 4))
     rows[np.cumsum(rows == 0, axis=1) > 0] = 0
-    counts = rng.integers(1, 9, 400)
-    found = {tuple(rows[row, :length]): count for row, length, count in frequent_prefixes(list(rows.T), counts, counts, 30)}
+    counts, spread = rng.integers(1, 9, 400), rows[:, 0] == 3
+    found = {tuple(rows[row, :length]): count for row, length, count in frequent_prefixes(list(rows.T), counts, 30, spread, whole_from=3)}
     expected = Counter()
     for row, count in zip(rows.tolist(), counts.tolist()):
         for length in range(1, 5):
             if row[length - 1]:
                 expected[tuple(row[:length])] += count
-    assert found == {prefix: count for prefix, count in expected.items() if count >= 30}
+    assert found == {prefix: count for prefix, count in expected.items() if count >= 30 or prefix[0] == 3 and len(prefix) < 3}
