@@ -13,14 +13,14 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from synopflow.plans import exports, observations
+from synopflow.plans import analyses, climate, exports, observations
 from synopflow.session import build_session
 
 
 def available_jobs() -> dict:
     """Jobs of the form job(spark, tables_dir) -> DataFrame, by name."""
     jobs = {}
-    for module in (observations, exports):
+    for module in (observations, climate, analyses, exports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

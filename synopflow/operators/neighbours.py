@@ -33,6 +33,25 @@ def cubes_around(placed: DataFrame) -> DataFrame:
     return placed
 
 
+def _placed(places: DataFrame) -> DataFrame:
+    degrees = (F.col(c).cast("double").alias(c) for c in ("latitude", "longitude"))
+    return places.select("station_id", *degrees)
+
+
+def _near(places: DataFrame, others: DataFrame, edge_km: float) -> DataFrame:
+    """``station_id``, ``neighbour_id`` and ``km`` of all pairs in the same or neighbouring cubes."""
+    others = others.withColumns(cube(edge_km)).select(
+        F.col("station_id").alias("neighbour_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "x", "y", "z")
+    km = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    return cubes_around(places.withColumns(cube(edge_km))).join(others, ["x", "y", "z"]).select("station_id", "neighbour_id", km.alias("km"))
+
+
+def stations_within(places: DataFrame, max_km: float) -> DataFrame:
+    """``station_id`` and ``neighbour_id`` of all stations at most ``max_km`` apart, each station with itself too."""
+    places = _placed(places)
+    return _near(places, places, max_km).where(F.col("km") <= max_km).select("station_id", "neighbour_id")
+
+
 def nearest_stations(places: DataFrame, k: int) -> DataFrame:
     """``station_id`` and ``neighbour_id`` for the ``k`` nearest other stations of each, or all if fewer.
 
@@ -42,15 +61,12 @@ def nearest_stations(places: DataFrame, k: int) -> DataFrame:
     edge of a cube look again among larger cubes, until a cube holds half the globe.
     """
     work_dir(places.sparkSession)
-    places = places.select("station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"))
+    places = _placed(places)
     pending, found, edge = places, None, FIRST_EDGE_KM
     while True:
-        others = places.withColumns(cube(edge)).select(
-            F.col("station_id").alias("neighbour_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "x", "y", "z")
-        km = distance_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-        near = cubes_around(pending.withColumns(cube(edge))).join(others, ["x", "y", "z"]).where("station_id <> neighbour_id")
         by_distance = Window.partitionBy("station_id").orderBy("km", "neighbour_id")
-        ranked = near.select("station_id", "neighbour_id", km.alias("km")).withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
+        ranked = _near(pending, places, edge).where("station_id <> neighbour_id").withColumn(
+            "rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
         last_round = edge > 2 * EARTH_RADIUS_KM
         if not last_round:
             certain = ranked.where((F.col("rank") == k) & (F.col("km") <= edge)).select("station_id")
