@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -35,14 +36,18 @@ def _scan(batches: Iterator[pa.RecordBatch], compared: list[str], carried: list[
     pieces: list[pa.RecordBatch] = []
     last: dict[str, pa.Scalar] = {}
     at_edge = True
+    # Partitions follow the sort, so their number and a row's place in them tell its place in all rows.
+    next_place = TaskContext.get().partitionId() << 33
 
     def groups(parts: list[pa.RecordBatch], starts: np.ndarray, edge: bool) -> Iterator[pa.RecordBatch]:
+        nonlocal next_place
         rows = pa.Table.from_batches(parts)
+        place, next_place = next_place + np.asarray(starts, np.int64), next_place + rows.num_rows
         sizes = np.diff(np.append(starts, rows.num_rows))
         leads = np.zeros(rows.num_rows, bool)
         leads[starts] = True
         firsts = rows.column(first).take(pa.array(np.repeat(starts, sizes)))
-        for name, values in (("group_first", firsts), ("group_size", pa.array(np.repeat(sizes, sizes))),
+        for name, values in (("group_first", firsts), ("group_size", pa.array(np.repeat(sizes, sizes))), ("place", pa.array(np.repeat(place, sizes))),
                              ("leads", pa.array(leads)), ("at_edge", pa.array(np.full(rows.num_rows, edge)))):
             rows = rows.append_column(name, values)
         yield from rows.combine_chunks().to_batches(max_chunksize=50_000)
@@ -80,6 +85,7 @@ def sorted_groups(
     *,
     descending: bool = False,
     compared: list[str] | None = None,
+    ranked: bool = False,
 ) -> DataFrame:
     """``rows`` without the columns that only ``compared`` names, plus each row's group.
 
@@ -87,7 +93,8 @@ def sorted_groups(
     orders the rows of a group and comes first in its own order. ``compared``
     (default: the key) are the columns whose equality makes a group; they must
     follow from no more than the sort on ``key``. Adds ``group_first`` (the rank
-    of the group's first row; nulls come last) and ``group_size``.
+    of the group's first row; nulls come last) and ``group_size``, and if ``ranked`` also
+    ``group_rank``, a number that is equal within a group and grows with the key.
     """
     compared = compared or key
     carried = [c for c in rows.columns if c in key or c == rank or c not in compared]
@@ -95,13 +102,13 @@ def sorted_groups(
     sorted_rows = rows.repartitionByRange(*key, order).sortWithinPartitions(*key, order)
     schema = StructType([rows.schema[c] for c in carried] + [
         StructField("group_first", rows.schema[rank].dataType), StructField("group_size", LongType()),
-        StructField("leads", BooleanType()), StructField("at_edge", BooleanType()),
+        StructField("place", LongType()), StructField("leads", BooleanType()), StructField("at_edge", BooleanType()),
     ])
     pieces = stored(sorted_rows.mapInArrow(lambda batches: _scan(batches, compared, carried, rank), schema), "sorted_groups")
     best = F.max if descending else F.min
     totals = (
         pieces.where("at_edge AND leads").groupBy(*key)
-        .agg(best("group_first").alias("whole_first"), F.sum("group_size").alias("whole_size"))
+        .agg(best("group_first").alias("whole_first"), F.sum("group_size").alias("whole_size"), F.min("place").alias("whole_place"))
     )
     joined = pieces.join(F.broadcast(totals), on=key, how="left")
     whole = F.col("at_edge")
@@ -109,4 +116,5 @@ def sorted_groups(
         *carried,
         F.when(whole, F.col("whole_first")).otherwise(F.col("group_first")).alias("group_first"),
         F.when(whole, F.col("whole_size")).otherwise(F.col("group_size")).alias("group_size"),
+        *([F.when(whole, F.col("whole_place")).otherwise(F.col("place")).alias("group_rank")] if ranked else []),
     )

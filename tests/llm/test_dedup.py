@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from synopflow.llm.components import connected_components
@@ -89,18 +90,19 @@ def test_components_of_long_chains(spark):
 
 
 def _without_runs(rows: list[tuple], min_words: int) -> dict:
-    """Texts after deleting every run of enough words that occurs earlier, found by comparing all pairs."""
+    """Texts after deleting every shortest run of enough words whose first copy stands clear of it, found by comparing all pairs."""
     docs = [(k, t.split("\n")) for k, t in sorted(rows)]
-    places = [(d, p) for d, (_, lines) in enumerate(docs) for p in range(len(lines))]
-    delete = set()
-    for x, (d, p) in enumerate(places):
-        for e, q in places[:x]:
-            n = words = 0
-            while p + n < len(docs[d][1]) and q + n < len(docs[e][1]) and docs[d][1][p + n] == docs[e][1][q + n]:
-                words += len(docs[d][1][p + n].split())
-                n += 1
-            if words >= min_words:
-                delete |= {(d, p + k) for k in range(n)}
+    first, delete = {}, set()
+    for d, (_, lines) in enumerate(docs):
+        words = [len(line.split()) for line in lines]
+        runs = set()
+        for p in range(len(lines)):
+            runs |= {(p, next((n for n in range(p + 1, len(lines) + 1) if sum(words[p:n]) >= min_words), None))}
+            runs |= {(next((n for n in range(p, -1, -1) if sum(words[n:p + 1]) >= min_words), None), p + 1)}
+        for start, end in sorted(r for r in runs if None not in r):
+            e, q = first.setdefault(tuple(lines[start:end]), (d, start))
+            if e != d or start >= q + end - start:
+                delete |= {(d, p) for p in range(start, end)}
     return {k: "\n".join(x for p, x in enumerate(lines) if (d, p) not in delete) for d, (k, lines) in enumerate(docs)}
 
 
@@ -122,11 +124,21 @@ def test_repeated_runs_match_comparing_all_suffixes(spark):
         assert expected != dict(rows)
 
 
+def test_overlapping_repeats_keep_their_first_copy(spark):
+    ten, verse = "a b c d e f g h i j", "one two three four five\nsix seven eight nine ten"
+    other = "\n".join(f"{k} {ten}" for k in range(9))
+    texts = ["\n".join([ten] * 6), "\n".join([verse] * 5), other, f"before\n{other}\nafter", "\n".join([f"x {ten}"] * 40), f"{other}\n{other}"]
+    found = {r.doc_id: r for r in without_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[k].text for k in range(6)] == [*texts[:3], "before\nafter", "\n".join([f"x {ten}"] * 5), ""]
+    assert [found[k].removed_lines for k in range(6)] == [0, 0, 0, 9, 35, 18]
+
+
 def test_repeated_runs_keep_columns_and_odd_rows(spark, odd_docs, odd_rows, no_docs):
     found = without_repeated_runs(odd_docs, min_words=5).collect()
     assert len(found) == len(odd_rows) and {r.text for r in found if r.doc_id == 100} == {None}
     by_id = {r.doc_id: r for r in found}
     assert by_id[7].text and by_id[104].text == by_id[105].text == "" and by_id[103].text
     assert without_repeated_runs(no_docs).collect() == []
-    clash = spark.createDataFrame([(1, "a b", 5, "x")], "doc_id long, text string, document int, copies string")
+    clash = spark.createDataFrame([(1, "a b", 5, "x")], "doc_id long, text string, document int, copies string").withColumn(
+        "removed_lines", F.lit("y"))
     assert without_repeated_runs(clash).collect()[0].asDict() == {"doc_id": 1, "text": "a b", "document": 5, "copies": "x", "removed_lines": 0}
