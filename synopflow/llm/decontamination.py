@@ -129,7 +129,7 @@ def benchmark_overlap(
     block_bytes: int = BLOCK_BYTES,
     name: str = "overlap",
 ) -> DataFrame:
-    """``docs`` with a struct column ``name``: what each text shares with the benchmark.
+    """``docs`` with a struct column ``name`` at the end, in place of any of that name: what each text shares with the benchmark.
 
     Its fields are ``n_words``, ``n_hit`` (words inside any occurrence of a run of
     ``window_words`` words of an item; an item of fewer words is one run), ``n_items``,
@@ -142,13 +142,14 @@ def benchmark_overlap(
     spark = docs.sparkSession
     shared = [spark.sparkContext.broadcast(searches(rows, window_words))
               for rows in _blocks(benchmark, item_col, item_text_col, block_bytes)]
+    others = [F.col(f"`{c}`") for c in docs.columns if c != name]
     if len(shared) == 1:
 
         @F.pandas_udf(OVERLAP)
         def overlap(texts: pd.Series) -> pd.DataFrame:
             return _summaries((words, [occurrences(words, shared[0].value)]) for words in map(words_of, texts))
 
-        return docs.withColumn(name, overlap(F.col(text_col)))
+        return docs.select(*others, overlap(F.col(text_col)).alias(name))
 
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
     passes = [docs.select(digest.alias("digest"), F.lit(k).alias("block"), _occurrence_column(block, text_col).alias("found"))
@@ -164,5 +165,5 @@ def benchmark_overlap(
             (words_of(text), [(f["hits"], f["items"]) for f in (found if found is not None else [])])
             for text, found in zip(texts, findings))
 
-    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(by_text, "digest", "left")
-    return rows.select("row.*", joined(F.col(f"row.`{text_col}`"), F.col("found")).alias(name))
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text_col).alias("content"), digest.alias("digest")).join(by_text, "digest", "left")
+    return rows.select("row.*", joined(F.col("content"), F.col("found")).alias(name))

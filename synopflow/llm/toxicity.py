@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from synopflow.llm.quality import labelled_sample
+from synopflow.llm.stored import stored
 
 # Greek and Cyrillic letters that look like Latin ones.
 HOMOGLYPHS = str.maketrans("аеорсухіјѕԁһкмтвнαεορυικντ", "aeopcyxijsdhkmtbhaeopuiknt")
@@ -32,7 +33,6 @@ SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 9
 # An entry must be this much likelier in toxic texts, in log odds and in standard errors.
 MIN_LOG_ODDS, MIN_SCORE, MIN_TOXIC_TEXTS = 1.5, 3.5, 3
 MOSTLY = 0.8
-MAX_ENTRIES = 20_000
 # An exception is no likelier in toxic texts, by at least this many standard errors.
 MAX_EXCEPTION_SCORE = -1
 # Words of the longest phrases that can be exceptions.
@@ -72,20 +72,24 @@ def evidence(toxic: np.ndarray, clean: np.ndarray, toxic_total: int, clean_total
     return odds, odds / np.sqrt(1 / np.maximum(a, 1e-9) + 1 / np.maximum(b, 1e-9))
 
 
-def weigh(entries: list[tuple[str, int, int, int]], toxic_total: int, clean_total: int) -> dict[str, float]:
-    """Weights of a lexicon from (entry, count in toxic texts, in clean texts, toxic texts with it).
+def weigh(entries: DataFrame, toxic_total: int, clean_total: int) -> dict[str, float]:
+    """Weights of a lexicon from each ``entry``'s counts in ``toxic`` and ``clean`` texts and the toxic ``texts`` with it.
 
     An entry joins with its log odds where they are clearly positive, unless one longer
-    entry accounts for nearly all its toxic texts and is more to the point.
+    entry accounts for nearly all its toxic texts and is more to the point. Entries are judged
+    on the executors, so only the lexicon reaches the driver.
     """
-    if not entries:
-        return {}
-    longer: Counter = Counter()
-    for entry, toxic, _, _ in entries:
-        longer[entry[:-1]] = max(longer[entry[:-1]], toxic)
-    odds, scores = evidence(*(np.array([e[k] for e in entries], float) for k in (1, 2)), toxic_total, clean_total)
-    return {entry: float(weight) for (entry, toxic, _, texts), weight, score in zip(entries, odds, scores)
-            if longer[entry] < MOSTLY * toxic and weight >= MIN_LOG_ODDS and score >= MIN_SCORE and texts >= MIN_TOXIC_TEXTS}
+
+    @F.pandas_udf("double")
+    def weight(toxic: pd.Series, clean: pd.Series) -> pd.Series:
+        odds, scores = evidence(toxic.to_numpy(float), clean.to_numpy(float), toxic_total, clean_total)
+        return pd.Series(np.where((odds >= MIN_LOG_ODDS) & (scores >= MIN_SCORE), odds, 0.0))
+
+    longer = entries.groupBy(F.expr("left(entry, char_length(entry) - 1)").alias("entry")).agg(F.max("toxic").alias("longer"))
+    apart = entries.where(F.col("texts") >= MIN_TOXIC_TEXTS).join(longer, "entry", "left").where(
+        F.coalesce("longer", F.lit(0)) < MOSTLY * F.col("toxic"))
+    members = apart.select("entry", weight("toxic", "clean").alias("weight")).where("weight > 0")
+    return {row.entry: row.weight for row in sorted(members.collect())}
 
 
 def member_of(word: str, lexicon: dict[str, float]) -> str | None:
@@ -196,7 +200,7 @@ def train_toxicity_model(
 
     Only whole texts and labels are read; null labels and ids are left out, an id labelled
     twice takes its higher label, and null texts count as empty. Entries are counted on the
-    executors; at most ``MAX_ENTRIES`` of them reach the driver, the most toxic ones. A
+    executors, and those that tell toxic texts from clean ones make the lexicon. A
     second count finds the exceptions among all longer entries and phrases that contain a
     member of the lexicon. Without labelled toxic texts every score is the same.
     """
@@ -219,12 +223,10 @@ def train_toxicity_model(
         return sample.mapInArrow(counted, "entry string, toxic long, clean long, texts long").groupBy("entry").agg(
             *(F.sum(c).alias(c) for c in ("toxic", "clean", "texts")))
 
-    often = totals(entries_of).where((F.col("entry") == "") | (F.col("texts") >= MIN_TOXIC_TEXTS))
-    share = (F.col("toxic") / (F.col("toxic") + F.col("clean"))).desc()
-    rows = often.orderBy((F.col("entry") != ""), share, F.col("toxic").desc(), "entry").limit(MAX_ENTRIES).collect()
-    whole = next((r for r in rows if r.entry == ""), None)
+    often = stored(totals(entries_of).where((F.col("entry") == "") | (F.col("texts") >= MIN_TOXIC_TEXTS)), "toxic_entries")
+    whole = often.where("entry = ''").first()
     n_toxic, n_clean = (whole.toxic, whole.clean) if whole else (0, 0)
-    lexicon = weigh([tuple(r) for r in rows if r.entry], n_toxic, n_clean)
+    lexicon = weigh(often.where("entry <> ''"), n_toxic, n_clean)
     if lexicon:
         members, known = docs.sparkSession.sparkContext.broadcast(lexicon), {}
 

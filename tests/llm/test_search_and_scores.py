@@ -46,6 +46,15 @@ def test_overlap_matches_comparing_every_window(spark, odd_docs, odd_rows):
         assert sorted(map(tuple, found), key=key) == sorted(((i, *_overlap(t, items, 4)) for i, t, _ in rows), key=key)
 
 
+def test_overlap_replaces_a_column_of_its_name(spark):
+    docs = spark.createDataFrame([(1, "one two three", "mine", 5)], "doc_id long, text string, overlap string, digest int")
+    benchmark = spark.createDataFrame([("a", "one two"), ("b", "two three")], "item_id string, text string")
+    for block_bytes in (1, 1 << 20):
+        found = benchmark_overlap(docs, benchmark, block_bytes=block_bytes)
+        assert found.columns == ["doc_id", "text", "digest", "overlap"]
+        assert found.first().overlap.n_items == 2
+
+
 def test_overlap_of_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlap(odd_docs, none).where("overlap.contaminated").count() == 0
