@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from synopflow.session import work_dir
+from synopflow.stored import stored
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -14,11 +14,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Nodes are of any type that has an order. Each round points every larger neighbour of a
     node at the smallest node around it, then does the same among its smaller
     neighbours, until nothing changes. Rounds grow with the logarithm of the longest
-    chain, and each is checkpointed. Links with a null end are ignored.
+    chain, and each is stored, so lineage stays short. Links with a null end are ignored.
     """
-    work_dir(links.sparkSession)
     edges = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v")
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    edges = stored(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
     signature = None
     while True:
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -29,6 +28,6 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         around = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         larger = both.where("v > u").join(around, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         smaller = larger.join(larger.groupBy("u").agg(F.min("v").alias("m")), "u")
-        edges = smaller.select("v", "m").where("v <> m").union(smaller.select("u", "m")).toDF("u", "v").distinct().checkpoint()
+        edges = stored(smaller.select("v", "m").where("v <> m").union(smaller.select("u", "m")).toDF("u", "v").distinct(), "links")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
