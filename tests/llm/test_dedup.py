@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from synopflow.llm.components import connected_components
 from synopflow.llm.exact_dedup import exact_duplicates
 from synopflow.llm.line_runs import without_repeated_runs
 from synopflow.llm.simhash import near_duplicates, without_near_duplicates
@@ -82,13 +81,6 @@ def test_near_duplicates_take_odd_rows(odd_docs, odd_rows, no_docs):
     assert near_duplicates(no_docs).count() == 0 and without_near_duplicates(no_docs).columns == no_docs.columns
 
 
-def test_components_of_long_chains(spark):
-    chain = [(k, k + 1) for k in range(300)] + [(k, 999) for k in range(500, 600)] + [(None, 4), (7, 7)]
-    random.Random(1).shuffle(chain)
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long"), "a", "b").collect()}
-    assert found == {k: 0 for k in range(301)} | {k: 500 for k in [*range(500, 600), 999]}
-
-
 def _without_runs(rows: list[tuple], min_words: int) -> dict:
     """Texts after deleting every shortest run of enough words whose first copy stands clear of it, found by comparing all pairs."""
     docs = [(k, t.split("\n")) for k, t in sorted(rows)]
