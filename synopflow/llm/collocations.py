@@ -16,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from synopflow.llm.hash_filter import FILTER_BITS, hash_filter, may_hold
 from synopflow.stored import stored
 
 UNKNOWN_GROUP = "und"
@@ -29,9 +29,6 @@ _UPPER = bytes(range(65, 91))
 _CLEAN = bytes.maketrans(_UPPER + b"\t" + BREAKS, _UPPER.lower() + b" " + b"." * len(BREAKS))
 # Texts are read in blocks of about this size, which bounds a task's memory.
 BLOCK_BYTES = 16_000_000
-# A bit for the hash of each frequent word or pair. Rare ones that share it only cost time.
-FILTER_BITS = 1 << 27
-_BITMAP_BITS = 1 << 15
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
 
@@ -100,8 +97,7 @@ def _suffixes(
     are spread by their third word.
     """
     first, pairs = numbers.numbered(words)
-    bits = pairs % np.uint64(FILTER_BITS)
-    goes_on = (pairs != 0) & (pair_bits[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 > 0)
+    goes_on = (pairs != 0) & may_hold(pair_bits, pairs)
     begins = np.flatnonzero(goes_on)
     rows = np.zeros((len(begins), max_words), np.int32)
     rows[:, 0] = first[begins]
@@ -185,23 +181,12 @@ def _numbered(batches: Iterator[pa.RecordBatch], width: int) -> tuple[list[str],
     return list(numbers), np.concatenate(found), np.concatenate(counts), np.concatenate(spread)
 
 
-def _filter_of(hashes: DataFrame) -> Broadcast:
-    """A bitmap of a column of hashes for all tasks, of the same size however many there are."""
-    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
-    bitmaps = hashes.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / _BITMAP_BITS).alias("place")).agg(
-        F.bitmap_construct_agg(F.col("bit") % _BITMAP_BITS).alias("bits"))
-    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
-    for row in bitmaps.toLocalIterator():
-        bits[row.place] = np.frombuffer(row.bits, np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(bits.ravel())
-
-
 def _phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Counts of all phrases of up to ``max_words`` words with ``min_count`` or more, and all words of each group."""
     words = stored(docs.mapInArrow(_word_counts, "group string, phrase string, n long").groupBy("group", "phrase").agg(
         F.sum("n").alias("n")), "word_counts")
     frequent = words.where(F.col("n") >= min_count)
-    word_bits = _filter_of(frequent.select(F.xxhash64("group", "phrase")))
+    word_bits = hash_filter(frequent.select(F.xxhash64("group", "phrase")))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -212,7 +197,7 @@ def _phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[Dat
 
     counted_pairs = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     frequent_pairs = stored(counted_pairs.where(F.col("n") >= min_count), "pair_counts")
-    pair_bits = _filter_of(frequent_pairs.select("pair"))
+    pair_bits = hash_filter(frequent_pairs.select("pair"))
     routes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # No more than four pairs a route can hold a quarter of a route's even share.
     share = (frequent_pairs.agg(F.sum("n")).first()[0] or 0) / (4 * routes)

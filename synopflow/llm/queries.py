@@ -99,7 +99,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'archives')}/warc"
     write_archives(read_table(spark, tables, "pages"), path)
     return read_archives(spark, path).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "intact")
 
 

@@ -1,57 +1,85 @@
 """WARC archives of pages, with repeated payloads written as revisit records.
 
-Archives are written by Spark's text sink: a record is its headers and its UTF-8
-payload, and the sink's line separator is the blank lines that end a record. So
-they land through Spark's commit protocol on any file system, a lost executor
-leaves no partial file, and any WARC reader can read them.
+Every record is a gzip member of its own, as WARC readers expect, and an index says in which
+file and at which byte it begins. Tasks write files under names of their own; the index is
+written through Spark's commit protocol, so it names only the files of tasks that
+finished, and what others left behind is removed.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import uuid
+import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from synopflow.llm.hash_filter import hash_filter, may_hold_column
+from synopflow.streaming.storage import delete_path, list_names, make_dirs
+
 END = "\r\n\r\n"
-RECORD_URN = "urn:page:"
 DIGEST = "sha256:"
 MEDIA_TYPE = "application/http; msgtype=response"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Fields that WARC doesn't define, which readers skip: the ids of a page and of the response it repeats.
+PAGE_ID, REPEATED_ID = "Page-ID", "Repeated-Page-ID"
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 2_000
-READ_SCHEMA = ("record_id string, record_type string, target_uri string, payload_bytes long, payload_digest string, "
+INDEX = "page_id string, file string, offset long, length long"
+READ_SCHEMA = ("page_id string, record_id string, record_type string, target_uri string, payload_bytes long, payload_digest string, "
                "refers_to string, payload string, intact boolean")
 
 
-def _joined(*lines: Column | str) -> Column:
-    """Header lines, each ended by CR LF; null lines are left out."""
-    return F.concat_ws("\r\n", *(F.lit(x) if isinstance(x, str) else x for x in lines), F.lit(""))
-
-
-def _record_urn(record_id: Column) -> Column:
-    return F.concat(F.lit(f"<{RECORD_URN}"), record_id.cast("string"), F.lit(">"))
-
-
 def resolve_revisits(pages: DataFrame, id_col: str, url_col: str, html_col: str, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """Pages with their payload's digest and, for repeats, the response they refer to.
+    """Pages with their payload's digest and, for repeats, the id and URL of the response they refer to.
 
-    Only ids, lengths and digests are grouped to find repeats; a digest held by a
-    third of all pages is counted before the shuffle. Pages then meet the few
-    originals that have repeats.
+    Only ids, URLs and digests are shuffled to find the repeats, counted before the
+    shuffle where a digest is frequent. Of the pages themselves only those whose payload
+    repeats are joined with what was found; a filter of fixed size lets the others pass by.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
+        F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("order"), F.col(url_col).alias("url"), payload.alias("payload"),
         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
-    originals = (
-        rows.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest")
-        .agg(F.min("id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    found = rows.join(originals, "payload_digest", "left")
-    repeats = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
-    return found.withColumn("refers_to", F.when(repeats & (F.col("payload_bytes") >= min_bytes), F.col("original"))).drop("original")
+    first = F.min(F.struct(F.col("order").isNull(), "order", "id", "url"))
+    originals = rows.where(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
+        first.alias("original"), F.count("*").alias("copies")).where("copies > 1").select(
+        "payload_digest", F.col("original.id").alias("original_id"), F.col("original.url").alias("original_url"))
+    repeated = hash_filter(originals.select(F.xxhash64("payload_digest")))
+    marked = rows.drop("order").withColumn("may_repeat", may_hold_column(repeated, F.xxhash64("payload_digest")))
+    found = marked.where("may_repeat").join(originals, "payload_digest", "left")
+    is_repeat = F.col("original_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("original_id"))
+    repeats = found.select(
+        "id", "url", F.when(~is_repeat, F.col("payload")).alias("payload"), "payload_bytes", "payload_digest",
+        *(F.when(is_repeat, F.col(c)).alias(c) for c in ("original_id", "original_url")))
+    return marked.where("NOT may_repeat").select(
+        "id", "url", "payload", "payload_bytes", "payload_digest", F.lit(None).cast("string").alias("original_id"),
+        F.lit(None).cast("string").alias("original_url")).unionAll(repeats)
+
+
+def _uri(url: str | None) -> str | None:
+    return None if url is None else "%20".join("".join(c if c > " " else " " for c in url).split(" "))
+
+
+def record(page: dict, written_at: str) -> bytes:
+    """One WARC record with fresh headers, from a row of ``resolve_revisits``."""
+    repeats = page["payload"] is None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['payload_bytes']}{END}".encode()
+    block = http + (b"" if repeats else page["payload"].encode())
+    fields = {
+        "WARC-Type": "revisit" if repeats else "response", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": written_at,
+        "WARC-Target-URI": _uri(page["url"]), "WARC-Payload-Digest": DIGEST + page["payload_digest"], PAGE_ID: page["id"],
+        "WARC-Profile": PROFILE if repeats else None, "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
+        "WARC-Refers-To-Date": written_at if repeats else None, REPEATED_ID: page["original_id"],
+        "Content-Type": MEDIA_TYPE, "Content-Length": str(len(block)),
+    }
+    headers = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
+    return f"WARC/1.1\r\n{headers}\r\n".encode() + block + END.encode()
 
 
 def write_archives(
@@ -61,41 +89,50 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
-    written_at: str = "2025-01-01T00:00:00Z",
+    written_at: str | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Write one record per page to gzip-compressed WARC files in the new folder ``path``.
+    """Write one record per page to WARC files under ``path``/records, with an index under ``path``/index.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the
     smallest id is a response and the others are revisit records, which hold the
-    HTTP headers alone and refer to it. A null payload is empty, a null URL is left
-    out, repeated rows with one id are each a record of the same kind, and pages
-    without an id are written as ``null``. ``written_at`` becomes the records' date;
-    ``records_per_file`` bounds a file, which is read into memory whole.
+    HTTP headers alone and refer to it. A null payload is empty; a null URL or id is left
+    out; repeated rows with one id are each a record of the same kind, with a record id of its own.
+    ``written_at`` (default: now) becomes the records' date. A file holds ``records_per_file``
+    records at most. ``path`` is a folder that all executors can write to.
     """
-    pages = resolve_revisits(pages, id_col, url_col, html_col, min_revisit_bytes)
-    repeats = F.col("refers_to").isNotNull()
-    http = _joined("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
-                   F.concat(F.lit("Content-Length: "), F.col("payload_bytes").cast("string")), "")
-    block_bytes = F.octet_length(http) + F.when(repeats, F.lit(0)).otherwise(F.col("payload_bytes"))
-    url = F.regexp_replace("url", r"[\x00-\x20]+", "%20")
-    headers = _joined(
-        "WARC/1.1",
-        F.concat(F.lit("WARC-Type: "), F.when(repeats, F.lit("revisit")).otherwise(F.lit("response"))),
-        F.concat(F.lit("WARC-Record-ID: "), _record_urn(F.coalesce(F.col("id").cast("string"), F.lit("null")))),
-        f"WARC-Date: {written_at}",
-        F.concat(F.lit("WARC-Target-URI: "), url),
-        F.concat(F.lit(f"WARC-Payload-Digest: {DIGEST}"), F.col("payload_digest")),
-        F.concat(F.lit("WARC-Refers-To: "), _record_urn(F.col("refers_to"))),
-        F.when(repeats, F.lit(f"WARC-Profile: {PROFILE}")),
-        f"Content-Type: {MEDIA_TYPE}",
-        F.concat(F.lit("Content-Length: "), block_bytes.cast("string")),
-        "",
-    )
-    record = F.concat(headers, http, F.when(repeats, F.lit("")).otherwise(F.col("payload")))
-    (pages.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    spark = pages.sparkSession
+    date = written_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    folder = f"{path}/records"
+    make_dirs(spark, folder)
+
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow.fs import FileSystem
+
+        files, inside = FileSystem.from_uri(folder)
+        name, file, index = "", None, []
+        for batch in batches:
+            for page in (row for k in range(0, batch.num_rows, 100) for row in batch.slice(k, 100).to_pylist()):
+                if file is None:
+                    name = f"pages-{uuid.uuid4().hex}.warc.gz"
+                    file = files.open_output_stream(f"{inside}/{name}", compression=None)
+                coder = zlib.compressobj(wbits=31)
+                offset = file.tell()
+                file.write(coder.compress(record(page, date)) + coder.flush())
+                index.append({"page_id": page["id"], "file": name, "offset": offset, "length": file.tell() - offset})
+                if len(index) == records_per_file:
+                    file.close()
+                    yield pa.RecordBatch.from_pylist(index)
+                    file, index = None, []
+        if file:
+            file.close()
+            yield pa.RecordBatch.from_pylist(index, pa.schema([("page_id", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
+
+    resolve_revisits(pages, id_col, url_col, html_col, min_revisit_bytes).mapInArrow(written, INDEX).write.parquet(f"{path}/index")
+    left = spark.createDataFrame([(name,) for name in list_names(spark, folder)], "file string")
+    for row in left.join(spark.read.parquet(f"{path}/index"), "file", "left_anti").toLocalIterator():
+        delete_path(spark, f"{folder}/{row.file}")
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
@@ -116,11 +153,9 @@ def parse_archive(content: bytes) -> Iterator[dict]:
         length = int(http.rpartition(b"Content-Length: ")[2])
         digest = headers["WARC-Payload-Digest"].removeprefix(DIGEST)
         response = headers["WARC-Type"] == "response"
-        urn = {k: headers[k].removeprefix(f"<{RECORD_URN}").removesuffix(">") for k in ("WARC-Record-ID", "WARC-Refers-To") if k in headers}
         yield {
-            "record_id": None if urn["WARC-Record-ID"] == "null" else urn["WARC-Record-ID"],
-            "record_type": headers["WARC-Type"], "target_uri": headers.get("WARC-Target-URI"),
-            "payload_bytes": length, "payload_digest": digest, "refers_to": urn.get("WARC-Refers-To"),
+            "page_id": headers.get(PAGE_ID), "record_id": headers["WARC-Record-ID"], "record_type": headers["WARC-Type"], "target_uri": headers.get("WARC-Target-URI"),
+            "payload_bytes": length, "payload_digest": digest, "refers_to": headers.get(REPEATED_ID),
             "payload": payload.decode() if response else None,
             "intact": len(payload) == length and hashlib.sha256(payload).hexdigest() == digest if response else None,
         }
@@ -132,8 +167,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Revisit records have no payload of their own; their length and digest are those
     of the payload they refer to.
     """
-    import gzip
-
     types = {"payload_bytes": pa.int64(), "intact": pa.bool_()}
     schema = pa.schema([(c.split()[0], types.get(c.split()[0], pa.string())) for c in READ_SCHEMA.split(", ")])
 
@@ -149,5 +182,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         found, size = [], 0
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{path}/records")
     return files.select("content").mapInArrow(records, READ_SCHEMA)

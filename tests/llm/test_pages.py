@@ -115,13 +115,18 @@ def test_archives_round_trip(spark, scratch_dir):
     found = read_archives(spark, f"{scratch_dir}/warc").collect()
     refers = {9: "4", 12: "4", None: "4", 21: "20"}
     expected = sorted((str(i), len((h or "").encode()), hashlib.sha256((h or "").encode()).hexdigest(), refers.get(i)) for i, _, h in rows)
-    assert sorted((str(r.record_id), r.payload_bytes, r.payload_digest, r.refers_to) for r in found) == expected
+    assert sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.refers_to) for r in found) == expected
     for r in found:
         assert r.record_type == ("revisit" if r.refers_to else "response") and r.intact is (None if r.refers_to else True)
-    payloads = {r.record_id: r.payload for r in found}
+    payloads = {r.page_id: r.payload for r in found}
+    assert len({r.record_id for r in found}) == len(found)
     assert payloads["20"] == quoted and payloads["21"] is None and payloads["30"] == ""
-    names = [n for n in os.listdir(f"{scratch_dir}/warc") if n.startswith("part-")]
-    with gzip.open(f"{scratch_dir}/warc/{names[0]}") as archive:
-        assert list(parse_archive(archive.read()))
+    index = spark.read.parquet(f"{scratch_dir}/warc/index").collect()
+    assert {r.file for r in index} == set(os.listdir(f"{scratch_dir}/warc/records"))
+    for entry in index:  # each record can be read alone
+        with open(f"{scratch_dir}/warc/records/{entry.file}", "rb") as archive:
+            archive.seek(entry.offset)
+            (alone,) = parse_archive(gzip.decompress(archive.read(entry.length)))
+        assert alone["page_id"] == entry.page_id
     write_archives(pages.limit(0), f"{scratch_dir}/none")
     assert read_archives(spark, f"{scratch_dir}/none").count() == 0
