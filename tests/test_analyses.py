@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
-from synopflow.operators import percentiles, place_names, similar_days
+from synopflow.operators import grid, percentiles, place_names, similar_days
 from synopflow.operators.enrich import with_observed_at
 from synopflow.plans import analyses
 from synopflow.sources import landing_files, observation_records, station_registry
 
 
-@pytest.mark.parametrize("name", ["sheet_station_match", "similar_weather_days"])
+@pytest.mark.parametrize("name", [
+    "sheet_station_match", "similar_weather_days", "region_monthly_bulletin", "daily_temperature_grid", "contradictory_measurements"])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_job_matches_sql(spark, request, which, name):
     base_dir = request.getfixturevalue(which)
@@ -83,6 +84,19 @@ def test_plain_names():
     assert place_names.plain_name("ÉTAMPES 2") == place_names.plain_name("Étampes 2") == "etampes 2"
 
 
+def test_grid_points_near_poles_and_the_date_line(spark):
+    places = [("pole", 89.6, 12.0), ("line", 0.1, 179.9), ("south", -90.0, 0.0), ("home", 48.0, 2.25)]
+
+    def km(lat_a, lon_a, lat_b, lon_b):
+        a, b = math.radians(lat_a), math.radians(lat_b)
+        h = math.sin((b - a) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(math.radians(lon_b - lon_a) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1, math.sqrt(h)))
+
+    expected = {(s, i / 2, j / 2) for s, lat, lon in places for i in range(-180, 181) for j in range(-360, 360) if km(lat, lon, i / 2, j / 2) <= 100}
+    found = grid.points_near(spark.createDataFrame(places, "station_id string, latitude double, longitude double")).collect()
+    assert len(found) == len(expected) and {tuple(r)[:3] for r in found} == expected
+
+
 def test_nearest_earlier_ties_go_to_the_later_day():
     row, other, distance = similar_days.nearest_earlier(np.array([[0.0], [1.0], [0.0], [0.5]]), 2)
     assert list(zip(row, other, distance)) == [(1, 0, 1.0), (2, 0, 0.0), (2, 1, 1.0), (3, 2, 0.5), (3, 1, 0.5)]
