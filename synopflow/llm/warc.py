@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -174,7 +175,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column("content"):
                 found, size = [], 0
-                for record in parse_archive(gzip.decompress(content.as_py())):
+                # A stream reads one member after the other; decompressing at once would copy the rest for each.
+                with gzip.open(BytesIO(content.as_py())) as archive:
+                    parsed = parse_archive(archive.read())
+                for record in parsed:
                     found.append(record)
                     size += record["payload_bytes"]
                     if size > 1 << 24:
