@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from synopflow.functions.records import record_digest
 from synopflow.operators.enrich import with_observed_at
 from synopflow.operators.ordering import dense_index
-from synopflow.schema import COLUMN_NAMES
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -105,21 +105,21 @@ def registry_coverage(records: DataFrame, registry: DataFrame) -> DataFrame:
 def repeated_rows(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: rows, rows repeating another row of the same file, rows first delivered by an earlier file.
 
-    Rows are equal when all 82 fields are equal (NULLs equal, NaNs equal).
-    Copies are first counted per (content, file), which collapses repeats
+    Rows are equal when all 82 fields are equal (NULLs equal, NaNs equal), which a
+    digest of them tells. Copies are first counted per (digest, file), which collapses repeats
     map-side however many there are. Files are numbered in landing order
     (``modified_at``, then name). The first file of each content counts its copies as
     new; what else a file holds was delivered before. Files missing from the
     listing have no landing order and no redelivered rows.
     """
-    content = list(COLUMN_NAMES)
-    per_file = records.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    per_file = records.select(record_digest().alias("content"), "source_file").groupBy("content", "source_file").agg(
+        F.count(F.lit(1)).alias("n"))
     ranks = dense_index(files.select("source_file", "modified_at"), ["modified_at", "source_file"], unique=True,
                         name="arrival").select("source_file", "arrival")
     ranked = per_file.join(ranks, on="source_file", how="left")
     totals = per_file.groupBy("source_file").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.sum(F.col("n") - 1).cast("bigint").alias("n_repeated_in_file"))
-    first = ranked.where(F.col("arrival").isNotNull()).groupBy(*content).agg(
+    first = ranked.where(F.col("arrival").isNotNull()).groupBy("content").agg(
         F.min("arrival").alias("arrival"), F.min_by("n", "arrival").alias("n"))
     new = first.groupBy("arrival").agg(F.sum("n").alias("n_new"))
     listed = totals.join(ranks, "source_file", "left").join(new, "arrival", "left")

@@ -5,20 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from synopflow.functions.records import record_digest
 from synopflow.operators.enrich import with_observed_at
-from synopflow.schema import COLUMN_NAMES, FLOAT_COLUMNS
+from synopflow.schema import COLUMN_NAMES
 from synopflow.streaming.watermarks import PastWatermark
 
 # Files come up to weeks late.
 DELIVERY_DELAY_DAYS = 30
 
 
-def record_digest() -> Column:
-    """SHA-256 of all 82 fields: equal for equal records, with NULL, NaN and zero equal to themselves."""
-    fields = [(F.col(c) + F.lit(0).cast("float") if c in FLOAT_COLUMNS else F.col(c)).alias(c) for c in COLUMN_NAMES]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256))
-
-
 def first_deliveries(stream: DataFrame, delay_days: int = DELIVERY_DELAY_DAYS) -> DataFrame:
     """Every record of the stream once, with ``observed_at`` and the ``delivered_by`` file that brought it first.
 
