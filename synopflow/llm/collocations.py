@@ -3,8 +3,8 @@
 Every word begins a suffix: itself and the words after it, as far as the longest phrase
 reaches. Sorted suffixes hold each phrase as one stretch, whose size is the phrase's
 count. Two passes first count single words and pairs of words. In the third, suffixes end
-where a word or pair is too rare for any frequent phrase, equal ones are added up in their task, and all
-are routed by their two leading words. Each task sorts what it gets by three-way
+where a word or pair is too rare for any frequent phrase. Equal ones are added up in their
+task, and all are routed by their two leading words. Each task sorts what it gets by three-way
 partitioning, one word at a time, and leaves partitions below the minimum unsorted.
 """
 
@@ -262,8 +262,7 @@ def collocations(
         "group", "words", "a", "cut", F.array_join(F.slice("words", F.lit(1), F.col("cut")), "\t").alias("first"),
         F.array_join(F.slice("words", F.col("cut") + 1, F.size("words")), "\t").alias("rest"))
     parted = cuts.join(counts.select("group", F.col("phrase").alias("first"), F.col("n").alias("l")), ["group", "first"]).join(
-        counts.select("group", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["group", "rest"]).join(
-        F.broadcast(totals), "group")
+        counts.select("group", F.col("phrase").alias("rest"), F.col("n").alias("r")), ["group", "rest"]).join(totals, "group")
     exact = "decimal(38,0)"
     score = F.expr(f"(CAST(1000 * n_words AS {exact}) * CAST(a AS {exact})) DIV (CAST(l AS {exact}) * CAST(r AS {exact}))")
     scored = parted.withColumn("score", score).groupBy("group", "words").agg(
