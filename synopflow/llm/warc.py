@@ -31,7 +31,7 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID, REPEATED_ID = "Page-ID", "Repeated-Page-ID"
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 2_000
-INDEX = "page_id string, file string, offset long, length long"
+INDEX = pa.schema([("page_id", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 READ_SCHEMA = ("page_id string, record_id string, record_type string, target_uri string, payload_bytes long, payload_digest string, "
                "refers_to string, payload string, intact boolean")
 
@@ -124,13 +124,14 @@ def write_archives(
                 index.append({"page_id": page["id"], "file": name, "offset": offset, "length": file.tell() - offset})
                 if len(index) == records_per_file:
                     file.close()
-                    yield pa.RecordBatch.from_pylist(index)
+                    yield pa.RecordBatch.from_pylist(index, INDEX)
                     file, index = None, []
         if file:
             file.close()
-            yield pa.RecordBatch.from_pylist(index, pa.schema([("page_id", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
+            yield pa.RecordBatch.from_pylist(index, INDEX)
 
-    resolve_revisits(pages, id_col, url_col, html_col, min_revisit_bytes).mapInArrow(written, INDEX).write.parquet(f"{path}/index")
+    resolved = resolve_revisits(pages, id_col, url_col, html_col, min_revisit_bytes)
+    resolved.mapInArrow(written, "page_id string, file string, offset long, length long").write.parquet(f"{path}/index")
     left = spark.createDataFrame([(name,) for name in list_names(spark, folder)], "file string")
     for row in left.join(spark.read.parquet(f"{path}/index"), "file", "left_anti").toLocalIterator():
         delete_path(spark, f"{folder}/{row.file}")
@@ -155,8 +156,8 @@ def parse_archive(content: bytes) -> Iterator[dict]:
         digest = headers["WARC-Payload-Digest"].removeprefix(DIGEST)
         response = headers["WARC-Type"] == "response"
         yield {
-            "page_id": headers.get(PAGE_ID), "record_id": headers["WARC-Record-ID"], "record_type": headers["WARC-Type"], "target_uri": headers.get("WARC-Target-URI"),
-            "payload_bytes": length, "payload_digest": digest, "refers_to": headers.get(REPEATED_ID),
+            "page_id": headers.get(PAGE_ID), "record_id": headers["WARC-Record-ID"], "record_type": headers["WARC-Type"],
+            "target_uri": headers.get("WARC-Target-URI"), "payload_bytes": length, "payload_digest": digest, "refers_to": headers.get(REPEATED_ID),
             "payload": payload.decode() if response else None,
             "intact": len(payload) == length and hashlib.sha256(payload).hexdigest() == digest if response else None,
         }
