@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_EDITS = 2
@@ -78,12 +78,10 @@ def match_places(sheets: DataFrame, registry: DataFrame) -> DataFrame:
     best = spelt.join(near, "commune").join(official, "official_commune").groupBy("names").agg(
         F.min(F.struct(edits.alias("distance"), "official")).alias("best"))
 
-    def same(table: Column | str, other: str) -> Column:
-        return F.col(f"{table}.commune_name").eqNullSafe(F.col(f"{other}.commune_name")) & F.col(f"{table}.region_name").eqNullSafe(F.col(f"{other}.region_name"))
-
     matched = sheets.select("sheet_id", "station_id", F.struct(*pair).alias("names")).join(best, "names", "left")
     own = registry.select("station_id", F.struct(*pair).alias("own"))
     judged = matched.join(own, "station_id", "left")
-    right = F.when(F.col("best").isNotNull(), F.coalesce(F.col("own").isNotNull() & same("own", "best.official"), F.lit(False)))
+    # Structs are equal when their fields are, NULLs included.
+    right = F.when(F.col("best").isNotNull(), F.coalesce(F.col("own") == F.col("best.official"), F.lit(False)))
     return judged.select(
         "sheet_id", "best.official.commune_name", "best.official.region_name", "best.distance", right.alias("is_right"))

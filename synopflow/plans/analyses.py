@@ -66,7 +66,8 @@ FROM pairs QUALIFY rank <= 5
 
 def _pair_sql(lower: str, upper: str) -> str:
     a, b = (f"greatest({f}, 0)" if f.startswith("precipitation") else f for f in (lower, upper))
-    return f"""SELECT station_id, '{lower}' AS lower_field, '{upper}' AS upper_field, count(*) AS n_compared, count(*) FILTER (WHERE {a} > {b}) AS n_contradictions
+    return f"""SELECT station_id, '{lower}' AS lower_field, '{upper}' AS upper_field,
+       count(*) AS n_compared, count(*) FILTER (WHERE {a} > {b}) AS n_contradictions
 FROM observation_records WHERE NOT isnan({lower}) AND NOT isnan({upper}) GROUP BY 1 HAVING n_contradictions > 0"""
 
 
