@@ -238,3 +238,22 @@ def test_latest_board_is_the_same_in_any_order_and_after_a_replay(spark, scratch
         board = aggregates.board_with_stations(table.read(spark), registry)
         found = sorted((r.station_id, r.temperature_c, r.wind_speed, r.seconds_behind) for r in board.collect())
         assert found == [("A", 2.0, 2.0, 0), ("B", None, None, 60)]
+
+
+@pytest.mark.parametrize(("start", "expected"), [
+    ("start_daily_mean_append", {(1, 280.0), (5, 291.0)}),
+])
+def test_files_of_one_micro_batch_are_judged_by_those_before_them(spark, scratch_dir, start, expected):
+    from synopflow.streaming import jobs
+
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    day = lambda k, kelvin: obs(f"2023-03-{k:02d}T06:00:00Z", kelvin)
+    files = [[day(1, "280")], [day(5, "290")], [day(1, "300"), day(5, "292")], [day(7, "270")], [day(5, "999")]]
+    for i, rows in enumerate(files):
+        write_landed_file(landing, f"f{i}.csv", rows, 1_700_000_000 + i)
+    found = jobs.watermarked_stream(getattr(jobs, start), spark, landing, out)
+    assert {(r.day.day, r.avg_temperature_k) for r in found.collect()} == expected
+    assert {(r.day.day, r.n_late_rows) for r in jobs.late_days(spark, out).collect()} == {(1, 1), (5, 1)}
+    # Far fewer micro-batches than files: the backlog, and one more that closes days.
+    for query in (out, os.path.join(out, jobs.LATE_DAYS)):
+        assert len([name for name in os.listdir(os.path.join(query, "checkpoint", "commits")) if name.isdigit()]) <= 2
