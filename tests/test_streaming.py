@@ -243,6 +243,7 @@ def test_latest_board_is_the_same_in_any_order_and_after_a_replay(spark, scratch
 @pytest.mark.parametrize(("start", "expected"), [
     ("start_daily_mean_append", {(1, 280.0), (5, 291.0)}),
     ("start_daily_mean_upsert", {(1, 280.0), (5, 291.0), (7, 270.0)}),
+    ("start_department_daily_mean_append", {(1, 280.0), (5, 291.0)}),
 ])
 def test_files_of_one_micro_batch_are_judged_by_those_before_them(spark, scratch_dir, start, expected):
     from synopflow.streaming import jobs
