@@ -117,3 +117,11 @@ def test_late_days_are_counted_on_the_interval_trigger(spark, scratch_dir):
     running = jobs.start_late_days(spark, landing, out, max_files_per_trigger=1)
     running.finish()
     assert {(r.day.day, r.late, r.n_rows) for r in running.result().collect()} == {(5, False, 1), (1, True, 1)}
+
+
+def test_first_delivery_among_the_files_of_one_micro_batch(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "stream")
+    _land(landing, [[_row(k), _row(0)] for k in range(6)])
+    found = jobs.first_deliveries_stream(spark, landing, out)
+    assert sorted((r.observed_at, r.delivered_by) for r in found.collect()) == [(_time(k), f"f{k:03d}.csv") for k in range(6)]
+    assert [name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()] == ["0"]
