@@ -2,17 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from synopflow.operators.components import connected_components
 from synopflow.operators.enrich import with_observed_at
-from synopflow.operators.neighbours import stations_within
+from synopflow.operators.neighbours import EARTH_RADIUS_KM, cube
 from synopflow.session import work_dir
 
 LOW_BELOW_PA = 100_000.0
 LINK_KM = 150.0
 STEP_MICROS = 3 * 3_600_000_000
+# Cubes between two readings that can be linked: a cube's edge is the link over the square root of 3.
+CUBES_APART = 2
+
+
+def any_within(here: np.ndarray, there: np.ndarray, km: float) -> bool:
+    """Whether a place of ``here`` and one of ``there`` are at most ``km`` apart; rows are x, y, z in km, latitude and longitude in radians."""
+    for _ in range(2):  # Only places that near to the other side's bounding box can be.
+        low, high = there[:, :3].min(axis=0), there[:, :3].max(axis=0)
+        off = np.maximum(np.maximum(low - here[:, :3], here[:, :3] - high), 0)
+        here, there = there, here[(off**2).sum(axis=1) <= km**2 * (1 + 1e-9)]
+        if not len(there):
+            return False
+    here = here[np.argsort(((here[:, :3] - there[:, :3].mean(axis=0)) ** 2).sum(axis=1))]
+    for start in range(0, len(here), 16):
+        lat, lon = here[start:start + 16, 3, None], here[start:start + 16, 4, None]
+        h = np.sin((there[:, 3] - lat) / 2) ** 2 + np.cos(lat) * np.cos(there[:, 3]) * np.sin((there[:, 4] - lon) / 2) ** 2
+        if (2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1))) <= km).any():
+            return True
+    return False
+
+
+def cube_links(low: DataFrame, link_km: float) -> DataFrame:
+    """``area`` and ``other``, the times and cubes that hold linked readings, each pair of cubes once.
+
+    ``low`` has a row per reading with its ``area`` and its place. A task compares the readings of one time with
+    each other and with those 3 hours later, cube by cube, and stops at a pair's first link.
+    """
+    def linked(step: pd.DataFrame) -> pd.DataFrame:
+        lat, lon = np.radians(step["latitude"].to_numpy()), np.radians(step["longitude"].to_numpy())
+        x, y, z = (EARTH_RADIUS_KM * axis for axis in (np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)))
+        places = np.column_stack([x, y, z, lat, lon])
+        cubes = {key: places[rows] for key, rows in step.groupby(["at", "x", "y", "z"]).indices.items()}
+        keys = np.array(list(cubes), dtype=np.int64).reshape(-1, 4)
+        found, now = [], step["step"].iloc[0]
+        for key in map(tuple, keys[keys[:, 0] == now]):
+            for other in map(tuple, keys[(np.abs(keys[:, 1:] - key[1:]) <= CUBES_APART).all(axis=1)]):
+                if other > key and (other[1:] == key[1:] or any_within(cubes[key], cubes[other], link_km)):
+                    found.append((*key, *other))
+        return pd.DataFrame(found, columns=[*"abcdefgh"], dtype="int64")
+
+    steps = low.select("area.*", "latitude", "longitude", F.explode(F.array("area.at", F.col("area.at") - STEP_MICROS)).alias("step"))
+    pairs = steps.groupBy("step").applyInPandas(linked, ", ".join(f"{c} long" for c in "abcdefgh"))
+    named = lambda columns: F.struct(*(F.col(c).alias(name) for c, name in zip(columns, ("at", "x", "y", "z"))))
+    return pairs.select(named("abcd").alias("area"), named("efgh").alias("other"))
 
 
 def low_tracks(records: DataFrame, registry: DataFrame, below_pa: float = LOW_BELOW_PA, link_km: float = LINK_KM) -> DataFrame:
@@ -20,29 +68,27 @@ def low_tracks(records: DataFrame, registry: DataFrame, below_pa: float = LOW_BE
 
     A reading is a station's mean sea-level pressure at one time. Readings below ``below_pa``
     belong to one low when they are at most 3 hours and ``link_km`` apart, directly or
-    through others. Which stations are that near is found once for the network, so readings
-    meet by station and time and are never compared by distance.
+    through others. All readings of one time within a cube of space that is ``link_km`` across are
+    linked, so lows are put together from cubes: links grow with the area and the times, not with pairs of stations.
     """
     work_dir(records.sparkSession)
     timed = with_observed_at(records.select("station_id", "observed_at_raw", "sea_level_pressure")).where(
         (F.unix_micros("observed_at") % STEP_MICROS == 0) & F.col("sea_level_pressure").isNotNull() & ~F.isnan("sea_level_pressure"))
     known = timed.join(registry.select("station_id"), "station_id", "left_semi")
     readings = known.groupBy("station_id", "observed_at").agg(F.avg(F.col("sea_level_pressure").cast("double")).alias("pa"))
-    low = readings.where(F.col("pa") < below_pa).select(F.struct("observed_at", "station_id").alias("reading"), "pa").checkpoint()
-
-    near = stations_within(registry.join(low.select("reading.station_id").distinct(), "station_id", "left_semi"), link_km)
-    around = low.select("reading", F.col("reading.station_id").alias("station_id")).join(near, "station_id")
-    # Links at one time and to the next one; the time before is the other end's next.
-    steps = around.select("reading", F.col("neighbour_id").alias("station_id"), F.explode(F.array(F.lit(0), F.lit(STEP_MICROS))).alias("step"))
-    sought = steps.select("reading", "station_id", F.timestamp_micros(F.unix_micros("reading.observed_at") + F.col("step")).alias("observed_at"))
-    there = low.select(F.col("reading.station_id").alias("station_id"), F.col("reading.observed_at").alias("observed_at"))
-    links = sought.join(there, ["station_id", "observed_at"]).select("reading", F.struct("observed_at", "station_id").alias("other"))
-
-    # A low is named by its first reading, the smallest node.
-    lows = low.join(connected_components(links, "reading", "other"), F.col("reading") == F.col("node"), "left").withColumn(
-        "start", F.coalesce("component", "reading"))
-    found = lows.groupBy("start", F.col("reading.observed_at").alias("observed_at")).agg(
-        F.count("*").alias("n_stations"), F.min(F.struct("pa", "reading.station_id")).alias("centre"))
-    return found.select(
-        F.col("start.observed_at").alias("start_at"), F.col("start.station_id").alias("start_station_id"), "observed_at", "n_stations",
+    degrees = (F.col(c).cast("double").alias(c) for c in ("latitude", "longitude"))
+    places = registry.select("station_id", *degrees).dropDuplicates(["station_id"])
+    # The straight line through the earth is a little shorter than the way along its surface.
+    across = 2 * EARTH_RADIUS_KM * math.sin(link_km / 2 / EARTH_RADIUS_KM) * (1 - 1e-9)
+    axes = (axis.cast("long").alias(name) for name, axis in cube(across / math.sqrt(3)).items())
+    low = readings.where(F.col("pa") < below_pa).join(places, "station_id").withColumn(
+        "area", F.struct(F.unix_micros("observed_at").alias("at"), *axes)).checkpoint()
+
+    lows = low.join(connected_components(cube_links(low, link_km), "area", "other"), F.col("area") == F.col("node"), "left")
+    found = lows.groupBy(F.coalesce("component", "area").alias("low"), "observed_at").agg(
+        F.count("*").alias("n_stations"), F.min("station_id").alias("first_id"), F.min(F.struct("pa", "station_id")).alias("centre"))
+    # A low is named by its first reading.
+    start = F.min(F.struct("observed_at", "first_id")).over(Window.partitionBy("low"))
+    return found.withColumn("start", start).select(
+        F.col("start.observed_at").alias("start_at"), F.col("start.first_id").alias("start_station_id"), "observed_at", "n_stations",
         F.col("centre.pa").alias("lowest_pressure_pa"), F.col("centre.station_id").alias("centre_station_id"))

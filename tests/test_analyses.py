@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
-from synopflow.operators import grid, percentiles, place_names, similar_days
+from synopflow.operators import grid, lows, percentiles, place_names, similar_days
 from synopflow.operators.enrich import with_observed_at
 from synopflow.plans import analyses
 from synopflow.sources import landing_files, observation_records, station_registry
@@ -139,3 +139,19 @@ def test_low_tracks_equal_a_plain_search(spark, sf_mid):
              for r in analyses.pressure_low_tracks(spark, sf_mid).collect()}
     rounded = lambda rows: sorted((*r[:4], round(r[4], 3), r[5]) for r in rows)
     assert found and rounded(found) == rounded(_tracks_by_search(readings, registry))
+
+
+def test_links_of_a_low_do_not_grow_with_pairs_of_stations(spark, monkeypatch):
+    counts, components = [], lows.connected_components
+
+    def counted(links, a, b):
+        counts.append(links.count())
+        return components(links, a, b)
+
+    monkeypatch.setattr(lows, "connected_components", counted)
+    registry = spark.range(400).selectExpr("CAST(id AS STRING) AS station_id", "48 + id / 1000 AS latitude", "2 + id / 1000 AS longitude")
+    times = "explode(array('2024-01-01T00:00:00Z', '2024-01-01T03:00:00Z')) AS observed_at_raw"
+    records = registry.selectExpr("station_id", times, "CAST(99000 + latitude AS FLOAT) AS sea_level_pressure")
+    found = lows.low_tracks(records, registry).collect()
+    assert [(r.start_station_id, r.n_stations, r.centre_station_id) for r in found] == [("0", 400, "0")] * 2
+    assert counts[0] < 400
