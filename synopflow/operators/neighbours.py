@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from synopflow.session import work_dir
 
 EARTH_RADIUS_KM = 6371.0
-FIRST_EDGE_KM = 200.0
+FIRST_EDGE_KM, SHORTEST_EDGE_KM = 200.0, 0.1
 
 
 def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -46,10 +46,16 @@ def _near(places: DataFrame, others: DataFrame, edge_km: float) -> DataFrame:
     return cubes_around(places.withColumns(cube(edge_km))).join(others, ["x", "y", "z"]).select("station_id", "neighbour_id", km.alias("km"))
 
 
-def stations_within(places: DataFrame, max_km: float) -> DataFrame:
-    """``station_id`` and ``neighbour_id`` of all stations at most ``max_km`` apart, each station with itself too."""
-    places = _placed(places)
-    return _near(places, places, max_km).where(F.col("km") <= max_km).select("station_id", "neighbour_id")
+def _first_edge(places: DataFrame, k: int) -> float:
+    """``FIRST_EDGE_KM``, or less where stations are so dense that one would share its cube with many more than ``k``."""
+    edge = FIRST_EDGE_KM
+    while edge > SHORTEST_EDGE_KM:
+        cubes = places.groupBy(*cube(edge).values()).agg(F.count("*").cast("double").alias("n"))
+        shared = cubes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        if not shared or shared <= 4 * k:
+            break
+        edge /= 4
+    return edge
 
 
 def nearest_stations(places: DataFrame, k: int) -> DataFrame:
@@ -58,14 +64,18 @@ def nearest_stations(places: DataFrame, k: int) -> DataFrame:
     ``places`` holds ``station_id``, ``latitude`` and ``longitude``, each station once; of
     equally near ones the first id counts. Stations meet others in their own and the
     neighbouring cubes of space. Those whose ``k``-th nearest is further off than the
-    edge of a cube look again among larger cubes, until a cube holds half the globe.
+    edge of a cube look again among larger cubes, until a cube holds half the globe. The denser
+    the network, the smaller the first cubes, so the pairs compared grow with the number of stations.
     """
     work_dir(places.sparkSession)
     places = _placed(places)
-    pending, found, edge = places, None, FIRST_EDGE_KM
+    # Of stations at one place, only the first ids can be among the nearest of any other.
+    at_place = Window.partitionBy("latitude", "longitude").orderBy("station_id")
+    others = places.withColumn("at_place", F.row_number().over(at_place)).where(F.col("at_place") <= k + 1).drop("at_place").checkpoint()
+    pending, found, edge = places, None, _first_edge(others, k)
     while True:
         by_distance = Window.partitionBy("station_id").orderBy("km", "neighbour_id")
-        ranked = _near(pending, places, edge).where("station_id <> neighbour_id").withColumn(
+        ranked = _near(pending, others, edge).where("station_id <> neighbour_id").withColumn(
             "rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
         last_round = edge > 2 * EARTH_RADIUS_KM
         if not last_round:

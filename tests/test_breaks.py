@@ -75,3 +75,20 @@ def test_nearest_of_all_stations(spark, k):
     expected = {(a[0], b[0]) for a in places for b in sorted((b for b in places if b != a), key=lambda b: (km(a, b), b[0]))[:k]}
     found = neighbours.nearest_stations(spark.createDataFrame(places, "station_id string, latitude double, longitude double"), k)
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_a_dense_network_compares_few_pairs(spark, monkeypatch):
+    rng, compared = random.Random(5), []
+    places = [(f"a{i:04d}", rng.uniform(48, 49), rng.uniform(2, 3)) for i in range(1500)] + [(f"b{i:04d}", 48.5, 2.5) for i in range(1500)]
+    near = neighbours._near
+
+    def counted(*args):
+        pairs = near(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(neighbours, "_near", counted)
+    found = neighbours.nearest_stations(spark.createDataFrame(places, "station_id string, latitude double, longitude double"), 3)
+    assert sum(compared) < 100 * len(places)
+    assert found.count() == 3 * len(places)
+    assert {r.neighbour_id for r in found.where("station_id = 'b0001'").collect()} == {"b0000", "b0002", "b0003"}
