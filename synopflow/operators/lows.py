@@ -39,7 +39,7 @@ def any_within(here: np.ndarray, there: np.ndarray, km: float) -> bool:
 
 
 def cube_links(low: DataFrame, link_km: float) -> DataFrame:
-    """``area`` and ``other``, the times and cubes that hold linked readings, each pair of cubes once.
+    """``area`` and ``other``, times and cubes that hold linked readings: as many pairs as it takes to connect all that are linked.
 
     ``low`` has a row per reading with its ``area`` and its place. A task compares the readings of one time with
     each other and with those 3 hours later, cube by cube, and stops at a pair's first link.
@@ -50,15 +50,22 @@ def cube_links(low: DataFrame, link_km: float) -> DataFrame:
         places = np.column_stack([x, y, z, lat, lon])
         cubes = {key: places[rows] for key, rows in step.groupby(["at", "x", "y", "z"]).indices.items()}
         keys = np.array(list(cubes), dtype=np.int64).reshape(-1, 4)
-        found, now = [], step["step"].iloc[0]
-        for key in map(tuple, keys[keys[:, 0] == now]):
-            for other in map(tuple, keys[(np.abs(keys[:, 1:] - key[1:]) <= CUBES_APART).all(axis=1)]):
-                if other > key and (other[1:] == key[1:] or any_within(cubes[key], cubes[other], link_km)):
+        found, now, group = [], step["step"].iloc[0], {key: [key] for key in cubes}
+        for key in map(tuple, keys[keys[:, 0] == now].tolist()):
+            for other in map(tuple, keys[(np.abs(keys[:, 1:] - key[1:]) <= CUBES_APART).all(axis=1)].tolist()):
+                if other <= key or group[key] is group[other]:
+                    continue
+                if other[1:] == key[1:] or any_within(cubes[key], cubes[other], link_km):
                     found.append((*key, *other))
+                    more, fewer = sorted((group[key], group[other]), key=len, reverse=True)
+                    more += fewer
+                    group.update(dict.fromkeys(fewer, more))
         return pd.DataFrame(found, columns=[*"abcdefgh"], dtype="int64")
 
     steps = low.select("area.*", "latitude", "longitude", F.explode(F.array("area.at", F.col("area.at") - STEP_MICROS)).alias("step"))
-    pairs = steps.groupBy("step").applyInPandas(linked, ", ".join(f"{c} long" for c in "abcdefgh"))
+    # The rows are few but costly, so they are dealt out to all tasks whatever their size.
+    dealt = steps.repartition(int(low.sparkSession.conf.get("spark.sql.shuffle.partitions")), "step")
+    pairs = dealt.groupBy("step").applyInPandas(linked, ", ".join(f"{c} long" for c in "abcdefgh"))
     named = lambda columns: F.struct(*(F.col(c).alias(name) for c, name in zip(columns, ("at", "x", "y", "z"))))
     return pairs.select(named("abcd").alias("area"), named("efgh").alias("other"))
 
