@@ -28,7 +28,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _UPPER = bytes(range(65, 91))
 _CLEAN = bytes.maketrans(_UPPER + b"\t" + BREAKS, _UPPER.lower() + b" " + b"." * len(BREAKS))
 # Texts are read in blocks of about this size, which bounds a task's memory.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 6_000_000
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from synopflow.llm import collocations as module
-from synopflow.llm.collocations import collocations, frequent_prefixes
+from synopflow.llm.collocations import _blocks, collocations, frequent_prefixes
 
 SCHEMA = "lang string, text string, phrase string"
 
@@ -82,3 +84,16 @@ def test_quicksort_counts_every_frequent_prefix():
             if row[length - 1]:
                 expected[tuple(row[:length])] += count
     assert found == {prefix: count for prefix, count in expected.items() if count >= 30 or prefix[0] == 3 and len(prefix) < 3}
+
+
+def test_a_block_of_words_takes_bounded_memory():
+    text = " ".join(f"word{i % 5000}" for i in range(20_000)).encode()
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 120), pa.array([text] * 120)], ["group", "text"])
+    tracemalloc.start()
+    try:
+        n_words = sum(len(words) for block in _blocks(iter([batch])) for words in block.values())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_words >= 120 * 20_000
+    assert peak < 100_000_000
