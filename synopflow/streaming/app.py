@@ -91,6 +91,7 @@ def start_aggregates(
             path=path,
             query_name=f"observations_{name}",
             trigger=trigger,
+            few_groups=True,
         )
     return handles
 

@@ -10,7 +10,7 @@ import pytest
 from landed import obs, write_landed_file, write_late_data
 from synopflow.operators import temperature
 from synopflow.sources import read_observation_files
-from synopflow.streaming import aggregates, runner, sinks
+from synopflow.streaming import aggregates, jobs, runner, sinks
 
 
 def _days(rows) -> dict[dt.date, float]:
@@ -259,3 +259,25 @@ def test_files_of_one_micro_batch_are_judged_by_those_before_them(spark, scratch
     # Far fewer micro-batches than files: the backlog, and one more that closes days.
     for query in (out, os.path.join(out, jobs.LATE_DAYS)):
         assert len([name for name in os.listdir(os.path.join(query, "checkpoint", "commits")) if name.isdigit()]) <= 2
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """More shuffle partitions than cores; the number of cores."""
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    yield cores
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("start", [
+    jobs.start_daily_mean_complete,
+])
+def test_few_groups_take_a_state_store_for_each_core_at_most(spark, scratch_dir, many_partitions, start):
+    landing = os.path.join(scratch_dir, "landing")
+    write_late_data(landing)
+    running = start(spark, landing, os.path.join(scratch_dir, "stream"), trigger=runner.AVAILABLE_NOW)
+    running.finish()
+    states = [state for update in running.query.recentProgress for state in update["stateOperators"]]
+    assert states and all(state["numShufflePartitions"] <= many_partitions for state in states)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * many_partitions)
