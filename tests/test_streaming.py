@@ -273,6 +273,7 @@ def many_partitions(spark):
 @pytest.mark.parametrize("start", [
     jobs.start_daily_mean_complete,
     jobs.start_daily_mean_upsert,
+    jobs.start_department_daily_mean_append,
 ])
 def test_few_groups_take_a_state_store_for_each_core_at_most(spark, scratch_dir, many_partitions, start):
     landing = os.path.join(scratch_dir, "landing")
