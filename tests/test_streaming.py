@@ -277,6 +277,7 @@ def many_partitions(spark):
     jobs.start_department_range_table,
     jobs.start_department_range,
     jobs.start_station_range,
+    jobs.start_year_month_mean,
 ])
 def test_few_groups_take_a_state_store_for_each_core_at_most(spark, scratch_dir, many_partitions, start):
     landing = os.path.join(scratch_dir, "landing")
