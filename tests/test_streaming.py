@@ -287,3 +287,18 @@ def test_few_groups_take_a_state_store_for_each_core_at_most(spark, scratch_dir,
     states = [state for update in running.query.recentProgress for state in update["stateOperators"]]
     assert states and all(state["numShufflePartitions"] <= many_partitions for state in states)
     assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * many_partitions)
+
+
+def test_files_of_a_micro_batch_are_looked_up_in_few_tasks(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    for i in range(40):
+        write_landed_file(landing, f"f{i:02d}.csv", [obs("2023-03-01T06:00:00Z", str(280 + i))], 1_700_000_000 + i)
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.get(runner.LISTING_TASKS)
+    spark.conf.set(runner.LISTING_TASKS, "10000")
+    try:
+        running = jobs.start_latest_observations(spark, landing, os.path.join(scratch_dir, "stream"), trigger=runner.AVAILABLE_NOW)
+        running.finish()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(running.query.runId)) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and all(stage.numTasks < 40 for stage in stages if stage)
+    finally:
+        spark.conf.set(runner.LISTING_TASKS, before)
