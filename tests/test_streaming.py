@@ -302,3 +302,11 @@ def test_files_of_a_micro_batch_are_looked_up_in_few_tasks(spark, scratch_dir):
         assert stages and all(stage.numTasks < 40 for stage in stages if stage)
     finally:
         spark.conf.set(runner.LISTING_TASKS, before)
+
+
+def test_late_days_parse_each_landed_file_once(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "late")
+    write_late_data(landing)
+    running = jobs.start_late_days(spark, landing, out, trigger=runner.AVAILABLE_NOW)
+    running.finish()
+    assert sum(update["numInputRows"] for update in running.query.recentProgress) == 9
