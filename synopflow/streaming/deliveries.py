@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,14 @@ class FirstDeliveries(PastWatermark):
         super().__init__(path, delay_days * 24, self._store)
         self.aside_path = aside_path
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Parse the landed files once: watermarks, rows set aside and first deliveries are each found in a kept copy."""
+        kept = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            self.judge(kept, batch_id)
+        finally:
+            kept.unpersist()
+
     def _store(self, timed: DataFrame, watermark: Column, batch_id: int) -> None:
         late = F.col("observed_at").isNull() | F.coalesce(F.col("observed_at") <= watermark, F.lit(False))
         record = [*COLUMN_NAMES, "delivered_by", "observed_at"]

@@ -6,8 +6,13 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from landed import obs, write_landed_file
+from synopflow.sources import read_observation_files
 from synopflow.streaming import jobs, runner, stations
+from synopflow.streaming.deliveries import FirstDeliveries
+from synopflow.streaming.watermarks import FILE_COLUMNS
 
 MTIME = 1_700_000_000
 AT_ONCE = {"trigger": runner.AVAILABLE_NOW, "max_files_per_trigger": 1}
@@ -125,3 +130,20 @@ def test_first_delivery_among_the_files_of_one_micro_batch(spark, scratch_dir):
     found = jobs.first_deliveries_stream(spark, landing, out)
     assert sorted((r.observed_at, r.delivered_by) for r in found.collect()) == [(_time(k), f"f{k:03d}.csv") for k in range(6)]
     assert [name for name in os.listdir(os.path.join(out, "checkpoint", "commits")) if name.isdigit()] == ["0"]
+
+
+def test_first_deliveries_parse_landed_files_once(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _land(landing, [[_row(24 * 31), _row(24 * 31)], [_row(0), obs("no time", "280"), _row(24 * 31 + 1)]])
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            parsed.add(len(rows))
+            yield rows
+
+    landed = read_observation_files(spark, landing).select("*", *(F.col(c).alias(name) for name, c in FILE_COLUMNS.items()))
+    FirstDeliveries(f"{out}/result", f"{out}/aside")(landed.mapInPandas(counted, landed.schema), 0)
+    assert parsed.value == 5
+    assert spark.read.parquet(f"{out}/result/first").count() == 2
+    assert spark.read.parquet(f"{out}/aside").count() == 2
