@@ -30,6 +30,9 @@ _CLEAN = bytes.maketrans(_UPPER + b"\t" + BREAKS, _UPPER.lower() + b" " + b"." *
 # Texts are read in blocks of about this size, which bounds a task's memory.
 BLOCK_BYTES = 6_000_000
 _MULTIPLIER, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+# Pairs are counted by the low 32 bits of their hashes, which hold their place in the filter. Pairs that
+# share them are counted together: that lets a rare one pass now and then, but never drops a frequent one.
+PAIR_KEY = np.int32
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
@@ -110,7 +113,7 @@ def _suffixes(
     starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1))) if len(rows) else np.zeros(0, int)
     counts = np.diff(np.append(starts, len(rows)))
     rows, leading = rows[starts], leading[starts]
-    spread = np.isin(leading, crowded)
+    spread = np.isin(leading.astype(PAIR_KEY), crowded)
     if max_words > 2:
         leading[spread] += np.array(numbers.hashes, np.uint64)[rows[spread, 2]]
     return rows, counts, (leading >> np.uint64(33)) % np.uint64(routes), spread
@@ -191,17 +194,17 @@ def _phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> tuple[Dat
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             for group, found in block.items():
-                hashes, counts = np.unique(_FrequentWords(group, word_bits.value).numbered(found)[1], return_counts=True)
-                some = hashes != 0
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[some].view(np.int64)), pa.array(counts[some])], ["pair", "n"])
+                hashes = _FrequentWords(group, word_bits.value).numbered(found)[1]
+                keys, counts = np.unique(hashes[hashes != 0].astype(PAIR_KEY), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["pair", "n"])
 
-    counted_pairs = docs.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted_pairs = docs.mapInArrow(pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     frequent_pairs = stored(counted_pairs.where(F.col("n") >= min_count), "pair_counts")
     pair_bits = hash_filter(frequent_pairs.select("pair"))
     routes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # No more than four pairs a route can hold a quarter of a route's even share.
     share = (frequent_pairs.agg(F.sum("n")).first()[0] or 0) / (4 * routes)
-    crowded = np.array([row.pair for row in frequent_pairs.where(F.col("n") > share).collect()], np.int64).view(np.uint64)
+    crowded = np.array([row.pair for row in frequent_pairs.where(F.col("n") > share).collect()], PAIR_KEY)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):

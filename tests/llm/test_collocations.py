@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 
 from synopflow.llm import collocations as module
-from synopflow.llm.collocations import _blocks, collocations, frequent_prefixes
+from synopflow.llm.collocations import PAIR_KEY, _blocks, _FrequentWords, _suffixes, collocations, frequent_prefixes
+from synopflow.llm.hash_filter import FILTER_BITS
 
 SCHEMA = "lang string, text string, phrase string"
 
@@ -68,6 +69,26 @@ def test_phrase_that_holds_most_of_all_words(spark):
     assert sorted(map(tuple, found.collect())) == sorted(_brute_force(rows, 5, 10, 2_000))
 
 
+def test_pairs_are_counted_by_a_short_key(spark, monkeypatch):
+    counted, stored = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, purpose: counted.setdefault(purpose, stored(df, purpose)))
+    rows = [("en", "new york city " * 30, None), (None, "new york " * 20, None), ("en", None, None)]
+    found = collocations(spark.createDataFrame(rows, SCHEMA), min_count=20)
+    assert sorted(map(tuple, found.collect())) == sorted(_brute_force(rows, 5, 20, 2_000))
+    assert counted["pair_counts"].dtypes == [("pair", "int"), ("n", "bigint")]
+    assert sorted(row.n for row in counted["pair_counts"].collect()) == [20, 29, 30, 30]
+
+
+def test_pairs_that_share_a_key_are_spread_alike():
+    numbers = _FrequentWords("en", np.full(FILTER_BITS // 8, 255, np.uint8))
+    words = b"new york city . new york bay".split()
+    pair = numbers.numbered(words)[1][0]
+    crowded = np.array([pair & np.uint64(0xFFFFFFFF)]).astype(PAIR_KEY)
+    rows, counts, _, spread = _suffixes(words, numbers, np.full(FILTER_BITS // 8, 255, np.uint8), crowded, 8, 3)
+    assert [(len(row[row > 0]), n, s) for row, n, s in zip(rows, counts.tolist(), spread.tolist())] == [
+        (3, 1, True), (3, 1, True), (2, 1, False), (2, 1, False)]
+
+
 def test_no_texts(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
 
