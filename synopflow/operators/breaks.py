station_break_points: let neighbours meet by day

Symptom: the job shuffled a row for nearly every station and day that has a neighbour's reading, on top of the daily means, and Spark broadcast the daily means, which grow with the records.
Evidence: 146,432 records shuffled 5.0 MB; the plan dealt out the neighbours' averages by station and day after joining each daily mean to every station near it.
Fix: daily means are dealt out by day once, so a station's own mean and its neighbours' meet in one task. The list of neighbours is stored, so Spark knows its size and broadcasts it only below its own limit; the daily means never are.
Effect: at 1 GB of input CPU 1149 -> 1035 s, shuffle 1.09 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 1343 -> 1343 MB; at 6 GB of input CPU 4862 -> 4447 s, shuffle 6.12 -> 1.74 GB, spill 4.14 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 136 -> 151 s, peak JVM execution memory of a task 1477 -> 1514 MB; with hot keys, at 1 GB of input CPU 1058 -> 1024 s, shuffle 0.98 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 1343 -> 1343 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from synopflow.operators.estimates import daily_means
 from synopflow.operators.neighbours import nearest_stations
 from synopflow.session import work_dir
+from synopflow.stored import stored
 
 NEIGHBOURS = 10
 MIN_PERIOD_DAYS = 30
@@ -50,10 +51,16 @@ def period_starts(values: np.ndarray, min_length: int = MIN_PERIOD_DAYS) -> list
 def neighbour_differences(days: DataFrame, registry: DataFrame) -> DataFrame:
     """Each station's daily mean minus that of its nearest ``NEIGHBOURS`` stations, for days with both."""
     places = registry.join(days.select("station_id").distinct(), "station_id", "left_semi")
-    pairs = nearest_stations(places, NEIGHBOURS)
-    around = days.withColumnRenamed("station_id", "neighbour_id").join(pairs, "neighbour_id").groupBy("station_id", "day").agg(
-        F.avg("temperature_c").alias("around_c"))
-    return days.join(around, ["station_id", "day"]).select("station_id", "day", (F.col("temperature_c") - F.col("around_c")).alias("difference_c"))
+    itself = places.select("station_id", F.col("station_id").alias("neighbour_id"))
+    # Spark knows the size of stored pairs and broadcasts them only while they are small.
+    pairs = stored(nearest_stations(places, NEIGHBOURS).unionAll(itself), "neighbours")
+    # All stations of a day meet in one task, so their means aren't sent to each neighbour.
+    by_day = days.withColumnRenamed("station_id", "neighbour_id").repartition("day")
+    own = F.col("station_id") == F.col("neighbour_id")
+    # Only the right side of a left join can be broadcast, never the days.
+    met = by_day.join(pairs, "neighbour_id", "left").groupBy("station_id", "day").agg(
+        F.max(F.when(own, F.col("temperature_c"))).alias("own_c"), F.avg(F.when(~own, F.col("temperature_c"))).alias("around_c"))
+    return met.select("station_id", "day", (F.col("own_c") - F.col("around_c")).alias("difference_c")).where("difference_c IS NOT NULL")
 
 
 def break_points(records: DataFrame, registry: DataFrame, min_days: int = MIN_PERIOD_DAYS) -> DataFrame:

@@ -61,6 +61,24 @@ def test_a_moved_station(spark):
     assert {r.shift_c if r.shift_c is None else round(r.shift_c) for r in found} == {None, 3}
 
 
+def test_differences_send_each_daily_mean_once(spark):
+    registry = spark.createDataFrame(
+        [("alone", None, None), ("silent", 45.0, 2.0), *((f"s{k:02d}", 45.0 + k / 10, 2.0) for k in range(12))],
+        "station_id string, latitude float, longitude float")
+    day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    means = {(f"s{k:02d}", day): float(k * k) for k in range(12)} | {("s00", next_day): 5.0, ("s03", next_day): 1.0, ("alone", day): 9.0}
+    days = spark.createDataFrame([(*key, mean) for key, mean in means.items()], "station_id string, day date, temperature_c double")
+    found = breaks.neighbour_differences(days, registry)
+    expected = {("s00", next_day): 4.0, ("s03", next_day): -4.0}
+    for k in range(12):
+        nearest = sorted((abs(k - other), other) for other in range(12) if other != k)[:10]
+        expected[f"s{k:02d}", day] = k * k - sum(other * other for _, other in nearest) / 10
+    assert {(r.station_id, r.day): r.difference_c for r in found.collect()} == pytest.approx(expected)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(day#" in plan
+    assert "hashpartitioning(station_id#" not in plan
+
+
 @pytest.mark.parametrize("k", [1, 4])
 def test_nearest_of_all_stations(spark, k):
     rng = random.Random(k)
